@@ -1,0 +1,27 @@
+"""Rollup and line-level jobs agree with plain SQL over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from costlake.plans import rollup
+from tests.compare import assert_same
+from tests.conftest import data_folder, duck_for
+
+CASES = [
+    (rollup.daily_cost, rollup.DAILY_COST_SQL),
+    (rollup.parsed_cost_lines, rollup.PARSED_COST_LINES_SQL),
+    (rollup.charge_days, rollup.CHARGE_DAYS_SQL),
+    (rollup.capped_tags, rollup.CAPPED_TAGS_SQL),
+    (rollup.compartment_paths, rollup.COMPARTMENT_PATHS_SQL),
+    (rollup.enrich_with_path, rollup.ENRICH_WITH_PATH_SQL),
+    (rollup.rejected_cost_lines, rollup.REJECTED_COST_LINES_SQL),
+    (rollup.reject_limit_failures, rollup.REJECT_LIMIT_FAILURES_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql(spark, scale, job, sql):
+    folder = data_folder(scale)
+    assert_same(job(spark, folder), duck_for(folder), sql)
