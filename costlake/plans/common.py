@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from costlake.operators.lines import parsed_cost_lines
-from costlake.session import pin_utc
+from costlake.session import checkpoint_root, pin_utc
 from costlake.sources import tables
 
 # Reference clock of the billing folder: loads and refreshes run "now" at this instant.
@@ -15,8 +15,9 @@ DEFAULT_AS_OF = datetime(2025, 4, 1, 0, 0, 0, tzinfo=timezone.utc)
 
 
 def start(spark: SparkSession) -> None:
-    """Per-job session set-up."""
+    """Per-job session set-up: UTC, and the shared folder for checkpoints and stores."""
     pin_utc(spark)
+    checkpoint_root(spark)
 
 
 def typed_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -128,3 +128,19 @@ RUN_EVENT_SCHEMA = T.StructType([
     T.StructField("rows_loaded", T.LongType()),
     T.StructField("error_message", T.StringType()),
 ])
+
+
+def typed_line_schema(with_partitions: bool = False) -> T.StructType:
+    """Schema of typed cost lines: the 49 fields, ``_source_file``, ``_line`` (and storage partitions)."""
+    fields = []
+    for c in COST_COLUMNS:
+        if c in MEASURE_COLUMNS:
+            fields.append(T.StructField(c, DECIMAL))
+        elif c in TIMESTAMP_COLUMNS:
+            fields.append(T.StructField(c, T.TimestampNTZType()))
+        else:
+            fields.append(T.StructField(c, T.StringType()))
+    fields += [T.StructField("_source_file", T.StringType()), T.StructField("_line", T.LongType())]
+    if with_partitions:
+        fields += [T.StructField("batch_id", T.IntegerType()), T.StructField("charge_day", T.DateType())]
+    return T.StructType(fields)
