@@ -23,6 +23,7 @@ from costlake.operators.lines import parsed_cost_lines, with_reject_reason
 from costlake.plans.runlog import logged_run
 from costlake.plans.store import Store, as_of_ntz
 from costlake.schemas import COST_COLUMNS, DEFAULT_REJECT_LIMIT, JOB_LOAD
+from costlake.sources.reports import read_cost_reports, unreadable_report_files
 
 
 class LineSource(Protocol):
@@ -31,6 +32,9 @@ class LineSource(Protocol):
     def lines_of(self, files: DataFrame) -> DataFrame:
         """Raw lines of the files listed in ``files`` (an ``object_name`` column)."""
 
+    def unreadable(self, files: DataFrame) -> DataFrame:
+        """Files among ``files`` that cannot be read at all: ``object_name``, ``error_message``."""
+
 
 class LandedLines:
     """Raw lines already landed as a table, one row per file line."""
@@ -41,12 +45,39 @@ class LandedLines:
     def lines_of(self, files: DataFrame) -> DataFrame:
         return self.lines.join(files.select("object_name"), "object_name", "left_semi")
 
+    def unreadable(self, files: DataFrame) -> DataFrame:
+        return files.sparkSession.createDataFrame([], "object_name string, error_message string")
+
+
+class ReportFiles:
+    """Gzipped CSV report files below a folder (the object store prefix).
+
+    Only the names of one batch reach the driver; the files are checked and
+    read in parallel by the executors.
+    """
+
+    def __init__(self, spark, root: str):
+        self.spark = spark
+        self.root = root
+
+    def _names(self, files: DataFrame) -> list[str]:
+        return [r[0] for r in files.select("object_name").toLocalIterator()]
+
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        raw = read_cost_reports(self.spark, self.root, self._names(files))
+        return raw.select(
+            F.col("_source_file").alias("object_name"), F.col("_line").alias("line_no"), *COST_COLUMNS
+        )
+
+    def unreadable(self, files: DataFrame) -> DataFrame:
+        return unreadable_report_files(self.spark, self.root, self._names(files))
+
 
 @dataclass
 class LoadPlan:
     """What a load would do, computed without writing anything."""
 
-    verdicts: DataFrame  # object_name, last_modified, load_rank, rejected_lines, fails
+    verdicts: DataFrame  # object_name, rejected_lines, fails, error_message
     stored: DataFrame  # typed lines to store, with _source_file, _line and charge_day
     rejected: DataFrame  # object_name, line_no, first_long_field, field_bytes of loaded files
 
@@ -60,24 +91,40 @@ def storable(typed: DataFrame) -> DataFrame:
 def plan_load(files: DataFrame, source: LineSource, reject_limit: int, pin: bool = False) -> LoadPlan:
     """Verdict per file and the lines to store, for the files in ``files``.
 
+    A file fails when it cannot be read or has more rejected lines than
+    ``reject_limit``; the other files load without their rejected lines.
     With ``pin`` the (small) verdict table is checkpointed, so the writes that
-    follow reuse it instead of recounting rejected lines.
+    follow reuse it instead of recounting.
     """
-    raw = with_reject_reason(source.lines_of(files))
+    files = files.select("object_name")
+    bad = source.unreadable(files)
+    if pin:
+        bad = bad.checkpoint(eager=True)
+    readable = files.join(bad, "object_name", "left_anti")
+    raw = with_reject_reason(source.lines_of(readable))
     counts = raw.groupBy("object_name").agg(
         F.count_if(F.col("first_long_field").isNotNull()).alias("rejected_lines")
     )
-    verdicts = files.join(counts, "object_name", "left").select(
-        *files.columns,
-        F.coalesce(F.col("rejected_lines"), F.lit(0)).alias("rejected_lines"),
-        (F.coalesce(F.col("rejected_lines"), F.lit(0)) > F.lit(reject_limit)).alias("fails"),
+    rejected_lines = F.coalesce(F.col("rejected_lines"), F.lit(0))
+    over_limit = rejected_lines > F.lit(reject_limit)
+    verdicts = files.join(counts, "object_name", "left").join(bad, "object_name", "left").select(
+        "object_name",
+        rejected_lines.alias("rejected_lines"),
+        (over_limit | F.col("error_message").isNotNull()).alias("fails"),
+        F.when(F.col("error_message").isNotNull(), F.col("error_message"))
+        .when(over_limit, F.format_string(
+            "reject limit exceeded: %d rejected lines, limit %d", rejected_lines, F.lit(reject_limit)
+        ))
+        .alias("error_message"),
     )
     if pin:
         verdicts = verdicts.checkpoint(eager=True)
     loaded = verdicts.where(~F.col("fails")).select("object_name")
     accepted_raw = raw.join(loaded, "object_name", "left_semi")
     stored = storable(
-        parsed_cost_lines(accepted_raw.where(F.col("first_long_field").isNull()).drop("first_long_field", "field_bytes"))
+        parsed_cost_lines(
+            accepted_raw.where(F.col("first_long_field").isNull()).drop("first_long_field", "field_bytes")
+        )
     )
     rejected = accepted_raw.where(F.col("first_long_field").isNotNull()).select(
         "object_name", "line_no", "first_long_field", "field_bytes"
@@ -89,6 +136,35 @@ def _stored_columns(df: DataFrame) -> DataFrame:
     return df.select(*COST_COLUMNS, "_source_file")
 
 
+def load_files(
+    store: Store, files: DataFrame, source: LineSource, as_of: datetime, reject_limit: int = DEFAULT_REJECT_LIMIT
+) -> int:
+    """Load the listed files (``object_name``) as one new batch; return its id.
+
+    The writes run in commit order: lines, quarantine, ledger (the commit),
+    then one failure row per file over the reject limit, which stays pending
+    and is retried by the next run.
+    """
+    plan = plan_load(files, source, reject_limit, pin=True)
+    verdicts = plan.verdicts
+    batch = store.next_batch_id()
+    ok = verdicts.where(~F.col("fails")).select("object_name")
+    store.write_fact(batch, plan.stored)
+    store.write_quarantine(batch, plan.rejected)
+    store.commit_ledger(
+        batch, ok.select(F.col("object_name").alias("filename"), F.lit(as_of_ntz(as_of)).alias("load_date"))
+    )
+    store.write_failures(
+        batch,
+        verdicts.where(F.col("fails")).select(
+            F.col("object_name").alias("filename"),
+            F.substring("error_message", 1, 4000).alias("error_message"),
+            F.lit(as_of_ntz(as_of)).alias("error_time"),
+        ),
+    )
+    return batch
+
+
 def load_cost_files(
     store: Store,
     objects: DataFrame,
@@ -101,9 +177,8 @@ def load_cost_files(
     """Load every pending report file once; return the ids of the batches written.
 
     Files are taken oldest first, at most ``max_files_per_batch`` per batch
-    when set.  Per batch the writes run in commit order: lines, quarantine,
-    ledger (the commit), then the failure rows of files over the reject limit,
-    which stay pending and are retried by the next run.
+    when set, so a long backfill commits in bounded steps and a restart
+    resumes after the last committed one.
     """
     batches: list[int] = []
     with logged_run(store, JOB_LOAD, as_of) as run:
@@ -113,26 +188,7 @@ def load_cost_files(
         stored_rows = 0
         for first in range(1, total + 1, step):
             chunk = pending.where(F.col("load_rank").between(first, first + step - 1))
-            plan = plan_load(chunk, source, reject_limit, pin=True)
-            verdicts = plan.verdicts
-            batch = store.next_batch_id()
-            ok = verdicts.where(~F.col("fails")).select("object_name")
-            store.write_fact(batch, plan.stored)
-            store.write_quarantine(batch, plan.rejected)
-            store.commit_ledger(
-                batch,
-                ok.select(F.col("object_name").alias("filename"), F.lit(as_of_ntz(as_of)).alias("load_date")),
-            )
-            store.write_failures(
-                batch,
-                verdicts.where(F.col("fails")).select(
-                    F.col("object_name").alias("filename"),
-                    F.format_string(
-                        "reject limit exceeded: %d rejected lines, limit %d", F.col("rejected_lines"), F.lit(reject_limit)
-                    ).alias("error_message"),
-                    F.lit(as_of_ntz(as_of)).alias("error_time"),
-                ),
-            )
+            batch = load_files(store, chunk, source, as_of, reject_limit)
             batches.append(batch)
             stored_rows += store.cost_lines([batch]).count()
         run.rows_loaded = stored_rows

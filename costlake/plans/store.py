@@ -28,7 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from costlake.schemas import COMPARTMENT_SCHEMA, RUN_EVENT_SCHEMA, typed_line_schema
+from costlake.schemas import (
+    COMPARTMENT_SCHEMA,
+    QUARANTINE_SCHEMA,
+    ROLLUP_SCHEMA,
+    RUN_EVENT_SCHEMA,
+    typed_line_schema,
+)
 from costlake.session import checkpoint_root
 from costlake.sources import fs
 
@@ -120,14 +126,15 @@ class Store:
         base = self.path(FACT)
         paths = [self.path(FACT, f"batch_id={b}") for b in wanted]
         paths = [p for p in paths if fs.exists(self.spark, p)]
+        schema = typed_line_schema(with_partitions=True)
         if not paths:
-            return self.spark.createDataFrame([], typed_line_schema(with_partitions=True))
-        return self.spark.read.option("basePath", base).parquet(*paths)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
 
     def quarantine(self) -> DataFrame | None:
         """Rejected lines of every batch with a finished quarantine write, or None."""
         paths = [self.path(QUARANTINE, f"batch_id={b}") for b in self._batches(QUARANTINE, True)]
-        return self.spark.read.parquet(*paths) if paths else None
+        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(*paths) if paths else None
 
     # Writes of one load batch, in commit order.
 
@@ -183,7 +190,11 @@ class Store:
         ]
 
     def _rollup_days(self, versions: list[int]) -> DataFrame:
-        return self.spark.read.option("basePath", self.path(ROLLUP, "days")).parquet(
+        schema = T.StructType([
+            T.StructField("COST_DAY", T.DateType()), T.StructField("full", T.BooleanType()),
+            T.StructField("v", T.IntegerType()),
+        ])
+        return self.spark.read.schema(schema).option("basePath", self.path(ROLLUP, "days")).parquet(
             *[self.path(ROLLUP, "days", f"v={v}") for v in versions]
         )
 
@@ -202,11 +213,15 @@ class Store:
             .groupBy("COST_DAY")
             .agg(F.max("v").alias("_v"))
         )
-        rows = self.spark.read.option("basePath", self.path(ROLLUP, "rows")).parquet(
+        row_schema = T.StructType(
+            [f for f in ROLLUP_SCHEMA.fields if f.name != "COST_DAY"]
+            + [T.StructField("v", T.IntegerType()), T.StructField("COST_DAY", T.DateType())]
+        )
+        rows = self.spark.read.schema(row_schema).option("basePath", self.path(ROLLUP, "rows")).parquet(
             *[self.path(ROLLUP, "rows", f"v={v}") for v in live]
         )
         cond = rows["COST_DAY"].eqNullSafe(newest["COST_DAY"]) & (rows["v"] == newest["_v"])
-        return rows.join(newest, cond, "left_semi").drop("v")
+        return rows.join(newest, cond, "left_semi").select(*ROLLUP_SCHEMA.fieldNames())
 
     def publish_rollup(self, rows: DataFrame, days: DataFrame, full: bool) -> int:
         """Write rollup rows for ``days`` (one ``COST_DAY`` column) as a new version.
@@ -221,7 +236,9 @@ class Store:
         days.select("COST_DAY").distinct().withColumn("full", F.lit(full)).coalesce(1).write.mode(
             "errorifexists"
         ).parquet(self.path(ROLLUP, "days", f"v={v}"))
-        rows.write.partitionBy("COST_DAY").mode("errorifexists").parquet(self.path(ROLLUP, "rows", f"v={v}"))
+        rows.select(*ROLLUP_SCHEMA.fieldNames()).write.partitionBy("COST_DAY").mode("errorifexists").parquet(
+            self.path(ROLLUP, "rows", f"v={v}")
+        )
         return v
 
     # The run log.

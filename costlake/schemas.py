@@ -144,3 +144,17 @@ def typed_line_schema(with_partitions: bool = False) -> T.StructType:
     if with_partitions:
         fields += [T.StructField("batch_id", T.IntegerType()), T.StructField("charge_day", T.DateType())]
     return T.StructType(fields)
+
+
+ROLLUP_SCHEMA = T.StructType(
+    [T.StructField("COST_DAY", T.DateType()), T.StructField("COST_END_DAY", T.DateType())]
+    + [T.StructField(k, T.StringType()) for k in ROLLUP_KEYS[2:]]
+    + [T.StructField(m, DECIMAL) for m, _ in ROLLUP_MEASURES]
+)
+
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("object_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("first_long_field", T.StringType()),
+    T.StructField("field_bytes", T.IntegerType()),
+])
