@@ -10,6 +10,7 @@ deleted, so a crashed or failed job leaves the previous state readable:
 * ``compartments/v=N/``                    full versions of the dimension
 * ``daily_cost/rows/v=N/COST_DAY=D/``      rollup rows of the days version N computed
 * ``daily_cost/days/v=N/``                 the days version N covers (all days for a full rebuild)
+* ``daily_cost/kind/v=N/``                 whether version N is a full rebuild
 * ``run_log/``                             append-only run events
 
 Lines of a batch are visible only once the batch's ledger is committed, so
@@ -185,15 +186,11 @@ class Store:
         rows = _numbered(fs.child_dirs(self.spark, self.path(ROLLUP, "rows")), "v")
         return [
             v for v in rows
-            if fs.committed(self.spark, self.path(ROLLUP, "rows", f"v={v}"))
-            and fs.committed(self.spark, self.path(ROLLUP, "days", f"v={v}"))
+            if all(fs.committed(self.spark, self.path(ROLLUP, part, f"v={v}")) for part in ("kind", "days", "rows"))
         ]
 
     def _rollup_days(self, versions: list[int]) -> DataFrame:
-        schema = T.StructType([
-            T.StructField("COST_DAY", T.DateType()), T.StructField("full", T.BooleanType()),
-            T.StructField("v", T.IntegerType()),
-        ])
+        schema = T.StructType([T.StructField("COST_DAY", T.DateType()), T.StructField("v", T.IntegerType())])
         return self.spark.read.schema(schema).option("basePath", self.path(ROLLUP, "days")).parquet(
             *[self.path(ROLLUP, "days", f"v={v}") for v in versions]
         )
@@ -203,10 +200,13 @@ class Store:
         versions = self._rollup_versions()
         if not versions:
             return None
-        days = self._rollup_days(versions)
-        full = days.where(F.col("full")).agg(F.max("v")).first()[0]
+        kinds = self.spark.read.schema("full boolean, v int").option("basePath", self.path(ROLLUP, "kind")).parquet(
+            *[self.path(ROLLUP, "kind", f"v={v}") for v in versions]
+        )
+        full = kinds.where(F.col("full")).agg(F.max("v")).first()[0]
         if full is None:
             return None
+        days = self._rollup_days([v for v in versions if v >= full])
         live = [v for v in versions if v >= full]
         newest = (
             days.where(F.col("v") >= full)
@@ -230,12 +230,16 @@ class Store:
         days, including days that now have no rows.  The version becomes
         visible when its rows are written, which happens last.
         """
-        used = set(_numbered(fs.child_dirs(self.spark, self.path(ROLLUP, "rows")), "v"))
-        used |= set(_numbered(fs.child_dirs(self.spark, self.path(ROLLUP, "days")), "v"))
+        used: set[int] = set()
+        for part in ("kind", "days", "rows"):
+            used |= set(_numbered(fs.child_dirs(self.spark, self.path(ROLLUP, part)), "v"))
         v = max(used, default=0) + 1
-        days.select("COST_DAY").distinct().withColumn("full", F.lit(full)).coalesce(1).write.mode(
-            "errorifexists"
-        ).parquet(self.path(ROLLUP, "days", f"v={v}"))
+        self.spark.createDataFrame([(full,)], "full boolean").coalesce(1).write.mode("errorifexists").parquet(
+            self.path(ROLLUP, "kind", f"v={v}")
+        )
+        days.select("COST_DAY").distinct().coalesce(1).write.mode("errorifexists").parquet(
+            self.path(ROLLUP, "days", f"v={v}")
+        )
         rows.select(*ROLLUP_SCHEMA.fieldNames()).write.partitionBy("COST_DAY").mode("errorifexists").parquet(
             self.path(ROLLUP, "rows", f"v={v}")
         )
