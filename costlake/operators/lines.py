@@ -44,13 +44,18 @@ def parsed_cost_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def _trimmed_bytes(name: str) -> Column:
-    return utf8_bytes(F.btrim(F.col(name), F.lit(" \t")))
+def _trimmed_bytes_if_long(name: str) -> Column:
+    """Trimmed UTF-8 length of a field whose raw text exceeds its width, else NULL.
+
+    Trimming only shortens, so the common short field is settled by one length check.
+    """
+    raw = F.col(name)
+    return F.when(utf8_bytes(raw) > field_width(name), utf8_bytes(F.btrim(raw, F.lit(" \t"))))
 
 
 def reject_reason(fields: tuple[str, ...] = COST_COLUMNS) -> tuple[Column, Column]:
     """(first over-wide field name, its trimmed byte length), both NULL for a loadable line."""
-    over = [(c, _trimmed_bytes(c)) for c in fields]
+    over = [(c, _trimmed_bytes_if_long(c)) for c in fields]
     name = F.coalesce(*[F.when(n > field_width(c), F.lit(c)) for c, n in over])
     size = F.coalesce(*[F.when(n > field_width(c), n) for c, n in over])
     return name, size.cast("int")

@@ -33,3 +33,9 @@ def committed(spark: SparkSession, path: str) -> bool:
 def set_modification_time(spark: SparkSession, path: str, epoch_millis: int) -> None:
     fs, p = _fs_and_path(spark, path)
     fs.setTimes(p, epoch_millis, -1)
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (a file or a folder)."""
+    fs, p = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(p).getLength())

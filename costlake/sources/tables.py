@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costlake.sources import fs
+
 TABLES = (
     "cost_report_lines", "report_objects", "file_ledger", "load_failures",
     "compartments", "compartment_snapshot", "job_runs",
@@ -20,8 +22,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+# Below this size a lines table may sit in a single Parquet row group, which Spark
+# reads in one task; such small tables are spread over all cores first.  Larger
+# tables already arrive as one task per row group and are never reshuffled.
+SMALL_LINES_BYTES = 256 << 20
+
+
 def cost_report_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "cost_report_lines")
+    """Raw report lines, spread over every core when the table is small."""
+    df = read_table(spark, root, "cost_report_lines")
+    path = f"{root.rstrip('/')}/cost_report_lines.parquet"
+    if fs.total_bytes(spark, path) <= SMALL_LINES_BYTES:
+        df = df.repartition(spark.sparkContext.defaultParallelism, "object_name", "line_no")
+    return df
 
 
 def report_objects(spark: SparkSession, root: str) -> DataFrame:
