@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costlake.operators import files as ops
 from costlake.plans.common import DEFAULT_AS_OF, start
+from costlake.plans.sqlparts import clean_sql, day_sql
 from costlake.schemas import COST_COLUMNS
 from costlake.sources import tables
 
@@ -113,3 +114,36 @@ SELECT MIN(object_name) AS first_object, arg_min(line_no, (object_name, line_no)
 FROM cost_report_lines GROUP BY {", ".join(COST_COLUMNS)}
 HAVING COUNT(*) >= 2
 """
+
+FAILED_LOADS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY error_time DESC NULLS FIRST, filename ASC NULLS LAST, "
+    "error_message ASC NULLS LAST) AS INTEGER) AS pos, filename, error_message, error_time FROM load_failures"
+)
+
+LOAD_LATENCY_SQL = (
+    "SELECT CAST(o.last_modified AS DATE) AS landing_day, COUNT(*) AS loaded_files, "
+    "AVG(epoch_us(CAST(f.load_date AS TIMESTAMPTZ)) - epoch_us(o.last_modified)) / 1e6 AS mean_latency_seconds, "
+    "CAST(trunc(MAX(epoch_us(CAST(f.load_date AS TIMESTAMPTZ)) - epoch_us(o.last_modified)) / 1e6) AS BIGINT) "
+    "AS max_latency_seconds FROM file_ledger f JOIN report_objects o ON o.object_name = f.filename GROUP BY 1"
+)
+
+_LINE_DAY = day_sql(clean_sql("ChargePeriodStart"))
+
+LATE_CHARGE_FILES_SQL = (
+    f"SELECT o.object_name, o.last_modified, l.earliest_cost_day, l.latest_cost_day, l.lines FROM "
+    f"(SELECT object_name, MIN({_LINE_DAY}) AS earliest_cost_day, MAX({_LINE_DAY}) AS latest_cost_day, "
+    "COUNT(*) AS lines FROM cost_report_lines GROUP BY object_name) l "
+    "JOIN report_objects o ON o.object_name = l.object_name "
+    "WHERE date_diff('day', l.earliest_cost_day, CAST(o.last_modified AS DATE)) > 2"
+)
+
+_CONTENT = "struct_pack(" + ", ".join(f"{c} := {c}" for c in COST_COLUMNS) + ")"
+
+COPIED_REPORT_FILES_SQL = f"""
+WITH content AS (
+  SELECT object_name, list_sort(list(to_json({_CONTENT}))) AS lines FROM cost_report_lines GROUP BY object_name
+),
+groups AS (SELECT lines, MIN(object_name) AS first_object, COUNT(*) AS group_size FROM content GROUP BY lines)
+SELECT c.object_name, g.first_object, g.group_size FROM content c JOIN groups g ON g.lines = c.lines
+WHERE g.group_size >= 2
+"""

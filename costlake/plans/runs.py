@@ -87,3 +87,43 @@ SELECT run_id, job_name, run_start_ts,
 FROM runs WHERE run_end_ts IS NULL
   AND (epoch(TIMESTAMPTZ '2025-04-01 00:00:00+00') - epoch(run_start_ts)) / 3600.0 > 6
 """
+
+LATEST_RUN_STATUS_SQL = f"""
+WITH {_RUNS}
+SELECT job_name, arg_max(status, (run_start_ts, run_id)) AS status, MAX(run_start_ts) AS last_start_ts,
+  arg_max(epoch(run_end_ts) - epoch(run_start_ts), (run_start_ts, run_id)) AS last_run_seconds
+FROM runs WHERE job_name IN ('load_cost_files', 'refresh_compartments', 'refresh_daily_cost') GROUP BY job_name
+"""
+
+RECENT_REFRESH_RUNS_SQL = f"""
+WITH {_RUNS}
+SELECT CAST(row_number() OVER (ORDER BY run_start_ts DESC NULLS LAST, run_id DESC) AS INTEGER) AS pos,
+  run_id, status, rows_loaded, run_start_ts, run_end_ts, error_message
+FROM runs WHERE job_name = 'refresh_compartments'
+ORDER BY run_start_ts DESC NULLS LAST, run_id DESC LIMIT 5
+"""
+
+RUN_HISTORY_SQL = f"""
+WITH {_RUNS}
+SELECT CAST(row_number() OVER (ORDER BY run_end_ts DESC, run_id DESC) AS INTEGER) AS pos, run_id, job_name,
+  run_end_ts, status, error_message, epoch(run_end_ts) - epoch(run_start_ts) AS run_seconds
+FROM runs WHERE run_end_ts IS NOT NULL
+  AND job_name IN ('load_cost_files', 'refresh_compartments', 'refresh_daily_cost')
+ORDER BY run_end_ts DESC, run_id DESC LIMIT 30
+"""
+
+ROLLUP_FRESHNESS_SQL = f"""
+WITH {_RUNS},
+marks AS (
+  SELECT (SELECT MAX(run_start_ts) FROM runs WHERE status = 'SUCCESS' AND job_name = 'refresh_daily_cost')
+           AS last_rebuild_ts,
+         (SELECT MAX(CAST(load_date AS TIMESTAMPTZ)) FROM file_ledger) AS last_load_ts,
+         (SELECT MAX(run_end_ts) FROM runs WHERE status = 'SUCCESS' AND job_name = 'refresh_compartments')
+           AS last_dimension_refresh_ts
+)
+SELECT last_rebuild_ts, last_load_ts, last_dimension_refresh_ts,
+  CASE WHEN last_rebuild_ts IS NULL THEN NULL
+       ELSE COALESCE(last_load_ts > last_rebuild_ts, FALSE)
+            OR COALESCE(last_dimension_refresh_ts > last_rebuild_ts, FALSE) END AS stale
+FROM marks
+"""

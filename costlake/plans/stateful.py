@@ -20,6 +20,7 @@ from costlake.plans import loading, refresh
 from costlake.plans.adopt import adopt, lines_of_ledger_files
 from costlake.plans.common import DEFAULT_AS_OF, start, stored_tenancy
 from costlake.plans.sqlparts import (
+    day_sql,
     REJECTED_LINE,
     daily_cost_cte,
     loadable_where,
@@ -280,3 +281,13 @@ FIRST_DEPLOYMENT_SQL = (
     f"{typed_lines_cte('typed', loadable_where('pend'))}, "
     f"{daily_cost_cte(dimension='refreshed')} SELECT * FROM daily"
 )
+
+RESTATED_DAYS_SQL = (
+    f"WITH {pending_files_cte(1)}, {typed_lines_cte('before', _LEDGER_FILES)}, "
+    f"{typed_lines_cte('added', loadable_where('pend'))}, "
+    "b AS (SELECT " + day_sql("ChargePeriodStart") + " AS d, SUM(COALESCE(EffectiveCost, 0)) AS c FROM before GROUP BY 1), "
+    "a AS (SELECT " + day_sql("ChargePeriodStart") + " AS d, COUNT(*) AS n, SUM(COALESCE(EffectiveCost, 0)) AS c "
+    "FROM added GROUP BY 1) "
+    "SELECT a.d AS COST_DAY, a.n AS lines_added, CAST(COALESCE(b.c, 0) AS DECIMAL(38,12)) AS effective_before, "
+    "CAST(COALESCE(b.c, 0) + a.c AS DECIMAL(38,12)) AS effective_after FROM a LEFT JOIN b ON a.d IS NOT DISTINCT FROM b.d"
+)

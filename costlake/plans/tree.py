@@ -10,6 +10,7 @@ from costlake.operators import dimension as dim_ops
 from costlake.operators import hierarchy as tree_ops
 from costlake.operators import treecost
 from costlake.plans.common import DEFAULT_AS_OF, start, stored_tenancy, typed_lines
+from costlake.plans.sqlparts import TYPED_LINES, day_sql, refreshed_dimension_ctes
 from costlake.schemas import DEFAULT_REGION
 from costlake.sources import tables
 
@@ -163,3 +164,117 @@ SELECT id, COUNT(*) AS records,
   arg_max(page_no, (page_no, position)) AS last_page_no, arg_max(position, (page_no, position)) AS last_position
 FROM compartment_snapshot GROUP BY id HAVING COUNT(*) >= 2
 """
+
+_TENANCY = "(SELECT MAX(tenancy_ocid) FROM compartments)"
+
+_ANCESTORS = f"""
+anc(node, ancestor, distance) AS (
+  SELECT compartment_ocid, compartment_ocid, 0 FROM hier
+  UNION ALL
+  SELECT a.node, c.parent_compartment_ocid, a.distance + 1
+  FROM anc a JOIN compartments c ON c.compartment_ocid = a.ancestor
+  WHERE a.ancestor <> {_TENANCY}
+)"""
+
+COMPARTMENT_ANCESTORS_SQL = (
+    f"{HIERARCHY_SQL}, {_ANCESTORS} SELECT node AS compartment_ocid, ancestor AS ancestor_ocid, "
+    "CAST(distance AS INTEGER) AS distance FROM anc"
+)
+
+SUBTREE_SIZES_SQL = (
+    f"{HIERARCHY_SQL}, {_ANCESTORS} SELECT h.compartment_ocid, CAST(h.lvl AS INTEGER) AS hierarchy_level, "
+    "(SELECT COUNT(*) FROM anc a WHERE a.ancestor = h.compartment_ocid AND a.distance > 0) AS descendants FROM hier h"
+)
+
+UNREACHABLE_COMPARTMENTS_SQL = f"""
+{HIERARCHY_SQL},
+un AS (SELECT compartment_ocid, parent_compartment_ocid FROM compartments
+       WHERE compartment_ocid NOT IN (SELECT compartment_ocid FROM hier)),
+up(start, cur, seen) AS (
+  SELECT compartment_ocid, parent_compartment_ocid, [compartment_ocid] FROM un
+  UNION ALL
+  SELECT u.start, c.parent_compartment_ocid, list_append(u.seen, c.compartment_ocid)
+  FROM up u JOIN compartments c ON c.compartment_ocid = u.cur
+  WHERE NOT list_contains(u.seen, u.cur)
+)
+SELECT un.compartment_ocid, un.parent_compartment_ocid,
+  CASE WHEN EXISTS (SELECT 1 FROM up WHERE up.start = un.compartment_ocid AND list_contains(up.seen, up.cur))
+       THEN 'cycle' ELSE 'orphan' END AS reason
+FROM un
+"""
+
+_DAY = day_sql("ChargePeriodStart")
+
+COST_BY_SUBTREE_SQL = (
+    f"{HIERARCHY_SQL}, {_ANCESTORS}, {TYPED_LINES} SELECT {_DAY} AS COST_DAY, a.ancestor AS compartment_ocid, "
+    "h.path AS hierarchy_path, COUNT(*) AS lines, "
+    "CAST(SUM(COALESCE(EffectiveCost, 0)) AS DECIMAL(38,12)) AS subtree_effective_cost, "
+    "CAST(SUM(COALESCE(BilledCost, 0)) AS DECIMAL(38,12)) AS subtree_billed_cost "
+    "FROM typed t JOIN anc a ON a.node = t.oci_CompartmentId JOIN hier h ON h.compartment_ocid = a.ancestor "
+    "GROUP BY 1, 2, 3"
+)
+
+TOP_LEVEL_COMPARTMENT_COST_SQL = (
+    f"{HIERARCHY_SQL}, {_ANCESTORS}, {TYPED_LINES} SELECT date_trunc('month', {_DAY})::DATE AS month, "
+    "a.ancestor AS top_compartment_ocid, c.name AS top_name, COUNT(*) AS lines, "
+    "CAST(SUM(COALESCE(EffectiveCost, 0)) AS DECIMAL(38,12)) AS effective_cost, "
+    "CAST(SUM(COALESCE(BilledCost, 0)) AS DECIMAL(38,12)) AS billed_cost "
+    "FROM typed t JOIN anc a ON a.node = t.oci_CompartmentId JOIN hier h ON h.compartment_ocid = a.ancestor "
+    f"JOIN compartments c ON c.compartment_ocid = a.ancestor WHERE h.lvl = 1 AND {_DAY} IS NOT NULL GROUP BY 1, 2, 3"
+)
+
+_KEPT_LATEST = """
+kept AS (SELECT * FROM compartment_snapshot
+         WHERE lifecycle_state = 'ACTIVE' AND (is_accessible IS NULL OR is_accessible <> 0)),
+latest AS (SELECT * FROM kept QUALIFY row_number() OVER (PARTITION BY id ORDER BY page_no DESC, position DESC) = 1)"""
+
+UPSERT_COMPARTMENTS_SQL = f"""
+WITH {_KEPT_LATEST}
+SELECT COALESCE(r.id, c.compartment_ocid) AS compartment_ocid,
+  CASE WHEN r.id IS NOT NULL THEN r.compartment_id ELSE c.parent_compartment_ocid END AS parent_compartment_ocid,
+  CASE WHEN r.id IS NOT NULL THEN {_TENANCY} ELSE c.tenancy_ocid END AS tenancy_ocid,
+  CASE WHEN r.id IS NOT NULL THEN r.name ELSE c.name END AS name,
+  CASE WHEN r.id IS NOT NULL THEN r.description ELSE c.description END AS description,
+  CASE WHEN r.id IS NOT NULL THEN r.time_created ELSE c.time_created END AS time_created,
+  CASE WHEN r.id IS NOT NULL THEN r.lifecycle_state ELSE c.lifecycle_state END AS lifecycle_state,
+  CASE WHEN r.id IS NOT NULL THEN r.inactive_status ELSE c.inactive_status END AS inactive_status,
+  CASE WHEN r.id IS NOT NULL THEN r.is_accessible ELSE c.is_accessible END AS is_accessible,
+  CASE WHEN r.id IS NOT NULL THEN 'eu-north-7' ELSE c.region_name END AS region_name,
+  c.hierarchy_level, c.hierarchy_path,
+  CASE WHEN r.id IS NOT NULL THEN TIMESTAMPTZ '2025-04-01 00:00:00+00' ELSE c.last_refresh_ts END AS last_refresh_ts
+FROM compartments c FULL OUTER JOIN latest r ON c.compartment_ocid = r.id
+"""
+
+COMPARTMENTS_TO_DELETE_SQL = f"""
+WITH {_KEPT_LATEST}
+SELECT compartment_ocid, name, lifecycle_state, hierarchy_path FROM compartments
+WHERE compartment_ocid NOT IN (SELECT id FROM latest) AND compartment_ocid <> {_TENANCY}
+  AND lifecycle_state IS NOT NULL AND lifecycle_state <> 'DELETED'
+"""
+
+COMPARTMENT_CHANGES_SQL = f"""
+WITH {_KEPT_LATEST},
+j AS (SELECT c.compartment_ocid AS cid, c.parent_compartment_ocid, c.name AS cname, c.lifecycle_state,
+             r.id AS rid, r.compartment_id, r.name AS rname
+      FROM compartments c FULL OUTER JOIN latest r ON c.compartment_ocid = r.id),
+f AS (
+  SELECT COALESCE(cid, rid) AS compartment_ocid,
+    rid IS NOT NULL AND cid IS NULL AS is_new,
+    cid IS NOT NULL AND rid IS NULL AND cid <> {_TENANCY} AND lifecycle_state IS NOT NULL
+      AND lifecycle_state <> 'DELETED' AS is_gone,
+    cid IS NOT NULL AND rid IS NOT NULL AND COALESCE(lifecycle_state = 'DELETED', FALSE) AS is_revived,
+    cid IS NOT NULL AND rid IS NOT NULL AND parent_compartment_ocid IS DISTINCT FROM compartment_id AS moved,
+    cid IS NOT NULL AND rid IS NOT NULL AND cname IS DISTINCT FROM rname AS renamed
+  FROM j
+)
+SELECT * FROM f WHERE is_new OR is_gone OR is_revived OR moved OR renamed
+"""
+
+RESTATED_PATHS_SQL = (
+    f"WITH RECURSIVE {refreshed_dimension_ctes()}, {TYPED_LINES} "
+    "SELECT t.oci_CompartmentId AS compartment_ocid, o.hierarchy_path AS old_path, n.hierarchy_path AS new_path, "
+    "COUNT(*) AS lines, CAST(SUM(COALESCE(EffectiveCost, 0)) AS DECIMAL(38,12)) AS effective_cost "
+    "FROM typed t LEFT JOIN compartments o ON o.compartment_ocid = t.oci_CompartmentId "
+    "LEFT JOIN refreshed n ON n.compartment_ocid = t.oci_CompartmentId "
+    "WHERE t.oci_CompartmentId IS NOT NULL AND o.hierarchy_path IS DISTINCT FROM n.hierarchy_path GROUP BY 1, 2, 3"
+)

@@ -46,6 +46,24 @@ FAST = [
     (tree.build_hierarchy, tree.BUILD_HIERARCHY_SQL),
     (tree.apply_hierarchy, tree.APPLY_HIERARCHY_SQL),
     (tree.snapshot_duplicates, tree.SNAPSHOT_DUPLICATES_SQL),
+    (files.failed_loads, files.FAILED_LOADS_SQL),
+    (files.load_latency, files.LOAD_LATENCY_SQL),
+    (files.late_charge_files, files.LATE_CHARGE_FILES_SQL),
+    (files.copied_report_files, files.COPIED_REPORT_FILES_SQL),
+    (runs.latest_run_status, runs.LATEST_RUN_STATUS_SQL),
+    (runs.recent_refresh_runs, runs.RECENT_REFRESH_RUNS_SQL),
+    (runs.run_history, runs.RUN_HISTORY_SQL),
+    (runs.rollup_freshness, runs.ROLLUP_FRESHNESS_SQL),
+    (tree.compartment_ancestors, tree.COMPARTMENT_ANCESTORS_SQL),
+    (tree.subtree_sizes, tree.SUBTREE_SIZES_SQL),
+    (tree.unreachable_compartments, tree.UNREACHABLE_COMPARTMENTS_SQL),
+    (tree.cost_by_subtree, tree.COST_BY_SUBTREE_SQL),
+    (tree.top_level_compartment_cost, tree.TOP_LEVEL_COMPARTMENT_COST_SQL),
+    (tree.upsert_compartments, tree.UPSERT_COMPARTMENTS_SQL),
+    (tree.compartments_to_delete, tree.COMPARTMENTS_TO_DELETE_SQL),
+    (tree.compartment_changes, tree.COMPARTMENT_CHANGES_SQL),
+    (tree.restated_paths, tree.RESTATED_PATHS_SQL),
+    (reports.capped_tag_collisions, reports.CAPPED_TAG_COLLISIONS_SQL),
 ]
 
 STATEFUL = [
@@ -57,6 +75,7 @@ STATEFUL = [
     (stateful.initial_compartment_load, stateful.INITIAL_COMPARTMENT_LOAD_SQL),
     (stateful.scheduled_cycle, stateful.SCHEDULED_CYCLE_SQL),
     (stateful.first_deployment, stateful.FIRST_DEPLOYMENT_SQL),
+    (stateful.restated_days, stateful.RESTATED_DAYS_SQL),
 ]
 
 
