@@ -172,7 +172,7 @@ def load_cost_files(
     as_of: datetime,
     days_back: float = 1,
     reject_limit: int = DEFAULT_REJECT_LIMIT,
-    max_files_per_batch: int | None = None,
+    max_files_per_batch: int | None = 5000,
 ) -> list[int]:
     """Load every pending report file once; return the ids of the batches written.
 

@@ -12,7 +12,7 @@ from costlake.operators import dimension as dim_ops
 from costlake.operators.rollup import daily_cost
 from costlake.plans.loading import LineSource, load_cost_files
 from costlake.plans.runlog import logged_run
-from costlake.plans.store import Store
+from costlake.plans.store import Store, collect_days, days_filter
 from costlake.schemas import DEFAULT_REGION, DEFAULT_REJECT_LIMIT, JOB_REFRESH, JOB_ROLLUP
 
 
@@ -62,20 +62,20 @@ def refresh_daily_cost(store: Store, as_of: datetime) -> DataFrame:
 def update_daily_cost(store: Store, batches: list[int], as_of: datetime) -> DataFrame:
     """Recompute only the cost days touched by the lines of ``batches``, from all stored lines of those days.
 
-    The stored fact is partitioned by charge day, so the semi-join on the
-    touched days prunes every other day's files from the scan.
+    The touched days (at most one per calendar day) become a partition filter
+    on the stored fact, so every other day's files are pruned from the scan.
     """
     with logged_run(store, JOB_ROLLUP, as_of) as run:
         if store.daily_cost() is None:
             raise RuntimeError("no full rollup to update; run refresh_daily_cost first")
         new_lines = store.cost_lines(batches)
-        touched = new_lines.select(charge_day("ChargePeriodStart").alias("COST_DAY")).distinct().checkpoint(eager=True)
-        lines = store.cost_lines()
-        of_days = lines.join(touched, lines["charge_day"].eqNullSafe(touched["COST_DAY"]), "left_semi")
+        touched = new_lines.select(charge_day("ChargePeriodStart").alias("COST_DAY")).distinct()
+        days = collect_days(touched)
+        of_days = store.cost_lines().where(days_filter("charge_day", days))
         dim, n = _dimension_bound(store)
         rows = daily_cost(of_days, dim, n).checkpoint(eager=True)
         run.rows_loaded = rows.count()
-        store.publish_rollup(rows, touched, full=False)
+        store.publish_rollup(rows, store.spark.createDataFrame([(d,) for d in days], "COST_DAY date"), full=False)
     return store.daily_cost()
 
 

@@ -25,7 +25,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -265,3 +265,17 @@ def as_of_ntz(as_of: datetime) -> datetime:
         as_of = as_of.astimezone(timezone.utc).replace(tzinfo=None)
     return as_of
 
+
+
+def days_filter(column: str, days: list) -> Column:
+    """Partition filter for a list of days that may include NULL; prunes statically on ``column``."""
+    known = [d for d in days if d is not None]
+    cond = F.col(column).isin(known) if known else F.lit(False)
+    if any(d is None for d in days):
+        cond = cond | F.col(column).isNull()
+    return cond
+
+
+def collect_days(days: DataFrame, column: str = "COST_DAY") -> list:
+    """The distinct days of a small day list (bounded by the calendar span of the data)."""
+    return [r[0] for r in days.select(column).distinct().collect()]

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from costlake.operators.joins import bounded_broadcast, null_safe_on
 from costlake.operators.lines import parsed_cost_lines
 from costlake.operators.rollup import compartment_paths, rollup_keys, sum_measures
-from costlake.plans.store import Store
+from costlake.plans.store import Store, collect_days, days_filter
 from costlake.schemas import ROLLUP_KEYS, ROLLUP_MEASURES
 
 
@@ -42,11 +42,12 @@ def fold_into_rollup(store: Store, updated: DataFrame) -> None:
     if updated.isEmpty():
         return
     current = store.daily_cost()
-    touched = updated.select("COST_DAY").distinct()
+    days = collect_days(updated)
+    touched = store.spark.createDataFrame([(d,) for d in days], "COST_DAY date")
     if current is None:
         day_rows = updated
     else:
-        of_days = current.join(touched, current["COST_DAY"].eqNullSafe(touched["COST_DAY"]), "left_semi")
+        of_days = current.where(days_filter("COST_DAY", days))
         kept = of_days.join(updated, null_safe_on(of_days, updated, ROLLUP_KEYS), "left_anti")
         day_rows = kept.unionByName(updated)
     store.publish_rollup(day_rows.select(*ROLLUP_KEYS, *[m for m, _ in ROLLUP_MEASURES]), touched, full=False)
