@@ -37,13 +37,18 @@ class LineSource(Protocol):
 
 
 class LandedLines:
-    """Raw lines already landed as a table, one row per file line."""
+    """Raw lines already landed as a table, one row per file line.
+
+    The file list of a load is one batch (at most ``max_files_per_batch``
+    names), so it is broadcast and the lines table is only filtered, never
+    shuffled.
+    """
 
     def __init__(self, lines: DataFrame):
         self.lines = lines
 
     def lines_of(self, files: DataFrame) -> DataFrame:
-        return self.lines.join(files.select("object_name"), "object_name", "left_semi")
+        return self.lines.join(F.broadcast(files.select("object_name")), "object_name", "left_semi")
 
     def unreadable(self, files: DataFrame) -> DataFrame:
         return files.sparkSession.createDataFrame([], "object_name string, error_message string")

@@ -84,6 +84,27 @@ def _refresh_store(spark: SparkSession, root: str, label: str) -> tuple[Store, s
     return store, stored_tenancy(comps)
 
 
+def load_batches(
+    spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, max_files_per_batch: int = 10
+) -> DataFrame:
+    """Audit of a 90-day backfill run in bounded batches: per batch, what was loaded, quarantined and failed."""
+    start(spark)
+    store = adopt(
+        Store.scratch(spark, "batches"),
+        ledger=tables.file_ledger(spark, root),
+        failures=tables.load_failures(spark, root),
+    )
+    loading.load_cost_files(
+        store,
+        tables.report_objects(spark, root),
+        loading.LandedLines(tables.cost_report_lines(spark, root)),
+        as_of,
+        90,
+        max_files_per_batch=max_files_per_batch,
+    )
+    return store.batch_report().where(F.col("batch_id") > 0)
+
+
 def refresh_compartments(
     spark: SparkSession,
     root: str,
@@ -291,3 +312,24 @@ RESTATED_DAYS_SQL = (
     "SELECT a.d AS COST_DAY, a.n AS lines_added, CAST(COALESCE(b.c, 0) AS DECIMAL(38,12)) AS effective_before, "
     "CAST(COALESCE(b.c, 0) + a.c AS DECIMAL(38,12)) AS effective_after FROM a LEFT JOIN b ON a.d IS NOT DISTINCT FROM b.d"
 )
+
+LOAD_BATCHES_SQL = f"""
+WITH {pending_files_cte(90)},
+ranked AS (
+  SELECT p.object_name, CAST((row_number() OVER (ORDER BY o.last_modified, p.object_name) - 1) // 10 AS INTEGER) + 1
+    AS batch_id
+  FROM pend p JOIN report_objects o ON o.object_name = p.object_name
+),
+marked AS (SELECT object_name, {REJECTED_LINE} AS rejected FROM cost_report_lines),
+per_file AS (
+  SELECT r.batch_id, r.object_name, COUNT(m.object_name) FILTER (WHERE NOT m.rejected) AS ok_lines,
+    COUNT(m.object_name) FILTER (WHERE m.rejected) AS bad_lines
+  FROM ranked r LEFT JOIN marked m ON m.object_name = r.object_name GROUP BY 1, 2
+)
+SELECT batch_id,
+  COUNT(*) FILTER (WHERE bad_lines <= 100000) AS files_loaded,
+  COALESCE(SUM(ok_lines) FILTER (WHERE bad_lines <= 100000), 0) AS lines_stored,
+  COALESCE(SUM(bad_lines) FILTER (WHERE bad_lines <= 100000), 0) AS lines_quarantined,
+  COUNT(*) FILTER (WHERE bad_lines > 100000) AS files_failed
+FROM per_file GROUP BY batch_id
+"""

@@ -137,6 +137,38 @@ class Store:
         paths = [self.path(QUARANTINE, f"batch_id={b}") for b in self._batches(QUARANTINE, True)]
         return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(*paths) if paths else None
 
+    def batch_report(self) -> DataFrame:
+        """Per committed batch: files loaded, lines stored, lines quarantined, files failed.
+
+        Each count is one partial aggregation over its own table; the four
+        per-batch results are combined by a union and a final aggregation.
+        """
+        committed = self.committed_batches()
+        parts = [
+            self._read_batches(LEDGER, LEDGER_SCHEMA, committed).select(
+                F.regexp_extract(F.input_file_name(), r"batch_id=(\d+)", 1).cast("int").alias("batch_id"),
+                F.lit("files_loaded").alias("_what"),
+            ),
+            self.cost_lines().select("batch_id", F.lit("lines_stored").alias("_what")),
+            self._read_batches(FAILURES, FAILURE_SCHEMA, self._batches(FAILURES, True)).select(
+                F.regexp_extract(F.input_file_name(), r"batch_id=(\d+)", 1).cast("int").alias("batch_id"),
+                F.lit("files_failed").alias("_what"),
+            ),
+        ]
+        quarantine = self.quarantine()
+        if quarantine is not None:
+            parts.append(quarantine.select(
+                F.regexp_extract(F.input_file_name(), r"batch_id=(\d+)", 1).cast("int").alias("batch_id"),
+                F.lit("lines_quarantined").alias("_what"),
+            ))
+        every = parts[0]
+        for p in parts[1:]:
+            every = every.unionByName(p)
+        return every.where(F.col("batch_id").isin(committed)).groupBy("batch_id").agg(
+            *[F.count_if(F.col("_what") == w).alias(w)
+              for w in ("files_loaded", "lines_stored", "lines_quarantined", "files_failed")]
+        )
+
     # Writes of one load batch, in commit order.
 
     def write_fact(self, batch: int, lines: DataFrame) -> None:

@@ -76,6 +76,7 @@ STATEFUL = [
     (stateful.scheduled_cycle, stateful.SCHEDULED_CYCLE_SQL),
     (stateful.first_deployment, stateful.FIRST_DEPLOYMENT_SQL),
     (stateful.restated_days, stateful.RESTATED_DAYS_SQL),
+    (stateful.load_batches, stateful.LOAD_BATCHES_SQL),
 ]
 
 
