@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from costlake.operators.joins import bounded_broadcast
 from costlake.schemas import COST_COLUMNS
 
 REPORT_SUFFIX = ".csv.gz"
@@ -56,32 +57,38 @@ def list_report_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _number_lines(rows: DataFrame) -> DataFrame:
+def _number_lines(rows: DataFrame, files: int | None) -> DataFrame:
     """Add ``_line``, the 1-based position of each row within its file.
 
     A gzip file is not splittable, so each file is read whole by one task in
     file order; row ids increase along a task, and a row's line number is its
-    id minus the first id of its file (one small row per file, broadcast).
+    id minus the first id of its file.  The first-id table has one row per
+    file: it is broadcast when the file count is known to be small.
     """
     with_id = rows.withColumn("_rid", F.monotonically_increasing_id())
     first = with_id.groupBy("_source_file").agg(F.min("_rid").alias("_first"))
+    if files is not None:
+        first = bounded_broadcast(first, files)
     return (
-        with_id.join(F.broadcast(first), "_source_file")
+        with_id.join(first, "_source_file")
         .withColumn("_line", (F.col("_rid") - F.col("_first") + 1).cast("bigint"))
         .drop("_rid", "_first")
     )
 
 
-def _spark_csv(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
-    raw = (
+def _spark_csv(spark: SparkSession, root: str, paths: list[str] | None) -> DataFrame:
+    reader = (
         spark.read.schema(_RAW_SCHEMA)
         .option("header", "true")
         .option("multiLine", "true")
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
-        .csv(paths)
     )
+    if paths is None:
+        raw = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*" + REPORT_SUFFIX).csv(root)
+    else:
+        raw = reader.csv(paths)
     # _metadata.file_path is URI-encoded; decode it (keeping literal '+') before cutting the root off.
     decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return raw.select(
@@ -103,10 +110,15 @@ def _parse_gzip_csv(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield out
 
 
-def _python_csv(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
-    files = spark.read.format("binaryFile").load(paths).select(
-        _relative_name("path", root).alias("_source_file"), "content"
-    )
+def _python_csv(spark: SparkSession, root: str, paths: list[str] | None) -> DataFrame:
+    if paths is None:
+        files = (
+            spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+            .where(~F.col("path").endswith(REPORT_SUFFIX))
+        )
+    else:
+        files = spark.read.format("binaryFile").load(paths)
+    files = files.select(_relative_name("path", root).alias("_source_file"), "content")
     schema = T.StructType(_RAW_SCHEMA.fields + [
         T.StructField("_source_file", T.StringType()), T.StructField("_line", T.LongType())
     ])
@@ -119,23 +131,24 @@ def read_cost_reports(spark: SparkSession, root: str, names: list[str] | None =
     The header line of every file is skipped whatever its names; fields keep
     their white space and an empty field is NULL.  Adds ``_source_file`` (the
     name relative to ``root``) and ``_line`` (1-based data line number).
-    ``names`` limits the read to those relative names (a load's batch).
+    ``names`` limits the read to those relative names (a load's batch);
+    without it every file below ``root`` is read, and no name list is built.
 
     ``.csv.gz`` files go through Spark's CSV reader.  Spark picks the codec
     from the file extension, so gzip content under any other name is read by
     a per-file Arrow-batched fallback.
     """
     if names is None:
-        listed = list_report_files(spark, root).select("object_name")
-        names = [r[0] for r in listed.toLocalIterator()]
-    base = root.rstrip("/")
-    native = [f"{base}/{n}" for n in names if n.endswith(REPORT_SUFFIX)]
-    other = [f"{base}/{n}" for n in names if not n.endswith(REPORT_SUFFIX)]
-    parts = []
-    if native:
-        parts.append(_number_lines(_spark_csv(spark, root, native)))
-    if other:
-        parts.append(_python_csv(spark, root, other))
+        parts = [_number_lines(_spark_csv(spark, root, None), None), _python_csv(spark, root, None)]
+    else:
+        base = root.rstrip("/")
+        native = [f"{base}/{n}" for n in names if n.endswith(REPORT_SUFFIX)]
+        other = [f"{base}/{n}" for n in names if not n.endswith(REPORT_SUFFIX)]
+        parts = []
+        if native:
+            parts.append(_number_lines(_spark_csv(spark, root, native), len(native)))
+        if other:
+            parts.append(_python_csv(spark, root, other))
     if not parts:
         return spark.createDataFrame([], T.StructType(_RAW_SCHEMA.fields + [
             T.StructField("_source_file", T.StringType()), T.StructField("_line", T.LongType())
