@@ -67,3 +67,27 @@ def start_cost_file_stream(
     elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def report_arrivals(spark, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming arrivals of report files landing below ``root`` (names relative to it).
+
+    Only the listing is read, never file contents.  The file source by default
+    ignores files older than a week once the stream has started; the age limit
+    is lifted because late report files must still load.
+    """
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.csv.gz")
+        .option("maxFileAge", "36500d")
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    marker = root.rstrip("/").split(":", 1)[-1].lstrip("/")
+    listing = reader.load(root).select("path", "modificationTime")
+    return listing.select(
+        F.expr(f"substring(path, locate('{marker}/', path) + {len(marker) + 1})").alias("object_name"),
+        F.col("modificationTime").alias("last_modified"),
+    )
