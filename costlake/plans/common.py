@@ -10,7 +10,7 @@ from costlake.operators.lines import parsed_cost_lines
 from costlake.session import checkpoint_root, pin_utc
 from costlake.sources import tables
 
-# Reference clock of the billing folder: loads and refreshes run "now" at this instant.
+# Default clock of the billing folder: loads and refreshes run "now" at this instant.
 DEFAULT_AS_OF = datetime(2025, 4, 1, 0, 0, 0, tzinfo=timezone.utc)
 
 

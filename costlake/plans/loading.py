@@ -57,7 +57,7 @@ class LandedLines:
 class ReportFiles:
     """Gzipped CSV report files below a folder (the object store prefix).
 
-    Only the names of one batch reach the driver; the files are checked and
+    Only the names of one batch reach the Spark driver; the files are checked and
     read in parallel by the executors.
     """
 

@@ -114,8 +114,3 @@ def first_deployment(
     load_cost_files(store, objects, source, as_of, days_back=90, reject_limit=reject_limit)
     return refresh_daily_cost(store, as_of)
 
-
-def touched_days(store: Store, batches: list[int]) -> DataFrame:
-    """Cost days of the lines stored by ``batches``."""
-    return store.cost_lines(batches).select(charge_day("ChargePeriodStart").alias("COST_DAY")).distinct()
-

@@ -64,7 +64,7 @@ def enrich_with_path(spark: SparkSession, root: str) -> DataFrame:
     return rollup_ops.enrich_with_path(typed_lines(spark, root), comps, n)
 
 
-# Reference answers in DuckDB SQL over the raw tables.
+# Expected answers stated in DuckDB SQL over the raw tables.
 
 DAILY_COST_SQL = f"WITH {TYPED_LINES}, {DAILY_COST_BODY} SELECT * FROM daily"
 

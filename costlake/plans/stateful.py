@@ -257,7 +257,7 @@ def first_deployment(
 
 
 
-# Reference answers in DuckDB SQL over the raw tables.
+# Expected answers stated in DuckDB SQL over the raw tables.
 
 _STORED_COLUMNS = ", ".join(COST_COLUMNS) + ", _source_file"
 

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB reference answer."""
+"""Order-insensitive comparison of a Spark result with an answer stated in DuckDB SQL."""
 
 from __future__ import annotations
 

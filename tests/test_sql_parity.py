@@ -1,4 +1,4 @@
-"""Every table job with a reference SQL statement agrees with it, on clean and on odd tables."""
+"""Every table job with an SQL statement of its answer agrees with it, on clean and on odd tables."""
 
 from __future__ import annotations
 
