@@ -53,9 +53,8 @@ def refresh_daily_cost(store: Store, as_of: datetime) -> DataFrame:
     """Rebuild the whole rollup from all stored lines and the current dimension, as a new version."""
     with logged_run(store, JOB_ROLLUP, as_of) as run:
         dim, n = _dimension_bound(store)
-        rows = daily_cost(store.cost_lines(), dim, n).checkpoint(eager=True)
-        run.rows_loaded = rows.count()
-        store.publish_rollup(rows, rows.select("COST_DAY"), full=True)
+        v = store.publish_rollup(daily_cost(store.cost_lines(), dim, n), None, full=True)
+        run.rows_loaded = store.rollup_version_rows(v)
     return store.daily_cost()
 
 
@@ -73,9 +72,9 @@ def update_daily_cost(store: Store, batches: list[int], as_of: datetime) -> Data
         days = collect_days(touched)
         of_days = store.cost_lines().where(days_filter("charge_day", days))
         dim, n = _dimension_bound(store)
-        rows = daily_cost(of_days, dim, n).checkpoint(eager=True)
-        run.rows_loaded = rows.count()
-        store.publish_rollup(rows, store.spark.createDataFrame([(d,) for d in days], "COST_DAY date"), full=False)
+        touched_days = store.spark.createDataFrame([(d,) for d in days], "COST_DAY date")
+        v = store.publish_rollup(daily_cost(of_days, dim, n), touched_days, full=False)
+        run.rows_loaded = store.rollup_version_rows(v)
     return store.daily_cost()
 
 

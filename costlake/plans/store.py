@@ -255,28 +255,35 @@ class Store:
         cond = rows["COST_DAY"].eqNullSafe(newest["COST_DAY"]) & (rows["v"] == newest["_v"])
         return rows.join(newest, cond, "left_semi").select(*ROLLUP_SCHEMA.fieldNames())
 
-    def publish_rollup(self, rows: DataFrame, days: DataFrame, full: bool) -> int:
-        """Write rollup rows for ``days`` (one ``COST_DAY`` column) as a new version.
+    def publish_rollup(self, rows: DataFrame, days: DataFrame | None, full: bool) -> int:
+        """Write rollup rows for ``days`` (one ``COST_DAY`` column) as a new version; return it.
 
         A full rebuild covers every day; an update replaces exactly the listed
-        days, including days that now have no rows.  The version becomes
-        visible when its rows are written, which happens last.
+        days, including days that now have no rows.  Without ``days`` the
+        version covers the days of its rows, read back from what was written,
+        so the rows are computed once.  A version is visible only when its
+        rows, days and kind are all written.
         """
         used: set[int] = set()
         for part in ("kind", "days", "rows"):
             used |= set(_numbered(fs.child_dirs(self.spark, self.path(ROLLUP, part)), "v"))
         v = max(used, default=0) + 1
-        self.spark.createDataFrame([(full,)], "full boolean").coalesce(1).write.mode("errorifexists").parquet(
-            self.path(ROLLUP, "kind", f"v={v}")
-        )
+        rows_path = self.path(ROLLUP, "rows", f"v={v}")
+        rows.select(*ROLLUP_SCHEMA.fieldNames()).write.partitionBy("COST_DAY").mode("errorifexists").parquet(rows_path)
+        if days is None:
+            days = self.spark.read.schema(ROLLUP_SCHEMA).parquet(rows_path).select("COST_DAY")
         days.select("COST_DAY").distinct().coalesce(1).write.mode("errorifexists").parquet(
             self.path(ROLLUP, "days", f"v={v}")
         )
-        rows.select(*ROLLUP_SCHEMA.fieldNames()).write.partitionBy("COST_DAY").mode("errorifexists").parquet(
-            self.path(ROLLUP, "rows", f"v={v}")
+        self.spark.createDataFrame([(full,)], "full boolean").coalesce(1).write.mode("errorifexists").parquet(
+            self.path(ROLLUP, "kind", f"v={v}")
         )
         return v
 
+    def rollup_version_rows(self, v: int) -> int:
+        """Rows written by rollup version ``v``."""
+        return self.spark.read.schema(ROLLUP_SCHEMA).parquet(self.path(ROLLUP, "rows", f"v={v}")).count()
+
     # The run log.
 
     def run_events(self) -> DataFrame:

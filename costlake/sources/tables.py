@@ -7,7 +7,6 @@ its latest API snapshot, and the job run events.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from costlake.sources import fs
@@ -24,21 +23,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 # Below this size a lines table may sit in a single Parquet row group, which Spark
-# reads in one task.  Such a table is spread over all cores once and kept (memory,
-# then disk) for the session, which the size check bounds; jobs that read it
-# several times then share that copy.  Larger tables already arrive as one task
-# per row group and are read straight from storage.
+# reads in one task; such a table is spread over all cores after the (column
+# pruned) scan.  Larger tables already arrive as one task per row group and are
+# never reshuffled.
 SMALL_LINES_BYTES = 256 << 20
 
 
 def cost_report_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Raw report lines; a small table is spread over every core and kept for the session."""
+    """Raw report lines; a small table is spread over every core."""
     df = read_table(spark, root, "cost_report_lines")
     path = f"{root.rstrip('/')}/cost_report_lines.parquet"
     if fs.total_bytes(spark, path) <= SMALL_LINES_BYTES:
-        df = df.repartition(spark.sparkContext.defaultParallelism, "object_name", "line_no").persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        df = df.repartition(spark.sparkContext.defaultParallelism, "object_name", "line_no")
     return df
 
 
