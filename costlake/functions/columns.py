@@ -56,9 +56,13 @@ def charge_day(c: Column | str) -> Column:
     """The date written in the first 10 characters of a charge period text.
 
     No time-zone shift: ``2025-01-05T23:00-08:00`` is 5 January.  NULL or blank
-    text gives NULL; a prefix that is not a yyyy-MM-dd date raises an error.
+    text gives NULL; a prefix that is not a yyyy-MM-dd date raises an error,
+    whatever the session's ANSI setting.
     """
-    return F.to_date(F.substring(clean(c), 1, 10), "yyyy-MM-dd")
+    prefix = F.substring(clean(c), 1, 10)
+    day = F.try_to_date(prefix, "yyyy-MM-dd")
+    invalid = F.raise_error(F.concat(F.lit("charge period does not start with a yyyy-MM-dd date: "), prefix))
+    return F.when(prefix.isNotNull() & day.isNull(), invalid).otherwise(day)
 
 
 def utf8_bytes(c: Column | str) -> Column:

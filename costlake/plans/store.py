@@ -269,7 +269,11 @@ class Store:
             used |= set(_numbered(fs.child_dirs(self.spark, self.path(ROLLUP, part)), "v"))
         v = max(used, default=0) + 1
         rows_path = self.path(ROLLUP, "rows", f"v={v}")
-        rows.select(*ROLLUP_SCHEMA.fieldNames()).write.partitionBy("COST_DAY").mode("errorifexists").parquet(rows_path)
+        # Rebalancing on the partition column lets adaptive execution cluster each day
+        # into few files, split a hot day over several tasks and merge tiny ones.
+        rows.select(*ROLLUP_SCHEMA.fieldNames()).hint("rebalance", "COST_DAY").write.partitionBy(
+            "COST_DAY"
+        ).mode("errorifexists").parquet(rows_path)
         if days is None:
             days = self.spark.read.schema(ROLLUP_SCHEMA).parquet(rows_path).select("COST_DAY")
         days.select("COST_DAY").distinct().coalesce(1).write.mode("errorifexists").parquet(
