@@ -172,7 +172,15 @@ class Store:
     # Writes of one load batch, in commit order.
 
     def write_fact(self, batch: int, lines: DataFrame) -> None:
-        lines.write.partitionBy("charge_day").mode("errorifexists").parquet(self.path(FACT, f"batch_id={batch}"))
+        """Write a batch's lines by charge day.
+
+        Rebalancing on the day clusters each day into few well-sized files
+        (adaptive execution splits a hot day), so the rollups that read a day
+        open a handful of files rather than one per task and day.
+        """
+        lines.hint("rebalance", "charge_day").write.partitionBy("charge_day").mode("errorifexists").parquet(
+            self.path(FACT, f"batch_id={batch}")
+        )
 
     def write_quarantine(self, batch: int, rejected: DataFrame) -> None:
         rejected.write.mode("errorifexists").parquet(self.path(QUARANTINE, f"batch_id={batch}"))

@@ -14,7 +14,6 @@ after a restart writes the same values again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from costlake.operators.joins import bounded_broadcast, null_safe_on
