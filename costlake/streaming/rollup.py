@@ -60,8 +60,14 @@ def start_rollup_stream(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the streaming rollup into ``store``; an empty full version is published first if none exists."""
+    """Start the streaming rollup into ``store``; an empty full version is published first if none exists.
+
+    ``state_partitions`` sets how many partitions the aggregation state is
+    spread over.  A checkpoint keeps the number it was created with, so size
+    it for the largest state expected (one entry per rollup row).
+    """
     if store.daily_cost() is None:
         empty = streaming_daily_cost(raw_lines, compartments, dimension_rows).schema
         blank = store.spark.createDataFrame([], empty)
@@ -80,4 +86,12 @@ def start_rollup_stream(
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    conf = store.spark.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
