@@ -1,4 +1,7 @@
-"""Small inputs built inside tests: raw report lines, compartments and snapshot records."""
+"""Small inputs built inside tests: raw report lines, compartments and snapshot records.
+
+Every row here is made up for the tests; none comes from a real tenancy.
+"""
 
 from __future__ import annotations
 
