@@ -28,8 +28,9 @@ from costlake.plans.sqlparts import (
     refreshed_dimension_ctes,
     typed_lines_cte,
 )
+from costlake.plans.rollup import REJECTED_COST_LINES_SQL
 from costlake.plans.store import Store
-from costlake.schemas import COST_COLUMNS, DEFAULT_REGION, DEFAULT_REJECT_LIMIT
+from costlake.schemas import COST_COLUMNS, DEFAULT_REGION, DEFAULT_REJECT_LIMIT, QUARANTINE_SCHEMA
 from costlake.sources import tables
 
 
@@ -105,6 +106,27 @@ def load_batches(
     return store.batch_report().where(F.col("batch_id") > 0)
 
 
+def quarantine_report(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Lines a 90-day backfill set aside: file, line number, the over-wide field and its size."""
+    start(spark)
+    store = adopt(
+        Store.scratch(spark, "quarantine"),
+        ledger=tables.file_ledger(spark, root),
+        failures=tables.load_failures(spark, root),
+    )
+    loading.load_cost_files(
+        store,
+        tables.report_objects(spark, root),
+        loading.LandedLines(tables.cost_report_lines(spark, root)),
+        as_of,
+        90,
+    )
+    quarantined = store.quarantine()
+    if quarantined is None:
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return quarantined
+
+
 def refresh_compartments(
     spark: SparkSession,
     root: str,
@@ -333,3 +355,11 @@ SELECT batch_id,
   COUNT(*) FILTER (WHERE bad_lines > 100000) AS files_failed
 FROM per_file GROUP BY batch_id
 """
+
+QUARANTINE_REPORT_SQL = (
+    f"WITH {pending_files_cte(90)}, "
+    "bad AS (SELECT object_name FROM cost_report_lines WHERE " + REJECTED_LINE + " GROUP BY object_name "
+    "HAVING COUNT(*) > 100000) "
+    "SELECT object_name, line_no, first_long_field, field_bytes FROM (" + REJECTED_COST_LINES_SQL + ") r "
+    "WHERE object_name IN (SELECT object_name FROM pend) AND object_name NOT IN (SELECT object_name FROM bad)"
+)

@@ -77,6 +77,7 @@ STATEFUL = [
     (stateful.first_deployment, stateful.FIRST_DEPLOYMENT_SQL),
     (stateful.restated_days, stateful.RESTATED_DAYS_SQL),
     (stateful.load_batches, stateful.LOAD_BATCHES_SQL),
+    (stateful.quarantine_report, stateful.QUARANTINE_REPORT_SQL),
 ]
 
 
