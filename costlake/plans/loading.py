@@ -32,8 +32,9 @@ class LineSource(Protocol):
     def lines_of(self, files: DataFrame) -> DataFrame:
         """Raw lines of the files listed in ``files`` (an ``object_name`` column)."""
 
-    def unreadable(self, files: DataFrame) -> DataFrame:
-        """Files among ``files`` that cannot be read at all: ``object_name``, ``error_message``."""
+    def unreadable(self, files: DataFrame) -> DataFrame | None:
+        """Files among ``files`` that cannot be read (``object_name``, ``error_message``), or None
+        when the source has no such files."""
 
 
 class LandedLines:
@@ -50,8 +51,8 @@ class LandedLines:
     def lines_of(self, files: DataFrame) -> DataFrame:
         return self.lines.join(F.broadcast(files.select("object_name")), "object_name", "left_semi")
 
-    def unreadable(self, files: DataFrame) -> DataFrame:
-        return files.sparkSession.createDataFrame([], "object_name string, error_message string")
+    def unreadable(self, files: DataFrame) -> DataFrame | None:
+        return None
 
 
 class ReportFiles:
@@ -82,7 +83,7 @@ class ReportFiles:
 class LoadPlan:
     """What a load would do, computed without writing anything."""
 
-    verdicts: DataFrame  # object_name, rejected_lines, fails, error_message
+    verdicts: DataFrame  # object_name, rejected_lines, accepted_lines, fails, error_message
     stored: DataFrame  # typed lines to store, with _source_file, _line and charge_day
     rejected: DataFrame  # object_name, line_no, first_long_field, field_bytes of loaded files
 
@@ -103,18 +104,24 @@ def plan_load(files: DataFrame, source: LineSource, reject_limit: int, pin: bool
     """
     files = files.select("object_name")
     bad = source.unreadable(files)
-    if pin:
-        bad = bad.checkpoint(eager=True)
-    readable = files.join(bad, "object_name", "left_anti")
+    if bad is None:
+        readable = files
+        bad = files.sparkSession.createDataFrame([], "object_name string, error_message string")
+    else:
+        if pin:
+            bad = bad.checkpoint(eager=True)
+        readable = files.join(bad, "object_name", "left_anti")
     raw = with_reject_reason(source.lines_of(readable))
     counts = raw.groupBy("object_name").agg(
-        F.count_if(F.col("first_long_field").isNotNull()).alias("rejected_lines")
+        F.count_if(F.col("first_long_field").isNotNull()).alias("rejected_lines"),
+        F.count_if(F.col("first_long_field").isNull()).alias("accepted_lines"),
     )
     rejected_lines = F.coalesce(F.col("rejected_lines"), F.lit(0))
     over_limit = rejected_lines > F.lit(reject_limit)
     verdicts = files.join(counts, "object_name", "left").join(bad, "object_name", "left").select(
         "object_name",
         rejected_lines.alias("rejected_lines"),
+        F.coalesce(F.col("accepted_lines"), F.lit(0)).alias("accepted_lines"),
         (over_limit | F.col("error_message").isNotNull()).alias("fails"),
         F.when(F.col("error_message").isNotNull(), F.col("error_message"))
         .when(over_limit, F.format_string(
@@ -143,8 +150,8 @@ def _stored_columns(df: DataFrame) -> DataFrame:
 
 def load_files(
     store: Store, files: DataFrame, source: LineSource, as_of: datetime, reject_limit: int = DEFAULT_REJECT_LIMIT
-) -> int:
-    """Load the listed files (``object_name``) as one new batch; return its id.
+) -> tuple[int, int]:
+    """Load the listed files (``object_name``) as one new batch; return its id and the lines it stored.
 
     The writes run in commit order: lines, quarantine, ledger (the commit),
     then one failure row per file over the reject limit, which stays pending
@@ -167,7 +174,8 @@ def load_files(
             F.lit(as_of_ntz(as_of)).alias("error_time"),
         ),
     )
-    return batch
+    stored = verdicts.where(~F.col("fails")).agg(F.sum("accepted_lines")).first()[0] or 0
+    return batch, int(stored)
 
 
 def load_cost_files(
@@ -193,9 +201,9 @@ def load_cost_files(
         stored_rows = 0
         for first in range(1, total + 1, step):
             chunk = pending.where(F.col("load_rank").between(first, first + step - 1))
-            batch = load_files(store, chunk, source, as_of, reject_limit)
+            batch, stored = load_files(store, chunk, source, as_of, reject_limit)
             batches.append(batch)
-            stored_rows += store.cost_lines([batch]).count()
+            stored_rows += stored
         run.rows_loaded = stored_rows
     return batches
 

@@ -41,7 +41,8 @@ def ingest_arrivals(
     )
     if fresh.isEmpty():
         return None
-    return load_files(store, fresh, source, datetime.now(timezone.utc), reject_limit)
+    batch, _ = load_files(store, fresh, source, datetime.now(timezone.utc), reject_limit)
+    return batch
 
 
 def start_cost_file_stream(
