@@ -16,8 +16,11 @@ TABLE_NAMES = (
 
 
 def data_folder(scale: str) -> str:
-    """Folder of one scale of the billing tables, under $TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    """Folder of one scale of the billing tables, under $TEST_DATA_DIR (skips the test if absent)."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables under TEST_DATA_DIR")
+    return folder
 
 
 @pytest.fixture(scope="session")
