@@ -22,15 +22,24 @@ from costlake.operators.files import pending_files
 from costlake.operators.lines import parsed_cost_lines, with_reject_reason
 from costlake.plans.runlog import logged_run
 from costlake.plans.store import Store, as_of_ntz
+from costlake.operators.joins import bounded_broadcast
 from costlake.schemas import COST_COLUMNS, DEFAULT_REJECT_LIMIT, JOB_LOAD
 from costlake.sources.reports import read_cost_reports, unreadable_report_files
 
 
+# File names of one batch broadcast to filter a lines table: 5000 names of a few
+# hundred bytes each stay far below a megabyte.
+BATCH_BROADCAST_LIMIT = 100_000
+
+
 class LineSource(Protocol):
     """Where raw lines come from: ``object_name``, ``line_no`` and the 49 text fields."""
 
-    def lines_of(self, files: DataFrame) -> DataFrame:
-        """Raw lines of the files listed in ``files`` (an ``object_name`` column)."""
+    def lines_of(self, files: DataFrame, files_bound: int | None = None) -> DataFrame:
+        """Raw lines of the files listed in ``files`` (an ``object_name`` column).
+
+        ``files_bound``, when given, is an upper bound of the listed files.
+        """
 
     def unreadable(self, files: DataFrame) -> DataFrame | None:
         """Files among ``files`` that cannot be read (``object_name``, ``error_message``), or None
@@ -41,15 +50,18 @@ class LandedLines:
     """Raw lines already landed as a table, one row per file line.
 
     The file list of a load is one batch (at most ``max_files_per_batch``
-    names), so it is broadcast and the lines table is only filtered, never
-    shuffled.
+    names): with that bound it is broadcast, and the lines table is only
+    filtered, never shuffled.
     """
 
     def __init__(self, lines: DataFrame):
         self.lines = lines
 
-    def lines_of(self, files: DataFrame) -> DataFrame:
-        return self.lines.join(F.broadcast(files.select("object_name")), "object_name", "left_semi")
+    def lines_of(self, files: DataFrame, files_bound: int | None = None) -> DataFrame:
+        names = files.select("object_name")
+        if files_bound is not None:
+            names = bounded_broadcast(names, files_bound, BATCH_BROADCAST_LIMIT)
+        return self.lines.join(names, "object_name", "left_semi")
 
     def unreadable(self, files: DataFrame) -> DataFrame | None:
         return None
@@ -69,7 +81,7 @@ class ReportFiles:
     def _names(self, files: DataFrame) -> list[str]:
         return [r[0] for r in files.select("object_name").toLocalIterator()]
 
-    def lines_of(self, files: DataFrame) -> DataFrame:
+    def lines_of(self, files: DataFrame, files_bound: int | None = None) -> DataFrame:
         raw = read_cost_reports(self.spark, self.root, self._names(files))
         return raw.select(
             F.col("_source_file").alias("object_name"), F.col("_line").alias("line_no"), *COST_COLUMNS
@@ -94,7 +106,9 @@ def storable(typed: DataFrame) -> DataFrame:
     return typed.withColumn("charge_day", day)
 
 
-def plan_load(files: DataFrame, source: LineSource, reject_limit: int, pin: bool = False) -> LoadPlan:
+def plan_load(
+    files: DataFrame, source: LineSource, reject_limit: int, pin: bool = False, files_bound: int | None = None
+) -> LoadPlan:
     """Verdict per file and the lines to store, for the files in ``files``.
 
     A file fails when it cannot be read or has more rejected lines than
@@ -111,7 +125,7 @@ def plan_load(files: DataFrame, source: LineSource, reject_limit: int, pin: bool
         if pin:
             bad = bad.checkpoint(eager=True)
         readable = files.join(bad, "object_name", "left_anti")
-    raw = with_reject_reason(source.lines_of(readable))
+    raw = with_reject_reason(source.lines_of(readable, files_bound))
     counts = raw.groupBy("object_name").agg(
         F.count_if(F.col("first_long_field").isNotNull()).alias("rejected_lines"),
         F.count_if(F.col("first_long_field").isNull()).alias("accepted_lines"),
@@ -149,7 +163,12 @@ def _stored_columns(df: DataFrame) -> DataFrame:
 
 
 def load_files(
-    store: Store, files: DataFrame, source: LineSource, as_of: datetime, reject_limit: int = DEFAULT_REJECT_LIMIT
+    store: Store,
+    files: DataFrame,
+    source: LineSource,
+    as_of: datetime,
+    reject_limit: int = DEFAULT_REJECT_LIMIT,
+    files_bound: int | None = None,
 ) -> tuple[int, int]:
     """Load the listed files (``object_name``) as one new batch; return its id and the lines it stored.
 
@@ -157,7 +176,7 @@ def load_files(
     then one failure row per file over the reject limit, which stays pending
     and is retried by the next run.
     """
-    plan = plan_load(files, source, reject_limit, pin=True)
+    plan = plan_load(files, source, reject_limit, pin=True, files_bound=files_bound)
     verdicts = plan.verdicts
     batch = store.next_batch_id()
     ok = verdicts.where(~F.col("fails")).select("object_name")
@@ -201,7 +220,7 @@ def load_cost_files(
         stored_rows = 0
         for first in range(1, total + 1, step):
             chunk = pending.where(F.col("load_rank").between(first, first + step - 1))
-            batch, stored = load_files(store, chunk, source, as_of, reject_limit)
+            batch, stored = load_files(store, chunk, source, as_of, reject_limit, files_bound=min(step, total))
             batches.append(batch)
             stored_rows += stored
         run.rows_loaded = stored_rows

@@ -210,8 +210,10 @@ def restated_days(
     start(spark)
     raw = tables.cost_report_lines(spark, root)
     ledger = tables.file_ledger(spark, root)
-    pending = pending_files(tables.report_objects(spark, root), ledger, as_of, days_back)
-    added = loading.plan_load(pending, loading.LandedLines(raw), DEFAULT_REJECT_LIMIT).stored
+    pending = pending_files(tables.report_objects(spark, root), ledger, as_of, days_back).checkpoint(eager=True)
+    added = loading.plan_load(
+        pending, loading.LandedLines(raw), DEFAULT_REJECT_LIMIT, files_bound=pending.count()
+    ).stored
     before = lines_of_ledger_files(raw, ledger, drop_rejected=False)
 
     marked = before.select(

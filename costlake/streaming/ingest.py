@@ -39,9 +39,10 @@ def ingest_arrivals(
         .join(ledger, F.col("object_name") == ledger["filename"], "left_anti")
         .checkpoint(eager=True)
     )
-    if fresh.isEmpty():
+    count = fresh.count()
+    if count == 0:
         return None
-    batch, _ = load_files(store, fresh, source, datetime.now(timezone.utc), reject_limit)
+    batch, _ = load_files(store, fresh, source, datetime.now(timezone.utc), reject_limit, files_bound=count)
     return batch
 
 
