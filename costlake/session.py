@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+import zipfile
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -40,13 +43,53 @@ def pin_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and scratch tables.
 
-    Read from ``spark.checkpoint.dir``.  Only when the session leaves it unset,
-    as on a laptop or in tests, a fresh local folder is created and registered.
+    Read from ``spark.checkpoint.dir``, else the folder the context was given with
+    ``setCheckpointDir``.  Only a local session may leave both unset; it gets a
+    fresh local folder.  On a cluster a local folder would scatter the files over
+    the machines, so the job stops with an error instead.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="costlake-")
+    if not spark.conf.get(CHECKPOINT_CONF, None):
         spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new path below the shared folder, for one intermediate table of one run."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared folder and read it back.
+
+    This cuts the lineage at a table that survives lost executors, and keeps an
+    expensive step from running once per use of its result.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, once per application.
+
+    Functions that run inside tasks live in modules of this package, which the
+    executors can only import if the code travels with the job.
+    """
+    context = spark.sparkContext
+    name = f"costlake-{context.applicationId}.zip"
+    if name in context._python_includes:
+        return
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="costlake-code-")) / name
+    with zipfile.ZipFile(archive, "w") as out:
+        for module in sorted(package.rglob("*.py")):
+            out.write(module, str(module.relative_to(package.parent)))
+    context.addPyFile(str(archive))
