@@ -12,7 +12,10 @@ for its own documents; nothing has to be handed from one window or partition to
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,33 +26,64 @@ from pyspark.sql import functions as F
 from costlake.session import ship_package, stage_table
 
 CREDIT_BITS = 16  # credits count in fractions of a token of this many bits
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000
+PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-^`{-~]*)")  # letters, then perhaps ASCII punctuation
 
 
 class WordEncoder:
-    """Token ids of texts, with those of frequent words remembered.
+    """Token ids of texts, with those of words seen before remembered.
 
     White space always separates tokens of this kind of vocabulary, so a text's ids are
-    those of its words in turn.
+    those of its words in turn.  So does the step from letters to punctuation, which lets
+    ``word``, ``Word`` and ``word,`` share what is remembered.  Plain letters skip the
+    tokenizer's normalisation and splitting, which would leave them as they are.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.letters = Tokenizer.from_file(tokenizer_file)
+        self.letters.normalizer = normalizers.Sequence([])
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.end = np.array([end_id], dtype=np.uint32).tobytes()
-        self.known: dict[bytes, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+
+    def _learn_parts(self, parts: set[str], tokenizer) -> None:
+        new = [part for part in parts if part not in self.parts]
+        found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.parts.update(zip(new, (array("I", e.ids).tobytes() for e in found), strict=True))
+
+    def _learn(self, new: set[bytes]) -> None:
+        plain, other = {}, {}
+        for word in new:
+            text = word.decode()
+            found = PLAIN_WORD.fullmatch(text.lower())
+            if found:
+                plain[word] = found.groups()
+            else:
+                other[word] = text
+        if len(self.parts) > CACHED_WORDS:
+            self.parts = {"": b""}
+        self._learn_parts({head for head, _ in plain.values()}, self.letters)
+        self._learn_parts({tail for _, tail in plain.values()} | set(other.values()), self.tokenizer)
+        self.words.update((word, self.parts[head] + self.parts[tail]) for word, (head, tail) in plain.items())
+        self.words.update((word, self.parts[text]) for word, text in other.items())
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Little-endian 32-bit ids of every text, and the end id after them."""
         split = [(text or b"").split() for text in texts]
-        new = list({word for words in split for word in words} - self.known.keys())
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list({word for words in split for word in words})
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update(zip(new, (np.array(e.ids, dtype=np.uint32).tobytes() for e in found), strict=True))
-        return [b"".join([self.known[word] for word in words]) + self.end for words in split]
+        if len(self.words) > CACHED_WORDS:
+            self.words = {}
+        self._learn({word for words in split for word in words if word not in self.words})
+        return [b"".join([self.words[word] for word in words]) + self.end for words in split]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str, end_id: int) -> WordEncoder:
+    """The encoder of this Python worker, which keeps what it learned from task to task."""
+    return WordEncoder(tokenizer_file, end_id)
 
 
 def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> DataFrame:
@@ -57,7 +91,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> DataFram
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file, end_id)
+        encoder = word_encoder(tokenizer_file, end_id)
         part = TaskContext.get().partitionId()
         sent: dict[str, int] = {}
         for batch in batches:
