@@ -8,7 +8,7 @@ documents form groups, named by their smallest id.
 
 Large groups never expand into all pairs.  Identical sets collapse first.  In a
 crowded band bucket all members are compared with one hub, the member that meets
-most others across all its buckets.  A member that is too far from the hub can still
+most others across all its buckets and, among equals, has most exact copies.  A member that is too far from the hub can still
 be linked with another one, but only if the two differ from the hub in mostly the same
 shingles; a prefix index over these differences finds every such pair, see
 :func:`_beside_hubs`.
@@ -273,13 +273,15 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, similarity: int =
     smallest ``doc_id`` reachable over links, and ``kept`` marks that document.
     """
     known = stage_table(sketches(docs, shingle_words, similarity), "sketches")
-    classes = known.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first_id"))
+    classes = known.groupBy("set_a", "set_b", "n_shingles").agg(
+        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")
+    )
     same = known.where("n_shingles > 0").join(classes, ["set_a", "set_b", "n_shingles"])
-    same = stage_table(same.select("doc_id", "first_id"), "same-sets")
-    firsts = same.where("doc_id = first_id").select("doc_id").distinct()
-    distinct = known.join(firsts, "doc_id", "left_semi")
+    same = stage_table(same.select("doc_id", "first_id", "copies"), "same-sets")
+    firsts = same.where("doc_id = first_id").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    distinct = known.join(firsts, "doc_id")
 
-    members = distinct.select(F.col("doc_id").alias("u"), F.explode("bands").alias("key"))
+    members = distinct.select(F.col("doc_id").alias("u"), "copies", F.explode("bands").alias("key"))
     shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stage_table(members.join(shared, "key"), "band-members")
 
@@ -287,7 +289,7 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, similarity: int =
     few = members.where(f"n <= {CROWDED}").join(other, "key").where("u < v").select("u", "v")
     crowded = members.where(f"n > {CROWDED}")
     met = crowded.groupBy("u").agg(F.sum("n").alias("met"))
-    hubs = crowded.join(met, "u").groupBy("key").agg(F.max_by("u", F.struct("met", "u")).alias("v"))
+    hubs = crowded.join(met, "u").groupBy("key").agg(F.max_by("u", F.struct("met", "copies", -F.col("u"))).alias("v"))
     through_hub = crowded.join(hubs, "key").where("u != v").select("u", "v").distinct()
 
     pairs = _promising(few.distinct(), known, similarity).withColumn("via_hub", F.lit(False))
