@@ -19,14 +19,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from costlake.llm import texts
 from costlake.session import ship_package, stage_table
 
 CREDIT_BITS = 16  # credits count in fractions of a token of this many bits
 CACHED_WORDS = 500_000
+ENCODED_BYTES = 4 << 20
 PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-^`{-~]*)")  # letters, then perhaps ASCII punctuation
 
 
@@ -46,8 +49,8 @@ class WordEncoder:
         self.letters = Tokenizer.from_file(tokenizer_file)
         self.letters.normalizer = normalizers.Sequence([])
         self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.end = np.array([end_id], dtype=np.uint32).tobytes()
-        self.words: dict[bytes, bytes] = {}
+        self.end = end_id
+        self.words: dict[bytes, bytes] = {b"": b""}
         self.parts: dict[str, bytes] = {"": b""}
 
     def _learn_parts(self, parts: set[str], tokenizer) -> None:
@@ -71,13 +74,21 @@ class WordEncoder:
         self.words.update((word, self.parts[head] + self.parts[tail]) for word, (head, tail) in plain.items())
         self.words.update((word, self.parts[text]) for word, text in other.items())
 
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        """Little-endian 32-bit ids of every text, and the end id after them."""
-        split = [(text or b"").split() for text in texts]
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, the end id after each, and the bounds of every text in them."""
+        split = pc.ascii_split_whitespace(column.cast(pa.large_string()).fill_null(""))
+        coded = split.flatten().dictionary_encode()
         if len(self.words) > CACHED_WORDS:
-            self.words = {}
-        self._learn({word for words in split for word in words if word not in self.words})
-        return [b"".join([self.words[word] for word in words]) + self.end for words in split]
+            self.words = {b"": b""}
+        distinct = coded.dictionary.cast(pa.large_binary()).to_pylist()
+        self._learn({word for word in distinct if word not in self.words})
+        found = [self.words[word] for word in distinct]
+        starts = np.concatenate([[0], np.cumsum([len(ids) // 4 for ids in found])]).astype(np.int64)
+        ids = pa.LargeListArray.from_arrays(starts, pa.array(np.frombuffer(b"".join(found), dtype=np.uint32)))
+        flat = ids.take(coded.indices).flatten().to_numpy()
+        sent = np.concatenate([[0], np.cumsum(np.diff(starts)[coded.indices.to_numpy()])]).astype(np.int64)
+        ends = sent[split.offsets.to_numpy()[1:] - split.offsets[0].as_py()]
+        return np.insert(flat, ends, self.end), np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
 
 
 @lru_cache(maxsize=1)
@@ -87,7 +98,7 @@ def word_encoder(tokenizer_file: str, end_id: int) -> WordEncoder:
 
 
 def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> DataFrame:
-    """Token ids (16 bits each where the vocabulary allows) and each document's place in its task's queue."""
+    """Token ids (16 bits each, enough for vocabularies of up to 65,536) and each document's place in its task's queue."""
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,19 +106,21 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> DataFram
         part = TaskContext.get().partitionId()
         sent: dict[str, int] = {}
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                rows = batch.slice(start, 256)
-                ids = encoder.encode(rows.column("text").cast(pa.binary()).to_pylist())
-                ahead = []
-                for source, found in zip(rows.column("source").to_pylist(), ids, strict=True):
+            for chunk in texts.chunks(batch.column("text"), limit=ENCODED_BYTES):
+                rows = batch.slice(chunk.first, len(chunk))
+                ids, bounds = encoder.encode(rows.column("text"))
+                tokens, ahead = np.diff(bounds), []
+                for source, count in zip(rows.column("source").to_pylist(), tokens.tolist(), strict=True):
                     ahead.append(sent.get(source, 0))
-                    sent[source] = ahead[-1] + len(found) // 4
-                small = [np.frombuffer(x, dtype=np.uint32).astype(np.uint16).tobytes() for x in ids]
+                    sent[source] = ahead[-1] + count
+                places = pa.py_buffer((2 * bounds).astype(np.int32))
+                small = pa.Array.from_buffers(
+                    pa.binary(), len(rows), [None, places, pa.py_buffer(ids.astype(np.uint16))]
+                )
                 yield pa.RecordBatch.from_arrays(
                     [
                         rows.column("doc_id"), rows.column("source"), pa.array([part] * len(rows), pa.int32()),
-                        pa.array(ahead, pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                        pa.array(small, pa.binary()),
+                        pa.array(ahead, pa.int64()), pa.array(tokens), small,
                     ],
                     names=["doc_id", "source", "part", "ahead", "tokens", "ids"],
                 )
