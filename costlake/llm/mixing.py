@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CYCLE = 1000
-ROWS_PER_GROUP = 20_000
+ROWS_PER_GROUP = 2_000
 PLACE_COLUMNS = ("mix_source", "mix_block", "mix_release", "mix_deadline", "mix_slot", "mix_offset")
 
 

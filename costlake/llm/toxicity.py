@@ -223,11 +223,12 @@ def _calibrated(worst: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> tu
     return max(float(line[0]), 0.0), float(line[1])
 
 
-def fit(sample: pd.DataFrame, epochs: int = 40, rate: float = 0.03, seed: int = 11) -> ToxicityModel:
+def fit(sample: pd.DataFrame, epochs: int = 80, rate: float = 0.03, seed: int = 11) -> ToxicityModel:
     """Train on ``text``, ``label`` (0 or 1) and ``weight``.
 
     A toxic text need not be toxic everywhere: it trains with the window that scores
-    worst at the time, and so does a clean one.  Without both labels, all texts score 0.
+    worst at the time, and so does a clean one.  Clean texts also train cut short, down to
+    nothing, since short texts are rare in the sample.  Without both labels, all texts score 0.
     """
     labels = sample["label"].to_numpy(dtype=int)
     weights = {k: v.astype(np.float32) for k, v in initial_weights(seed).items()}
@@ -249,6 +250,10 @@ def fit(sample: pd.DataFrame, epochs: int = 40, rate: float = 0.03, seed: int =
     at, mask, text = windows(bounds)
     first = np.searchsorted(text, np.arange(len(labels)))
     balance = votes * np.where(labels == 1, 0.5 / votes[labels == 1].sum(), 0.5 / votes[labels == 0].sum())
+    clean = np.flatnonzero(labels == 0)
+    balance = np.concatenate([balance, balance[clean] * 0.3])
+    goal = np.concatenate([labels, np.zeros(len(clean))])
+    rng = np.random.default_rng(seed)
     moment = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in weights.items()}
     score = np.where(mask, x_all[at][:, :, 0], -9).max(axis=1)
     for epoch in range(epochs):
@@ -258,9 +263,11 @@ def fit(sample: pd.DataFrame, epochs: int = 40, rate: float = 0.03, seed: int =
                  for a in range(0, len(at), 4096)]
             )
         best = np.lexsort((-score, text))[first]
-        x = x_all[at[best].T] * mask[best].T[:, :, None]
-        logits, trace = forward(weights, x, mask[best].T)
-        grads = backward(weights, trace, ((_sigmoid(logits) - labels) * balance).astype(np.float32))
+        cut = np.arange(WINDOW) < rng.integers(0, WINDOW, len(clean))[:, None]
+        chosen = np.concatenate([best, best[clean]])
+        live = np.concatenate([mask[best], mask[best[clean]] & cut]).T
+        logits, trace = forward(weights, x_all[at[chosen].T] * live[:, :, None], live)
+        grads = backward(weights, trace, ((_sigmoid(logits) - goal) * balance).astype(np.float32))
         for k, g in grads.items():
             m, v = moment[k]
             m += 0.1 * (g - m)
