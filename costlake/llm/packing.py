@@ -28,8 +28,9 @@ from costlake.llm import texts
 from costlake.session import ship_package, stage_table
 
 CREDIT_BITS = 16  # credits count in fractions of a token of this many bits
-CACHED_WORDS = 500_000
-ENCODED_BYTES = 4 << 20
+CACHED_WORDS = 250_000
+ENCODED_BYTES = 2 << 20
+ENCODED_PARTS = 4096
 PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-^`{-~]*)")  # letters, then perhaps ASCII punctuation
 
 
@@ -55,8 +56,10 @@ class WordEncoder:
 
     def _learn_parts(self, parts: set[str], tokenizer) -> None:
         new = [part for part in parts if part not in self.parts]
-        found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.parts.update(zip(new, (array("I", e.ids).tobytes() for e in found), strict=True))
+        for at in range(0, len(new), ENCODED_PARTS):
+            some = new[at : at + ENCODED_PARTS]
+            found = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.parts.update(zip(some, (array("I", e.ids).tobytes() for e in found), strict=True))
 
     def _learn(self, new: set[bytes]) -> None:
         plain, other = {}, {}
