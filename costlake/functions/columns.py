@@ -9,10 +9,10 @@ from costlake.schemas import DECIMAL
 
 # A decimal number: optional sign, digits with an optional point, optional exponent.
 # ASCII digits only; the JVM parser would also accept other scripts' digits.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Billing period timestamps as exported: yyyy-MM-ddTHH:mm:ss.SSS and a literal Z.
-BILLING_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]\.[0-9]{3}Z$"
+BILLING_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]\.[0-9]{3}Z\z"
 
 # Characters trimmed from both ends of every field.
 TRIM_CHARS = " \t"

@@ -43,33 +43,32 @@ def _known_ids(compartments: DataFrame, dimension_rows: int) -> DataFrame:
     return bounded_broadcast(ids, dimension_rows)
 
 
-def unmatched_lines(lines: DataFrame, compartments: DataFrame, dimension_rows: int) -> DataFrame:
-    """Typed lines whose non-NULL compartment id is not in the dimension."""
+def _without_known(per_id: DataFrame, compartments: DataFrame, dimension_rows: int) -> DataFrame:
+    """Rows of a per-compartment table whose id is not in the dimension."""
     known = _known_ids(compartments, dimension_rows)
-    with_id = lines.where(F.col("oci_CompartmentId").isNotNull())
-    return with_id.join(known, with_id["oci_CompartmentId"] == known["_known"], "left_anti")
+    return per_id.join(known, per_id["oci_CompartmentId"] == known["_known"], "left_anti")
 
 
 def unmatched_cost_rows(lines: DataFrame, compartments: DataFrame, dimension_rows: int) -> DataFrame:
     """Number of lines naming a compartment the dimension does not know."""
-    return unmatched_lines(lines, compartments, dimension_rows).agg(
-        F.count(F.lit(1)).alias("cost_rows_with_no_compartment_match")
+    named = lines.where(F.col("oci_CompartmentId").isNotNull())
+    counts = named.groupBy("oci_CompartmentId").agg(F.count(F.lit(1)).alias("_n"))
+    total = F.coalesce(F.sum("_n"), F.lit(0).cast("long"))
+    return _without_known(counts, compartments, dimension_rows).agg(
+        total.alias("cost_rows_with_no_compartment_match")
     )
 
 
 def unmatched_compartment_ids(lines: DataFrame, compartments: DataFrame, dimension_rows: int) -> DataFrame:
     """Per unknown compartment id: lines, charge day range and the effective cost on it."""
     day = charge_day("ChargePeriodStart")
-    return (
-        unmatched_lines(lines, compartments, dimension_rows)
-        .groupBy("oci_CompartmentId")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.min(day).alias("first_cost_day"),
-            F.max(day).alias("last_cost_day"),
-            F.sum(zero_if_null("EffectiveCost")).alias("effective_cost"),
-        )
+    per_id = lines.where(F.col("oci_CompartmentId").isNotNull()).groupBy("oci_CompartmentId").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min(day).alias("first_cost_day"),
+        F.max(day).alias("last_cost_day"),
+        F.sum(zero_if_null("EffectiveCost")).alias("effective_cost"),
     )
+    return _without_known(per_id, compartments, dimension_rows)
 
 
 def reconcile_totals(lines: DataFrame, daily: DataFrame) -> DataFrame:

@@ -183,14 +183,14 @@ def load_files(
     store.write_fact(batch, plan.stored)
     store.write_quarantine(batch, plan.rejected)
     store.commit_ledger(
-        batch, ok.select(F.col("object_name").alias("filename"), F.lit(as_of_ntz(as_of)).alias("load_date"))
+        batch, ok.select(F.col("object_name").alias("filename"), as_of_ntz(as_of).alias("load_date"))
     )
     store.write_failures(
         batch,
         verdicts.where(F.col("fails")).select(
             F.col("object_name").alias("filename"),
             F.substring("error_message", 1, 4000).alias("error_message"),
-            F.lit(as_of_ntz(as_of)).alias("error_time"),
+            as_of_ntz(as_of).alias("error_time"),
         ),
     )
     stored = verdicts.where(~F.col("fails")).agg(F.sum("accepted_lines")).first()[0] or 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 from contextlib import contextmanager
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
@@ -30,26 +30,34 @@ def _event(store: Store, run: Run, seq: int, status: str, ts: datetime, rows, er
     )
 
 
-def next_run_id(store: Store) -> int:
-    row = store.run_events().agg(F.max("run_id")).first()
-    return (row[0] or 0) + 1
+def next_run(store: Store, job_name: str, as_of: datetime) -> Run:
+    """A run with the next free id.  It starts at ``as_of``, or after the last logged event if that is later.
+
+    The steps of one cycle share their ``as_of``, but each begins when the one before has ended.
+    """
+    last = F.max(F.unix_micros("event_ts"))
+    last_id, last_event = store.run_events().agg(F.max("run_id"), last).first()
+    begin = as_of if as_of.tzinfo else as_of.replace(tzinfo=timezone.utc)
+    if last_event is not None:
+        begin = max(begin, datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=last_event))
+    return Run((last_id or 0) + 1, job_name, begin)
 
 
 @contextmanager
 def logged_run(store: Store, job_name: str, as_of: datetime):
-    """Log RUNNING at ``as_of``, then SUCCESS or FAILED (with the error, re-raised) at the end.
+    """Log RUNNING at the start, then SUCCESS or FAILED (with the error, re-raised) at the end.
 
-    The job clock is injected: the end time is ``as_of`` plus the measured run time.
+    The job clock is injected: the end time is the start plus the measured run time.
     """
-    run = Run(next_run_id(store), job_name, as_of)
-    store.append_run_event(_event(store, run, 1, "RUNNING", as_of, None, None))
+    run = next_run(store, job_name, as_of)
+    store.append_run_event(_event(store, run, 1, "RUNNING", run.start, None, None))
     t0 = time.monotonic()
     try:
         yield run
     except Exception as exc:
-        end = as_of + timedelta(seconds=time.monotonic() - t0)
+        end = run.start + timedelta(seconds=time.monotonic() - t0)
         message = f"{type(exc).__name__}: {exc}"[:ERROR_CHARS]
         store.append_run_event(_event(store, run, 2, "FAILED", end, run.rows_loaded, message))
         raise
-    end = as_of + timedelta(seconds=time.monotonic() - t0)
+    end = run.start + timedelta(seconds=time.monotonic() - t0)
     store.append_run_event(_event(store, run, 2, "SUCCESS", end, run.rows_loaded, None))

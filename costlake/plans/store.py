@@ -310,12 +310,14 @@ class Store:
         ).parquet(self.path(RUN_LOG))
 
 
-def as_of_ntz(as_of: datetime) -> datetime:
-    """``as_of`` as a UTC wall-clock time, for the ledger and failure log."""
+def as_of_ntz(as_of: datetime) -> Column:
+    """``as_of`` as a UTC wall-clock time, for the ledger and failure log.
+
+    Passed as text, since a time without a zone would be read in the driver's own.
+    """
     if as_of.tzinfo is not None:
         as_of = as_of.astimezone(timezone.utc).replace(tzinfo=None)
-    return as_of
-
+    return F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def days_filter(column: str, days: list) -> Column:

@@ -10,7 +10,7 @@ from costlake.operators import dimension as dim_ops
 from costlake.operators import hierarchy as tree_ops
 from costlake.operators import treecost
 from costlake.plans.common import DEFAULT_AS_OF, start, stored_tenancy, typed_lines
-from costlake.plans.sqlparts import TYPED_LINES, day_sql, refreshed_dimension_ctes
+from costlake.plans.sqlparts import TYPED_LINES, climb_ctes, day_sql, refreshed_dimension_ctes
 from costlake.schemas import DEFAULT_REGION
 from costlake.sources import tables
 
@@ -135,15 +135,7 @@ def restated_paths(
     return treecost.restated_paths(typed_lines(spark, root), old, new, bound)
 
 
-HIERARCHY_SQL = """
-WITH RECURSIVE hier(compartment_ocid, lvl, path) AS (
-  SELECT compartment_ocid, 0, name FROM compartments
-  WHERE compartment_ocid = (SELECT MAX(tenancy_ocid) FROM compartments)
-  UNION ALL
-  SELECT c.compartment_ocid, h.lvl + 1, COALESCE(h.path, '') || ' / ' || COALESCE(c.name, '')
-  FROM compartments c JOIN hier h ON c.parent_compartment_ocid = h.compartment_ocid
-  WHERE c.compartment_ocid <> (SELECT MAX(tenancy_ocid) FROM compartments)
-)"""
+HIERARCHY_SQL = "WITH RECURSIVE " + climb_ctes("compartments", "(SELECT MAX(tenancy_ocid) FROM compartments)", "hier")
 
 BUILD_HIERARCHY_SQL = (
     f"{HIERARCHY_SQL} SELECT compartment_ocid, CAST(lvl AS INTEGER) AS hierarchy_level, path AS hierarchy_path FROM hier"

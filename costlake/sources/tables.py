@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costlake.sources import fs
-
 TABLES = (
     "cost_report_lines", "report_objects", "file_ledger", "load_failures",
     "compartments", "compartment_snapshot", "job_runs",
@@ -22,20 +20,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-# Below this size a lines table may sit in a single Parquet row group, which Spark
-# reads in one task; such a table is spread over all cores after the (column
-# pruned) scan.  Larger tables already arrive as one task per row group and are
-# never reshuffled.
-SMALL_LINES_BYTES = 256 << 20
-
-
 def cost_report_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Raw report lines; a small table is spread over every core."""
-    df = read_table(spark, root, "cost_report_lines")
-    path = f"{root.rstrip('/')}/cost_report_lines.parquet"
-    if fs.total_bytes(spark, path) <= SMALL_LINES_BYTES:
-        df = df.repartition(spark.sparkContext.defaultParallelism, "object_name", "line_no")
-    return df
+    """Raw report lines."""
+    return read_table(spark, root, "cost_report_lines")
 
 
 def report_objects(spark: SparkSession, root: str) -> DataFrame:
