@@ -28,9 +28,9 @@ from costlake.llm import texts
 from costlake.session import ship_package, stage_table
 
 CREDIT_BITS = 16  # credits count in fractions of a token of this many bits
-CACHED_WORDS = 250_000
-ENCODED_BYTES = 2 << 20
-ENCODED_PARTS = 4096
+CACHED_WORDS = 100_000
+ENCODED_BYTES = 1 << 20
+ENCODED_PARTS = 2048
 PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-^`{-~]*)")  # letters, then perhaps ASCII punctuation
 
 
@@ -44,11 +44,10 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_file: str, end_id: int) -> None:
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.letters = Tokenizer.from_file(tokenizer_file)
-        self.letters.normalizer = normalizers.Sequence([])
+        self.letters = Tokenizer(self.tokenizer.model)
         self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.end = end_id
         self.words: dict[bytes, bytes] = {b"": b""}
