@@ -12,8 +12,6 @@ for its own documents; nothing has to be handed from one window or partition to
 
 from __future__ import annotations
 
-import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,19 +26,20 @@ from costlake.llm import texts
 from costlake.session import ship_package, stage_table
 
 CREDIT_BITS = 16  # credits count in fractions of a token of this many bits
-CACHED_WORDS = 100_000
-ENCODED_BYTES = 1 << 20
-ENCODED_PARTS = 2048
-PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-^`{-~]*)")  # letters, then perhaps ASCII punctuation
+ENCODED_BYTES = 1 << 23
+JOINED_WORDS = 2048
+PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-&(-/:-@\[-^`{-~]*)$"  # perhaps ends in ASCII punctuation
+WORD_END = "</w>"
 
 
 class WordEncoder:
-    """Token ids of texts, with those of words seen before remembered.
+    """Token ids of texts, found once for each distinct word of a batch.
 
     White space always separates tokens of this kind of vocabulary, so a text's ids are
     those of its words in turn.  So does the step from letters to punctuation, which lets
-    ``word``, ``Word`` and ``word,`` share what is remembered.  Plain letters skip the
-    tokenizer's normalisation and splitting, which would leave them as they are.
+    ``word``, ``Word`` and ``word,`` share their letters' ids.  Plain letters skip the
+    tokenizer's normalisation and splitting, which would leave them as they are, and go
+    through it many words at a time: each word's last token is marked as such.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int) -> None:
@@ -48,54 +47,54 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.letters = Tokenizer(self.tokenizer.model)
-        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        tokens = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(tokens.values()) + 1, dtype=bool)
+        self.ends_word[[number for token, number in tokens.items() if token.endswith(WORD_END)]] = True
         self.end = end_id
-        self.words: dict[bytes, bytes] = {b"": b""}
-        self.parts: dict[str, bytes] = {"": b""}
-
-    def _learn_parts(self, parts: set[str], tokenizer) -> None:
-        new = [part for part in parts if part not in self.parts]
-        for at in range(0, len(new), ENCODED_PARTS):
-            some = new[at : at + ENCODED_PARTS]
-            found = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.parts.update(zip(some, (array("I", e.ids).tobytes() for e in found), strict=True))
-
-    def _learn(self, new: set[bytes]) -> None:
-        plain, other = {}, {}
-        for word in new:
-            text = word.decode()
-            found = PLAIN_WORD.fullmatch(text.lower())
-            if found:
-                plain[word] = found.groups()
-            else:
-                other[word] = text
-        if len(self.parts) > CACHED_WORDS:
-            self.parts = {"": b""}
-        self._learn_parts({head for head, _ in plain.values()}, self.letters)
-        self._learn_parts({tail for _, tail in plain.values()} | set(other.values()), self.tokenizer)
-        self.words.update((word, self.parts[head] + self.parts[tail]) for word, (head, tail) in plain.items())
-        self.words.update((word, self.parts[text]) for word, text in other.items())
+
+    def _ids(self, tokenizer, strings: list[str]) -> list[np.ndarray]:
+        found = []
+        for at in range(0, len(strings), JOINED_WORDS):
+            some = tokenizer.encode_batch_fast(strings[at : at + JOINED_WORDS], add_special_tokens=False)
+            found += [np.array(e.ids, dtype=np.uint32) for e in some]
+        return found
+
+    def _parts(self, letters: list[str], other: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of an empty part, of all words of plain letters and of all other parts, and the number of each."""
+        joined = [" ".join(letters[at : at + JOINED_WORDS]) for at in range(0, len(letters), JOINED_WORDS)]
+        plain = np.concatenate([np.array([], dtype=np.uint32), *(self._ids(self.letters, [text])[0] for text in joined)])
+        lengths = np.diff(np.flatnonzero(self.ends_word[plain]), prepend=-1)
+        rest = self._ids(self.tokenizer, other)
+        return np.concatenate([plain, *rest]), np.concatenate([[0], lengths, [len(ids) for ids in rest]]).astype(np.int64)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, the end id after each, and the bounds of every text in them."""
         split = pc.ascii_split_whitespace(column.cast(pa.large_string()).fill_null(""))
-        coded = split.flatten().dictionary_encode()
-        if len(self.words) > CACHED_WORDS:
-            self.words = {b"": b""}
-        distinct = coded.dictionary.cast(pa.large_binary()).to_pylist()
-        self._learn({word for word in distinct if word not in self.words})
-        found = [self.words[word] for word in distinct]
-        starts = np.concatenate([[0], np.cumsum([len(ids) // 4 for ids in found])]).astype(np.int64)
-        ids = pa.LargeListArray.from_arrays(starts, pa.array(np.frombuffer(b"".join(found), dtype=np.uint32)))
-        flat = ids.take(coded.indices).flatten().to_numpy()
-        sent = np.concatenate([[0], np.cumsum(np.diff(starts)[coded.indices.to_numpy()])]).astype(np.int64)
-        ends = sent[split.offsets.to_numpy()[1:] - split.offsets[0].as_py()]
+        words = split.flatten().dictionary_encode()
+        plain = pc.extract_regex(words.dictionary, PLAIN_WORD)
+        letters = pc.utf8_lower(pc.struct_field(plain, "letters")).dictionary_encode()
+        other = pc.coalesce(pc.struct_field(plain, "marks"), words.dictionary).dictionary_encode()
+        ids, lengths = self._parts(letters.dictionary.to_pylist(), other.dictionary.to_pylist())
+        parts = np.stack(
+            [
+                pc.add(letters.indices, 1).fill_null(0).to_numpy(zero_copy_only=False),
+                other.indices.to_numpy() + 1 + len(letters.dictionary),
+            ],
+            axis=1,
+        )[words.indices.to_numpy()].ravel()
+        known = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]), pa.array(ids))
+        flat = known.take(pa.array(parts)).flatten().to_numpy()
+        sent = np.concatenate([[0], np.cumsum(lengths[parts])])
+        ends = sent[2 * (split.offsets.to_numpy()[1:] - split.offsets[0].as_py())]
         return np.insert(flat, ends, self.end), np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
 
 
 @lru_cache(maxsize=1)
 def word_encoder(tokenizer_file: str, end_id: int) -> WordEncoder:
-    """The encoder of this Python worker, which keeps what it learned from task to task."""
+    """The encoder of this Python worker, shared by its tasks."""
     return WordEncoder(tokenizer_file, end_id)
 
 
