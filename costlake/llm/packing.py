@@ -28,7 +28,8 @@ from costlake.session import ship_package, stage_table
 CREDIT_BITS = 16  # credits count in fractions of a token of this many bits
 ENCODED_BYTES = 1 << 23
 JOINED_WORDS = 2048
-PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-&(-/:-@\[-^`{-~]*)$"  # perhaps ends in ASCII punctuation
+# Letters, then perhaps ASCII punctuation.
+PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-&(-/:-@\[-^`{-~]*)$"
 WORD_END = "</w>"
 
 
@@ -65,10 +66,12 @@ class WordEncoder:
     def _parts(self, letters: list[str], other: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of an empty part, of all words of plain letters and of all other parts, and the number of each."""
         joined = [" ".join(letters[at : at + JOINED_WORDS]) for at in range(0, len(letters), JOINED_WORDS)]
-        plain = np.concatenate([np.array([], dtype=np.uint32), *(self._ids(self.letters, [text])[0] for text in joined)])
+        plain = [self._ids(self.letters, [text])[0] for text in joined]
+        plain = np.concatenate([np.array([], dtype=np.uint32), *plain])
         lengths = np.diff(np.flatnonzero(self.ends_word[plain]), prepend=-1)
         rest = self._ids(self.tokenizer, other)
-        return np.concatenate([plain, *rest]), np.concatenate([[0], lengths, [len(ids) for ids in rest]]).astype(np.int64)
+        counts = np.concatenate([[0], lengths, [len(ids) for ids in rest]])
+        return np.concatenate([plain, *rest]), counts.astype(np.int64)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, the end id after each, and the bounds of every text in them."""
@@ -84,11 +87,14 @@ class WordEncoder:
                 other.indices.to_numpy() + 1 + len(letters.dictionary),
             ],
             axis=1,
-        )[words.indices.to_numpy()].ravel()
-        known = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]), pa.array(ids))
-        flat = known.take(pa.array(parts)).flatten().to_numpy()
-        sent = np.concatenate([[0], np.cumsum(lengths[parts])])
-        ends = sent[2 * (split.offsets.to_numpy()[1:] - split.offsets[0].as_py())]
+        )
+        order, bounds = words.indices.to_numpy(), split.offsets.to_numpy()
+        del split, words, plain, letters, other
+        sent = np.concatenate([[0], np.cumsum(lengths[parts].sum(axis=1)[order])])
+        ends = sent[bounds[1:] - bounds[0]]
+        del sent
+        known = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), pa.array(ids))
+        flat = known.take(pa.array(parts[order].ravel())).flatten().to_numpy()
         return np.insert(flat, ends, self.end), np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
 
 
@@ -108,6 +114,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> DataFram
         sent: dict[str, int] = {}
         for batch in batches:
             for chunk in texts.chunks(batch.column("text"), limit=ENCODED_BYTES):
+                pa.default_memory_pool().release_unused()
                 rows = batch.slice(chunk.first, len(chunk))
                 ids, bounds = encoder.encode(rows.column("text"))
                 tokens, ahead = np.diff(bounds), []

@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = (1 << 20) - 1  # one less, so that its tables of powers have 2**20 entries
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 NO_LETTER = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -74,7 +74,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, at least ``size`` of each."""
-    return _powers(1 << max(21, int(size).bit_length()))
+    return _powers(1 << max(20, (int(size) - 1).bit_length()))
 
 
 @dataclass
