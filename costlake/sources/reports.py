@@ -10,7 +10,7 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,14 +33,15 @@ _PAGE_RECORD = T.ArrayType(T.StructType([
 ]))
 
 
-def _root_path(root: str) -> str:
-    """The path part of a folder URI, without scheme or trailing slash."""
-    return re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/")
+_SCHEME_AND_HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
+_GZIP_MAGIC = b"\x1f\x8b"
 
 
-def _relative_name(path_col: str, root: str):
-    marker = _root_path(root) + "/"
-    return F.expr(f"substring({path_col}, locate('{marker}', {path_col}) + {len(marker)})")
+def _relative_name(path: str, root: str) -> Column:
+    """The part of the column ``path`` below the folder ``root``; both may be URIs, and ``root`` a whole bucket."""
+    below = F.lit(re.sub(_SCHEME_AND_HOST, "", root).rstrip("/") + "/")
+    plain = F.regexp_replace(path, _SCHEME_AND_HOST, "")
+    return F.substr(plain, F.position(below, plain) + F.length(below))
 
 
 def list_report_files(spark: SparkSession, root: str) -> DataFrame:
@@ -118,6 +119,7 @@ def _python_csv(spark: SparkSession, root: str, paths: list[str] | None) -> Data
         )
     else:
         files = spark.read.format("binaryFile").load(paths)
+    files = files.where(F.substring("content", 1, 2) == F.lit(_GZIP_MAGIC))
     files = files.select(_relative_name("path", root).alias("_source_file"), "content")
     schema = T.StructType(_RAW_SCHEMA.fields + [
         T.StructField("_source_file", T.StringType()), T.StructField("_line", T.LongType())
@@ -136,7 +138,8 @@ def read_cost_reports(spark: SparkSession, root: str, names: list[str] | None =
 
     ``.csv.gz`` files go through Spark's CSV reader.  Spark picks the codec
     from the file extension, so gzip content under any other name is read by
-    a per-file Arrow-batched fallback.
+    a per-file Arrow-batched fallback.  Other files, such as a manifest beside
+    the reports, have no lines.
     """
     if names is None:
         parts = [_number_lines(_spark_csv(spark, root, None), None), _python_csv(spark, root, None)]

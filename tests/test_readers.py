@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 import tempfile
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from costlake.sources import reports
@@ -59,3 +61,33 @@ def test_listing_reports_relative_names_and_times(spark):
     got = {r.object_name: r.ms for r in rows.collect()}
     assert set(got) == {"billing exports/2025/a.csv.gz", "b.json", "deep/er/C.CSV.GZ"}
     assert set(got.values()) == {int(when.timestamp() * 1000)}
+
+
+@pytest.mark.parametrize(
+    ("path", "root", "name"),
+    [
+        ("s3a://bucket/2025/a.csv.gz", "s3a://bucket", "2025/a.csv.gz"),
+        ("s3a://bucket/2025/a.csv.gz", "s3a://bucket/", "2025/a.csv.gz"),
+        ("s3a://bucket/it's/a.csv.gz", "s3a://bucket/it's", "a.csv.gz"),
+        ("file:/data/x/data/x/a", "/data/x", "data/x/a"),
+        ("file:///data/x/a", "file:/data/x/", "a"),
+    ],
+)
+def test_names_are_relative_to_the_root(spark, path, root, name):
+    row = spark.createDataFrame([(path,)], "path string").select(reports._relative_name("path", root)).first()
+    assert row[0] == name
+
+
+def test_reports_are_read_beside_other_files(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="reports-"), "owner's")
+    os.makedirs(folder)
+    # Made-up report files for the test: one field is enough, the others stay empty.
+    for name in ("a.csv.gz", "b.data"):
+        with gzip.open(os.path.join(folder, name), "wt", encoding="utf-8") as fh:
+            fh.write(f"header\n{name}\n")
+    for name, text in (("manifest.json", "{}"), ("short", "x")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    rows = reports.read_cost_reports(spark, folder)
+    got = {tuple(r) for r in rows.select(rows.columns[0], "_source_file", "_line").collect()}
+    assert got == {("a.csv.gz", "a.csv.gz", 1), ("b.data", "b.data", 1)}
