@@ -154,6 +154,25 @@ def test_mix_keeps_every_source_within_a_block(spark):
         assert np.abs(taken - weight * np.arange(1, 251)).max() < 1
 
 
+def test_long_mix_keeps_odd_weights(spark):
+    weights = {"s0": 0.61803, "s1": 0.31416, "s2": 0.06781}
+    rows = documents(spark, ["x" * 9] * 12_000)
+    mixed = mixing.mix_sources(rows, weights, block_characters=10).toPandas().sort_values("mix_slot")
+    assert mixed.mix_slot.is_unique and len(mixed) == 12_000
+    for source, weight in weights.items():
+        taken = (mixed.mix_source == source).cumsum().to_numpy()[:6000]
+        assert np.abs(taken - weight * np.arange(1, 6001)).max() < 1
+
+
+def test_thousands_of_small_sources_leave_a_large_one_its_weight(spark):
+    rows = documents(spark, ["x" * 9] * 10_000, source=lambda i: f"small{i}" if i % 2 else "large")
+    mixed = mixing.mix_sources(rows, flatten=1.0, block_characters=10).toPandas().sort_values("mix_slot")
+    assert mixed.mix_slot.tolist() == list(range(10_000))
+    assert ((mixed.mix_release <= mixed.mix_slot) & (mixed.mix_slot < mixed.mix_deadline)).all()
+    taken = (mixed.mix_source == "large").cumsum().to_numpy()
+    assert np.abs(taken - 0.5 * np.arange(1, 10_001)).max() < 1
+
+
 def test_archives_round_trip_and_lookup(spark):
     pages = spark.createDataFrame(
         [(5, "http://A.org/x?1", "<p>é</p>"), (3, "http://b.org/y", "<p>é</p>"), (7, None, None), (8, "http://a.org/x", "")]
