@@ -144,7 +144,7 @@ class LineIndex:
         return docs.select("doc_id", "text").mapInArrow(keys, "doc_id long, shard int, key binary")
 
     def insert(self, docs: DataFrame) -> None:
-        """Add documents.  A document that is in the index already keeps its single reference per line."""
+        """Add documents.  One that is repeated, or in the index already, still counts once for each of its lines."""
         rows = self._keys(docs).withColumn("change", F.lit(1))
         rows.write.mode("append").parquet(self.path)
 
@@ -159,9 +159,7 @@ class LineIndex:
 
     def common_lines(self) -> DataFrame:
         """Exact table of the lines that are common now: ``shard, key, documents, last_doc``."""
-        rows = self._rows()
-        if not rows.where("change != 1").isEmpty():
-            rows = rows.groupBy("doc_id", "shard", "key").agg(F.sum("change").alias("held")).where("held > 0")
+        rows = self._rows().groupBy("doc_id", "shard", "key").agg(F.sum("change").alias("held")).where("held > 0")
         counts = rows.groupBy("shard", "key").agg(
             F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("last_doc")
         )

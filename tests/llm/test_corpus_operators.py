@@ -114,6 +114,23 @@ def test_line_index_inserts_and_deletes(spark):
     assert clean(docs) == kept_lines(texts, range(len(texts)))
 
 
+def test_repeated_documents_count_once_for_a_line(spark):
+    shared = "This made-up line of more than forty characters is in few texts."
+    docs = documents(spark, [f"{shared}\n{i}" for i in range(4)])
+    clean = lambda index: {r.text for r in index.clean(docs).collect()}
+    whole = {f"{shared}\n{i}" for i in range(4)}
+    repeated, again = line_dedup.LineIndex(spark), line_dedup.LineIndex(spark)
+    repeated.insert(docs.union(docs.where("doc_id = 0")).union(docs.where("doc_id = 0")))
+    assert clean(repeated) == whole
+    again.insert(docs)
+    again.insert(docs)
+    assert clean(again) == whole
+    again.insert(documents(spark, [None] * 4 + [shared]))
+    assert clean(again) == {"0", "1", "2", "3"}
+    again.delete(docs.where("doc_id = 0"))
+    assert clean(again) == whole
+
+
 def test_cuckoo_filter_forgets_what_is_deleted():
     items = np.random.default_rng(1).integers(0, 2**63, 5000, dtype=np.uint64)
     held = line_dedup.build_filter(items)
