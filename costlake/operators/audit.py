@@ -29,11 +29,8 @@ def hierarchy_listing(compartments: DataFrame) -> DataFrame:
         F.col("name").asc_nulls_last(),
         F.col("compartment_ocid").asc(),
     ]
-    ranked = global_position(
-        compartments, order, bucket=F.col("hierarchy_level"), bucket_order=F.col("_bucket").asc_nulls_first()
-    )
-    return ranked.select(
-        "pos", "compartment_ocid", "parent_compartment_ocid", "tenancy_ocid", "name",
+    return global_position(compartments, order).select(
+        F.col("pos").cast("int").alias("pos"), "compartment_ocid", "parent_compartment_ocid", "tenancy_ocid", "name",
         "hierarchy_level", "hierarchy_path", "lifecycle_state",
     )
 

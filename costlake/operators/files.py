@@ -36,13 +36,8 @@ def pending_files(objects: DataFrame, ledger: DataFrame, as_of: datetime, days_b
     """Files in the window with no ledger row, with their position in load order (oldest first)."""
     eligible = files_in_window(objects, as_of, days_back)
     pending = eligible.join(ledger, eligible["object_name"] == ledger["filename"], "left_anti")
-    return global_position(
-        pending,
-        [F.col("last_modified").asc(), F.col("object_name").asc()],
-        bucket=utc_date("last_modified"),
-        bucket_order=F.col("_bucket").asc(),
-        name="load_rank",
-    ).select("object_name", "last_modified", "load_rank")
+    ranked = global_position(pending, [F.col("last_modified").asc(), F.col("object_name").asc()], "load_rank")
+    return ranked.select("object_name", "last_modified", F.col("load_rank").cast("int").alias("load_rank"))
 
 
 def file_backlog(objects: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -66,9 +61,7 @@ def failed_loads(failures: DataFrame) -> DataFrame:
         F.col("filename").asc_nulls_last(),
         F.col("error_message").asc_nulls_last(),
     ]
-    return global_position(
-        failures, order, bucket=F.to_date("error_time"), bucket_order=F.col("_bucket").desc_nulls_first()
-    ).select("pos", "filename", "error_message", "error_time")
+    return global_position(failures, order).select(F.col("pos").cast("int").alias("pos"), "filename", "error_message", "error_time")
 
 
 def failing_files(failures: DataFrame, ledger: DataFrame) -> DataFrame:

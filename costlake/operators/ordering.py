@@ -5,33 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from costlake.session import stage_table
 
-def global_position(
-    df: DataFrame, order: list[Column], bucket: Column, bucket_order: Column, name: str = "pos"
-) -> DataFrame:
-    """Add the 1-based position of every row in the total order ``order``.
+# monotonically_increasing_id() keeps the partition above this bit and the row's place below it.
+_ROW_BITS = 33
 
-    ``bucket`` must be a coarse, monotone function of the ordering (for example
-    the day of the first sort key) and ``bucket_order`` the matching sort
-    expression over the bucket column ``_bucket``.  Rows are numbered within
-    their bucket in parallel; each bucket's offset is the running count of the
-    buckets before it, computed over the small per-bucket count table.
+
+def global_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
+    """Add the 1-based position (bigint) of every row in the total order ``order``.
+
+    Rows are range-partitioned on the whole order, so however many share their
+    first keys they spread over many tasks.  Each partition numbers its own rows,
+    and then adds the number of rows in the partitions before it: one small count
+    per partition.  The ordered rows are written once, since their numbers must
+    not change if a lost task runs again.
     """
-    b = df.withColumn("_bucket", bucket)
-    local = b.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select(F.col("_bucket").alias("_b"), "_offset")
-    joined = local.join(offsets, local["_bucket"].eqNullSafe(offsets["_b"]), "left")
-    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(
-        "_bucket", "_b", "_local", "_offset"
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    held = stage_table(ordered.withColumn("_row", F.monotonically_increasing_id()), "ordered")
+    held = held.withColumn("_part", F.shiftright("_row", _ROW_BITS))
+    counts = held.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    in_part = F.col("_row").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    # One row per partition, so the offsets are always small enough to broadcast.
+    return held.join(F.broadcast(offsets), "_part").withColumn(name, in_part + F.col("_before") + 1).drop(
+        "_part", "_row", "_before"
     )
 
 

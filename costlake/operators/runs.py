@@ -67,9 +67,7 @@ def run_history(events: DataFrame, jobs: tuple[str, ...], n: int | None) -> Data
     )
     order = [F.col("run_end_ts").desc(), F.col("run_id").desc()]
     if n is None:
-        ranked = global_position(
-            runs, order, bucket=F.to_date("run_end_ts"), bucket_order=F.col("_bucket").desc()
-        )
+        ranked = global_position(runs, order).withColumn("pos", F.col("pos").cast("int"))
     else:
         ranked = top_n_positions(runs, order, n)
     return ranked.select("pos", "run_id", "job_name", "run_end_ts", "status", "error_message", "run_seconds")

@@ -49,16 +49,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     the machines, so the job stops with an error instead.
     """
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines share")
-        root = tempfile.mkdtemp(prefix="costlake-")
-    if not spark.conf.get(CHECKPOINT_CONF, None):
-        spark.conf.set(CHECKPOINT_CONF, root)
+    root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root and not context.getCheckpointDir() and not context.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines share")
     if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
-    return root.rstrip("/")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="costlake-"))
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

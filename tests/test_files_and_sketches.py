@@ -20,13 +20,31 @@ def test_global_position_is_a_total_order(spark):
     df = spark.range(0, 500).select(
         (F.col("id") % 7).alias("k"), ((F.col("id") * 7919) % 1000).alias("v"), "id"
     )
-    got = global_position(df, [F.col("k").asc(), F.col("v").desc(), F.col("id").asc()],
-                          bucket=F.col("k"), bucket_order=F.col("_bucket").asc())
+    got = global_position(df, [F.col("k").asc(), F.col("v").desc(), F.col("id").asc()])
     rows = sorted(got.collect(), key=lambda r: r.pos)
     assert [r.pos for r in rows] == list(range(1, 501))
     assert [(r.k, -r.v, r.id) for r in rows] == sorted((r.k, -r.v, r.id) for r in rows)
 
 
+def test_one_day_of_rows_is_numbered_by_several_tasks(spark):
+    """Rows with the same first key still spread over tasks, since the whole order decides the partition."""
+    day = spark.range(0, 20_000, 1, 4).select(F.lit("2025-03-31").alias("day"), F.hash("id").alias("v"), "id")
+    merge = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = global_position(day, [F.col("day").desc(), F.col("v").asc(), F.col("id").asc()])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merge)
+    assert len(got.inputFiles()) > 4  # one file per task that had rows
+    rows = got.orderBy("pos").collect()
+    assert [r.pos for r in rows] == list(range(1, 20_001))
+    assert [(r.v, r.id) for r in rows] == sorted((r.v, r.id) for r in rows)
+
+
+def test_positions_of_an_empty_table(spark):
+    assert global_position(spark.range(0), [F.col("id").asc()]).collect() == []
+
+
 def test_failed_loads_order_puts_unknown_times_first(spark):
     folder = data_folder("odd")
     got = file_ops.failed_loads(tables.load_failures(spark, folder)).orderBy("pos").collect()
