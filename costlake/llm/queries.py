@@ -7,11 +7,15 @@ returns one row per document, page or piece.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlake.llm import digests, language, line_dedup, mixing, near_copies, packing, quality, toxicity, url_filter, warc
+from costlake.llm import (
+    digests, language, lexical_search, line_dedup, manifest, mixing, near_copies, packing, quality, toxicity, url_filter,
+    vector_copies, warc,
+)
 from costlake.session import scratch_path
 
 TOXIC_SCORE = 0.7
@@ -113,3 +117,26 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     return compared.select(
         "doc_id", "n_chars", edited.alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next"
     )
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark passage best."""
+    return lexical_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=50)
+
+
+def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95."""
+    return vector_copies.near_vectors(read(spark, folder, "embeddings"), similarity=0.95)
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest of all documents, checked against a copy in which a fifth lost their capital letters."""
+    docs = read(spark, folder, "documents")
+    recorded = manifest.DatasetManifest(spark, scratch_path(spark, "manifest"))
+    recorded.append(docs)
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    copy = docs.withColumn("text", F.when(_fold(5, 0), lower).otherwise(F.col("text")))
+    siblings = F.array_join(F.transform("witness", lambda step: F.concat(step["left"], step["right"])), "")
+    return recorded.verify(copy).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified"
+    )
