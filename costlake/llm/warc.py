@@ -33,6 +33,9 @@ from costlake.session import ship_package
 
 BLOCK_LINES = 3000
 LEVEL = 4
+PIECE_BYTES = 1 << 14
+ROW_BYTES = 8 << 20  # records are handed to the writer in rows of about this size,
+ROWS_PER_FILE = 64  # which keeps an archive well below what a task can read as one value
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 CAPTURE_FIELDS = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long"
 
@@ -57,11 +60,15 @@ def members(data: bytes) -> Iterator[tuple[int, int, bytes]]:
     """Offset, length and content of every non-empty gzip member."""
     at = 0
     while at < len(data):
-        unpack = zlib.decompressobj(wbits=31)
-        content = unpack.decompress(memoryview(data)[at:])
-        if not unpack.eof:
-            raise ValueError(f"archive ends inside the record at byte {at}")
-        end = len(data) - len(unpack.unused_data)
+        unpack, parts, end = zlib.decompressobj(wbits=31), [], at
+        while not unpack.eof:  # in pieces, since what follows the member is copied
+            if end == len(data):
+                raise ValueError(f"archive ends inside the record at byte {at}")
+            piece = memoryview(data)[end : end + PIECE_BYTES]
+            parts.append(unpack.decompress(piece))
+            end += len(piece)
+        end -= len(unpack.unused_data)
+        content = b"".join(parts)
         if content:
             yield at, end - at, content
         at = end
