@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlake.llm.url_filter import host_and_path
-from costlake.session import ship_package
+from costlake.session import ship_package, stage_table
 
 BLOCK_LINES = 3000
 LEVEL = 4
@@ -74,14 +74,14 @@ def members(data: bytes) -> Iterator[tuple[int, int, bytes]]:
         at = end
 
 
-def record(page_id: int, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def record(page_id: int | None, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """One WARC record; a revisit keeps the headers of the response but not its payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http + (payload if refers_to is None else b"")
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{page_id}>",
+        f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
         f"WARC-Target-URI: {url}",
         f"WARC-Payload-Digest: sha1:{digest}",
         "Content-Type: application/http; msgtype=response",
@@ -98,7 +98,7 @@ def parse_record(content: bytes) -> dict:
     head, _, rest = content.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    number = lambda name: int(fields[name][len("<urn:page:") : -1])
+    number = lambda name: int(fields[name][len("<urn:page:") : -1]) if fields[name] != "<urn:page:>" else None
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
     size = int(http.rsplit(b"Content-Length: ", 1)[1])
     revisit = fields["WARC-Type"] == "revisit"
@@ -111,8 +111,9 @@ def parse_record(content: bytes) -> dict:
     }
 
 
-def _write_members(rows: DataFrame, path: str) -> None:
-    rows.select(F.col("member").cast("string")).write.option("lineSep", "\0").text(path)
+def _write_members(rows: DataFrame, path: str, rows_per_file: int = 0) -> None:
+    rows = rows.select(F.col("member").cast("string"))
+    rows.write.option("lineSep", "\0").option("maxRecordsPerFile", rows_per_file).text(path)
 
 
 def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
@@ -121,7 +122,8 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
     Among equal payloads of at least ``min_revisit_bytes`` bytes the page with the smallest id is
     the response and the others revisit it.  Null html is an empty payload, a null url an
     empty one; line breaks in a url are dropped, since they would end the header.  Rows that
-    repeat a page id are records of their own.
+    repeat a page id are records of their own, and so are those without one, which never revisit.
+    No file grows much beyond half a gigabyte.
     """
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), html.alias("html"))
@@ -133,19 +135,27 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
     again = again.select("page_id", "digest", "first").distinct()
     rows = rows.withColumn("digest", digest).join(again, ["page_id", "digest"], "left")
 
+    def joined(parts: list[bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([b"\0".join(parts)], pa.binary())], names=["member"])
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 256):
-                out = []
+                out, size = [], 0
                 for row in batch.slice(at, 256).to_pylist():
                     url = row["url"].replace("\r", "").replace("\n", "")
                     payload = row["html"].encode()
                     digest = base64.b32encode(bytes.fromhex(row["digest"])).decode()
                     out.append(member(record(row["page_id"], url, payload, digest, row["first"])))
-                yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["member"])
+                    size += len(out[-1])
+                    if size >= ROW_BYTES:
+                        yield joined(out)
+                        out, size = [], 0
+                if out:
+                    yield joined(out)
 
     ship_package(pages.sparkSession)
-    _write_members(rows.select("page_id", "url", "html", "digest", "first").mapInArrow(pack, "member binary"), path)
+    _write_members(rows.select("page_id", "url", "html", "digest", "first").mapInArrow(pack, "member binary"), path, ROWS_PER_FILE)
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
@@ -210,6 +220,7 @@ class CaptureIndex:
                     ))
 
         ship_package(self.spark)
+        lines = stage_table(lines, "captures")  # sorting by ranges reads its input twice
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         in_order = lines.repartitionByRange(n, "key", "page_id").sortWithinPartitions("key", "page_id")
         _write_members(in_order.mapInArrow(blocks, "member binary"), f"{self.path}/blocks")

@@ -193,6 +193,7 @@ def test_thousands_of_small_sources_leave_a_large_one_its_weight(spark):
 def test_archives_round_trip_and_lookup(spark):
     pages = spark.createDataFrame(
         [(5, "http://A.org/x?1", "<p>é</p>"), (3, "http://b.org/y", "<p>é</p>"), (7, None, None), (8, "http://a.org/x", "")]
+        + [(None, "http://d.org/", "<p>é</p>")]
         + [(i, f"https://www.c.org/{i}", f"page {i} " * i) for i in range(10, 60)],
         "page_id long, url string, html string",
     )
