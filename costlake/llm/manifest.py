@@ -122,9 +122,14 @@ def _extend(nodes: pa.Table, above: pa.Table) -> pa.Table:
 
 
 def _blocks(nodes: DataFrame) -> DataFrame:
-    """Add a node's block and whether that block is its whole tree."""
-    sizes = nodes.groupBy("tree").agg((F.max("position") < BLOCK).alias("whole"))
-    return nodes.join(sizes, "tree").withColumn("block", F.floor(F.col("position") / BLOCK))
+    """Add a node's block and whether that block is its whole tree.
+
+    The join is on tree and block, so the blocks of a large tree stay spread over tasks.
+    """
+    nodes = nodes.withColumn("block", F.floor(F.col("position") / BLOCK))
+    blocks = nodes.select("tree", "block").distinct()
+    sizes = blocks.groupBy("tree").agg((F.max("block") == 0).alias("whole"))
+    return nodes.join(blocks.join(sizes, "tree"), ["tree", "block"])
 
 
 def _several(nodes: DataFrame) -> bool:
