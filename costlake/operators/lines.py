@@ -29,18 +29,19 @@ def typed_field(name: str, cleaned: Column) -> Column:
     return cleaned
 
 
-def parsed_cost_lines(raw: DataFrame) -> DataFrame:
+def parsed_cost_lines(raw: DataFrame, *extra: str) -> DataFrame:
     """Type raw report lines (``object_name``, ``line_no`` and the 49 text fields).
 
     Every field is trimmed of spaces and tabs and a blank becomes NULL; the eight
     measures become decimal(38,12) and the two billing period bounds wall-clock
     timestamps, and a value that does not parse becomes NULL while the line stays.
-    Returns the 49 typed fields, ``_source_file`` and ``_line``.
+    Returns the 49 typed fields, ``_source_file``, ``_line`` and any ``extra`` columns as they are.
     """
     return raw.select(
         *[typed_field(c, clean(c)).alias(c) for c in COST_COLUMNS],
         F.col("object_name").alias("_source_file"),
         F.col("line_no").alias("_line"),
+        *extra,
     )
 
 

@@ -81,6 +81,9 @@ def sum_measures(grouped_keys: list[str], rows: DataFrame) -> DataFrame:
     )
 
 
+KEYS_WITHOUT_PATH = [k for k in ROLLUP_KEYS if k != "COMPARTMENTPATH"]
+
+
 def daily_cost(lines: DataFrame, compartments: DataFrame, dimension_rows: int) -> DataFrame:
     """Daily cost rollup of typed lines: five sums per day over 18 keys, with the compartment path.
 
@@ -88,8 +91,21 @@ def daily_cost(lines: DataFrame, compartments: DataFrame, dimension_rows: int) -
     the other 17 keys first and the (much smaller) aggregate is joined to the
     paths; the fact side is shuffled once, by the partial aggregation.
     """
-    keys_wo_path = [k for k in ROLLUP_KEYS if k != "COMPARTMENTPATH"]
-    partial = sum_measures(keys_wo_path, rollup_keys(lines))
+    return with_paths(sum_measures(KEYS_WITHOUT_PATH, rollup_keys(lines)), compartments, dimension_rows)
+
+
+def added_to(rollup: DataFrame, new_lines: DataFrame, compartments: DataFrame, dimension_rows: int) -> DataFrame:
+    """Rollup rows with the sums of new typed lines added, every row under its compartment's current path.
+
+    Equals :func:`daily_cost` over all lines, old and new, without reading the old ones.
+    """
+    columns = [*KEYS_WITHOUT_PATH, *[name for name, _ in ROLLUP_MEASURES]]
+    both = rollup.select(*columns).unionByName(sum_measures(KEYS_WITHOUT_PATH, rollup_keys(new_lines)).select(*columns))
+    return with_paths(sum_measures(KEYS_WITHOUT_PATH, both), compartments, dimension_rows)
+
+
+def with_paths(partial: DataFrame, compartments: DataFrame, dimension_rows: int) -> DataFrame:
+    """Sums per the 17 keys of the lines, completed by the compartment path to rollup rows."""
     paths = bounded_broadcast(compartment_paths(compartments), dimension_rows)
     joined = partial.join(
         paths, partial["OCI_COMPARTMENTID"] == paths["compartment_ocid"], "left"

@@ -25,9 +25,15 @@ def adopt(
     failures: DataFrame | None = None,
     dimension: DataFrame | None = None,
     typed_lines: DataFrame | None = None,
+    lines_in_place: DataFrame | None = None,
     run_events: DataFrame | None = None,
 ) -> Store:
-    """Write existing state as the store's starting point (batch 0 and version 1)."""
+    """Write existing state as the store's starting point (batch 0 and version 1).
+
+    ``typed_lines`` are copied into the store, ``lines_in_place`` are read where they lie.
+    """
+    if lines_in_place is not None:
+        store.lines_in_place = storable(lines_in_place)
     if typed_lines is not None:
         store.write_fact(ADOPTED_BATCH, storable(typed_lines))
     if failures is not None:

@@ -1,11 +1,13 @@
 """Loading cost report files exactly once, with per-file failure isolation.
 
 A load takes the report files in the look-back window that the ledger does
-not hold yet, checks every line against the column widths, fails a file as a
-whole when it has more rejected lines than the reject limit, and stores the
-accepted lines of the other files as one batch.  The batch's lines become
-visible only when its ledger rows are written, so a rerun or a restart after
-a crash never stores a file twice.
+not hold yet and reads each of them once: every line is checked against the
+column widths, typed and written, rejected ones apart from the others.  A file
+with more rejected lines than the reject limit fails as a whole.  If a file
+cannot be read, its batch is halved until the damaged file stands alone and
+the others have loaded.  A batch's lines become visible only when its ledger
+rows are written, so a rerun or a restart after a crash never stores a file
+twice.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,28 +27,29 @@ from costlake.operators.lines import parsed_cost_lines, with_reject_reason
 from costlake.plans.runlog import logged_run
 from costlake.plans.store import Store, as_of_ntz
 from costlake.operators.joins import bounded_broadcast
-from costlake.schemas import COST_COLUMNS, DEFAULT_REJECT_LIMIT, JOB_LOAD
-from costlake.sources.reports import read_cost_reports, unreadable_report_files
+from costlake.schemas import COST_COLUMNS, DEFAULT_REJECT_LIMIT, JOB_LOAD, QUARANTINE_SCHEMA, REJECT_COLUMNS
+from costlake.sources.reports import read_cost_reports
 
 
 # File names of one batch broadcast to filter a lines table: 5000 names of a few
 # hundred bytes each stay far below a megabyte.
 BATCH_BROADCAST_LIMIT = 100_000
 
+ERROR_CHARS = 4000
+
 
 class LineSource(Protocol):
     """Where raw lines come from: ``object_name``, ``line_no`` and the 49 text fields."""
 
+    #: True if a single file can make a read fail, so that a failed batch is worth halving.
+    reads_files: bool
+
     def lines_of(self, files: DataFrame, files_bound: int | None = None) -> DataFrame:
         """Raw lines of the files listed in ``files`` (an ``object_name`` column).
 
         ``files_bound``, when given, is an upper bound of the listed files.
         """
 
-    def unreadable(self, files: DataFrame) -> DataFrame | None:
-        """Files among ``files`` that cannot be read (``object_name``, ``error_message``), or None
-        when the source has no such files."""
-
 
 class LandedLines:
     """Raw lines already landed as a table, one row per file line.
@@ -54,6 +59,8 @@ class LandedLines:
     filtered, never shuffled.
     """
 
+    reads_files = False
+
     def __init__(self, lines: DataFrame):
         self.lines = lines
 
@@ -63,42 +70,27 @@ class LandedLines:
             names = bounded_broadcast(names, files_bound, BATCH_BROADCAST_LIMIT)
         return self.lines.join(names, "object_name", "left_semi")
 
-    def unreadable(self, files: DataFrame) -> DataFrame | None:
-        return None
-
 
 class ReportFiles:
     """Gzipped CSV report files below a folder (the object store prefix).
 
-    Only the names of one batch reach the Spark driver; the files are checked and
-    read in parallel by the executors.
+    Only the names of one batch reach the Spark driver; the executors read the files
+    in parallel, each as a stream, so their size does not matter.
     """
 
+    reads_files = True
+
     def __init__(self, spark, root: str):
         self.spark = spark
         self.root = root
 
-    def _names(self, files: DataFrame) -> list[str]:
-        return [r[0] for r in files.select("object_name").toLocalIterator()]
-
     def lines_of(self, files: DataFrame, files_bound: int | None = None) -> DataFrame:
-        raw = read_cost_reports(self.spark, self.root, self._names(files))
+        names = [r[0] for r in files.select("object_name").toLocalIterator()]
+        raw = read_cost_reports(self.spark, self.root, names)
         return raw.select(
             F.col("_source_file").alias("object_name"), F.col("_line").alias("line_no"), *COST_COLUMNS
         )
 
-    def unreadable(self, files: DataFrame) -> DataFrame:
-        return unreadable_report_files(self.spark, self.root, self._names(files))
-
-
-@dataclass
-class LoadPlan:
-    """What a load would do, computed without writing anything."""
-
-    verdicts: DataFrame  # object_name, rejected_lines, accepted_lines, fails, error_message
-    stored: DataFrame  # typed lines to store, with _source_file, _line and charge_day
-    rejected: DataFrame  # object_name, line_no, first_long_field, field_bytes of loaded files
-
 
 def storable(typed: DataFrame) -> DataFrame:
     """Typed lines with the ``charge_day`` storage partition (lenient: a bad prefix goes to NULL)."""
@@ -106,95 +98,114 @@ def storable(typed: DataFrame) -> DataFrame:
     return typed.withColumn("charge_day", day)
 
 
-def plan_load(
-    files: DataFrame, source: LineSource, reject_limit: int, pin: bool = False, files_bound: int | None = None
-) -> LoadPlan:
-    """Verdict per file and the lines to store, for the files in ``files``.
-
-    A file fails when it cannot be read or has more rejected lines than
-    ``reject_limit``; the other files load without their rejected lines.
-    With ``pin`` the (small) verdict table is checkpointed, so the writes that
-    follow reuse it instead of recounting.
-    """
-    files = files.select("object_name")
-    bad = source.unreadable(files)
-    if bad is None:
-        readable = files
-        bad = files.sparkSession.createDataFrame([], "object_name string, error_message string")
-    else:
-        if pin:
-            bad = bad.checkpoint(eager=True)
-        readable = files.join(bad, "object_name", "left_anti")
-    raw = with_reject_reason(source.lines_of(readable, files_bound))
-    counts = raw.groupBy("object_name").agg(
-        F.count_if(F.col("first_long_field").isNotNull()).alias("rejected_lines"),
-        F.count_if(F.col("first_long_field").isNull()).alias("accepted_lines"),
-    )
-    rejected_lines = F.coalesce(F.col("rejected_lines"), F.lit(0))
-    over_limit = rejected_lines > F.lit(reject_limit)
-    verdicts = files.join(counts, "object_name", "left").join(bad, "object_name", "left").select(
-        "object_name",
-        rejected_lines.alias("rejected_lines"),
-        F.coalesce(F.col("accepted_lines"), F.lit(0)).alias("accepted_lines"),
-        (over_limit | F.col("error_message").isNotNull()).alias("fails"),
-        F.when(F.col("error_message").isNotNull(), F.col("error_message"))
-        .when(over_limit, F.format_string(
-            "reject limit exceeded: %d rejected lines, limit %d", rejected_lines, F.lit(reject_limit)
-        ))
-        .alias("error_message"),
-    )
-    if pin:
-        verdicts = verdicts.checkpoint(eager=True)
-    loaded = verdicts.where(~F.col("fails")).select("object_name")
-    accepted_raw = raw.join(loaded, "object_name", "left_semi")
-    stored = storable(
-        parsed_cost_lines(
-            accepted_raw.where(F.col("first_long_field").isNull()).drop("first_long_field", "field_bytes")
-        )
-    )
-    rejected = accepted_raw.where(F.col("first_long_field").isNotNull()).select(
-        "object_name", "line_no", "first_long_field", "field_bytes"
-    )
-    return LoadPlan(verdicts, stored, rejected)
+def loadable_lines(files: DataFrame, source: LineSource, reject_limit: int, files_bound: int) -> DataFrame:
+    """The typed lines a load of ``files`` would store, without writing anything."""
+    raw = with_reject_reason(source.lines_of(files, files_bound))
+    rejected = F.col("first_long_field").isNotNull()
+    over = raw.where(rejected).groupBy("object_name").count().where(F.col("count") > reject_limit)
+    failing = bounded_broadcast(over.select("object_name"), files_bound, BATCH_BROADCAST_LIMIT)
+    return storable(parsed_cost_lines(raw.where(~rejected).join(failing, "object_name", "left_anti")))
 
 
 def _stored_columns(df: DataFrame) -> DataFrame:
     return df.select(*COST_COLUMNS, "_source_file")
 
 
+@dataclass
+class Loaded:
+    """What loading a list of files did."""
+
+    batches: list[int]
+    lines: int
+    failures: list[tuple[str, str]]  # file name and error
+
+
+def _problem(error: Exception) -> str:
+    """The error and its causes, without stack traces."""
+    lines = [line.strip() for line in str(error).splitlines()]
+    told = [line for line in lines if line and not line.startswith(("at ", "... ", "JVM stacktrace"))]
+    return "cannot be read as a gzip report: " + " ".join(dict.fromkeys(told))
+
+
+def _read_once(
+    store: Store, files: DataFrame, source: LineSource, reject_limit: int, as_of: datetime, files_bound: int
+) -> Loaded:
+    """Read every listed file once and commit those that can be loaded.
+
+    The lines are written in one pass, and all that follows reads back a few of
+    their columns.  If the read fails, the files are split in half and each half is tried on its own.
+    """
+    batch = store.next_batch_id()
+    try:
+        lines = with_reject_reason(source.lines_of(files, files_bound))
+        store.write_fact(batch, storable(parsed_cost_lines(lines, *[f.name for f in REJECT_COLUMNS])))
+    except (PySparkException, Py4JError) as error:
+        if not source.reads_files:
+            raise
+        names = sorted(r[0] for r in files.select("object_name").toLocalIterator())
+        if len(names) == 1:
+            return Loaded([], 0, [(names[0], _problem(error))])
+        middle = len(names) // 2
+        halves = [
+            _read_once(
+                store, store.spark.createDataFrame([(n,) for n in part], "object_name string"),
+                source, reject_limit, as_of, len(part),
+            )
+            for part in (names[:middle], names[middle:])
+        ]
+        return Loaded(*(a + b for a, b in zip(*[(h.batches, h.lines, h.failures) for h in halves])))
+
+    written = store.written_lines([batch])
+    per_file = written.groupBy("_source_file").agg(F.count_if("rejected").alias("bad"), F.count_if(~F.col("rejected")).alias("good"))
+    over = F.col("bad") > reject_limit
+    bad, good = per_file.agg(F.sum("bad"), F.sum(F.when(~over, F.col("good")))).first()
+    failed = {r["_source_file"]: r["bad"] for r in per_file.where(over).toLocalIterator()} if bad else {}
+    if failed:  # leave the first write uncommitted, and commit a copy without the failed files
+        names = store.spark.createDataFrame([(n,) for n in failed], "object_name string")
+        names = bounded_broadcast(names, len(failed), BATCH_BROADCAST_LIMIT)
+        batch = store.next_batch_id()
+        kept = written.drop("batch_id", "rejected")
+        store.write_fact(batch, kept.join(names, kept["_source_file"] == names["object_name"], "left_anti"))
+        files = files.join(names, "object_name", "left_anti")
+        written = store.written_lines([batch])
+    rejected = written.where("rejected").withColumnsRenamed({"_source_file": "object_name", "_line": "line_no"})
+    if bad:
+        store.write_quarantine(batch, rejected.select(*QUARANTINE_SCHEMA.fieldNames()))
+    store.commit_ledger(batch, files.select(F.col("object_name").alias("filename"), as_of_ntz(as_of).alias("load_date")))
+    reason = "reject limit exceeded: {} rejected lines, limit {}"
+    return Loaded([batch], int(good or 0), [(name, reason.format(n, reject_limit)) for name, n in failed.items()])
+
+
 def load_files(
     store: Store,
     files: DataFrame,
     source: LineSource,
     as_of: datetime,
     reject_limit: int = DEFAULT_REJECT_LIMIT,
-    files_bound: int | None = None,
-) -> tuple[int, int]:
-    """Load the listed files (``object_name``) as one new batch; return its id and the lines it stored.
+    files_bound: int = BATCH_BROADCAST_LIMIT,
+) -> Loaded:
+    """Load the listed files (``object_name``), at most ``files_bound``, as one batch if all can be read.
 
-    The writes run in commit order: lines, quarantine, ledger (the commit),
-    then one failure row per file over the reject limit, which stays pending
-    and is retried by the next run.
+    The writes run in commit order: lines, quarantine, ledger (the commit), then
+    one failure row per failed file, which stays pending and is retried by the next run.
     """
-    plan = plan_load(files, source, reject_limit, pin=True, files_bound=files_bound)
-    verdicts = plan.verdicts
-    batch = store.next_batch_id()
-    ok = verdicts.where(~F.col("fails")).select("object_name")
-    store.write_fact(batch, plan.stored)
-    store.write_quarantine(batch, plan.rejected)
-    store.commit_ledger(
-        batch, ok.select(F.col("object_name").alias("filename"), as_of_ntz(as_of).alias("load_date"))
-    )
-    store.write_failures(
-        batch,
-        verdicts.where(F.col("fails")).select(
-            F.col("object_name").alias("filename"),
-            F.substring("error_message", 1, 4000).alias("error_message"),
-            as_of_ntz(as_of).alias("error_time"),
-        ),
-    )
-    stored = verdicts.where(~F.col("fails")).agg(F.sum("accepted_lines")).first()[0] or 0
-    return batch, int(stored)
+    loaded = _read_once(store, files, source, reject_limit, as_of, files_bound)
+    if loaded.failures:
+        if not loaded.batches:  # failures are logged under a batch of their own
+            loaded.batches.append(store.next_batch_id())
+            store.commit_ledger(loaded.batches[0], store.ledger().limit(0))
+        failures = store.spark.createDataFrame(
+            [(name, error[:ERROR_CHARS]) for name, error in loaded.failures], "filename string, error_message string"
+        )
+        store.write_failures(loaded.batches[-1], failures.withColumn("error_time", as_of_ntz(as_of)))
+    return loaded
+
+
+def _failed_apart(store: Store, files: DataFrame) -> list[DataFrame]:
+    """The files without a failed attempt so far, and those with one; empty lists are left out."""
+    failed = store.failures().select(F.col("filename").alias("object_name")).distinct()
+    parts = [files.join(failed, "object_name", kind) for kind in ("left_anti", "left_semi")]
+    return [p for p in (part.checkpoint(eager=True) for part in parts) if not p.isEmpty()]
 
 
 def load_cost_files(
@@ -210,7 +221,8 @@ def load_cost_files(
 
     Files are taken oldest first, at most ``max_files_per_batch`` per batch
     when set, so a long backfill commits in bounded steps and a restart
-    resumes after the last committed one.
+    resumes after the last committed one.  Files that failed before are read
+    apart from the others, so that a lasting damage does not hold up every run.
     """
     batches: list[int] = []
     with logged_run(store, JOB_LOAD, as_of) as run:
@@ -220,9 +232,10 @@ def load_cost_files(
         stored_rows = 0
         for first in range(1, total + 1, step):
             chunk = pending.where(F.col("load_rank").between(first, first + step - 1))
-            batch, stored = load_files(store, chunk, source, as_of, reject_limit, files_bound=min(step, total))
-            batches.append(batch)
-            stored_rows += stored
+            for files in _failed_apart(store, chunk) if source.reads_files else [chunk]:
+                loaded = load_files(store, files, source, as_of, reject_limit, files_bound=min(step, total))
+                batches += loaded.batches
+                stored_rows += loaded.lines
         run.rows_loaded = stored_rows
     return batches
 

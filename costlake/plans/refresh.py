@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from costlake.functions import charge_day
 from costlake.operators import dimension as dim_ops
-from costlake.operators.rollup import daily_cost
+from costlake.operators.rollup import added_to, daily_cost
 from costlake.plans.loading import LineSource, load_cost_files
 from costlake.plans.runlog import logged_run
 from costlake.plans.store import Store, collect_days, days_filter
@@ -53,27 +53,35 @@ def refresh_daily_cost(store: Store, as_of: datetime) -> DataFrame:
     """Rebuild the whole rollup from all stored lines and the current dimension, as a new version."""
     with logged_run(store, JOB_ROLLUP, as_of) as run:
         dim, n = _dimension_bound(store)
-        v = store.publish_rollup(daily_cost(store.cost_lines(), dim, n), None, full=True)
+        batches = store.committed_batches()
+        v = store.publish_rollup(daily_cost(store.cost_lines(), dim, n), None, full=True, batches=batches)
         run.rows_loaded = store.rollup_version_rows(v)
     return store.daily_cost()
 
 
 def update_daily_cost(store: Store, batches: list[int], as_of: datetime) -> DataFrame:
-    """Recompute only the cost days touched by the lines of ``batches``, from all stored lines of those days.
+    """Add the lines of ``batches`` to the stored rollup's days that they touch.
 
-    The touched days (at most one per calendar day) become a partition filter
-    on the stored fact, so every other day's files are pruned from the scan.
+    Only the new lines and the rollup rows of those days are read.  The touched
+    days (at most one per calendar day) become a partition filter on the stored
+    rollup.  Batches that the rollup already counts are passed over, so a repeated
+    update, for example after a crash, changes nothing.
     """
     with logged_run(store, JOB_ROLLUP, as_of) as run:
-        if store.daily_cost() is None:
+        stored = store.daily_cost()
+        if stored is None:
             raise RuntimeError("no full rollup to update; run refresh_daily_cost first")
+        batches = sorted(set(batches) - store.counted_batches())
+        if not batches:
+            run.rows_loaded = 0
+            return stored
         new_lines = store.cost_lines(batches)
         touched = new_lines.select(charge_day("ChargePeriodStart").alias("COST_DAY")).distinct()
         days = collect_days(touched)
-        of_days = store.cost_lines().where(days_filter("charge_day", days))
         dim, n = _dimension_bound(store)
         touched_days = store.spark.createDataFrame([(d,) for d in days], "COST_DAY date")
-        v = store.publish_rollup(daily_cost(of_days, dim, n), touched_days, full=False)
+        rows = added_to(stored.where(days_filter("COST_DAY", days)), new_lines, dim, n)
+        v = store.publish_rollup(rows, touched_days, full=False, batches=batches)
         run.rows_loaded = store.rollup_version_rows(v)
     return store.daily_cost()
 

@@ -175,7 +175,7 @@ def refresh_daily_cost(spark: SparkSession, root: str, as_of: datetime = DEFAULT
     start(spark)
     store = adopt(
         Store.scratch(spark, "rollup"),
-        typed_lines=parsed_cost_lines(tables.cost_report_lines(spark, root)),
+        lines_in_place=parsed_cost_lines(tables.cost_report_lines(spark, root)),
         dimension=tables.compartments(spark, root),
     )
     return refresh.refresh_daily_cost(store, as_of)
@@ -192,7 +192,7 @@ def refresh_daily_cost_incremental(
         Store.scratch(spark, "rollup-update"),
         ledger=ledger,
         dimension=tables.compartments(spark, root),
-        typed_lines=lines_of_ledger_files(raw, ledger, drop_rejected=False),
+        lines_in_place=lines_of_ledger_files(raw, ledger, drop_rejected=False),
     )
     refresh.refresh_daily_cost(store, as_of)
     batches = loading.load_cost_files(
@@ -211,9 +211,7 @@ def restated_days(
     raw = tables.cost_report_lines(spark, root)
     ledger = tables.file_ledger(spark, root)
     pending = pending_files(tables.report_objects(spark, root), ledger, as_of, days_back).checkpoint(eager=True)
-    added = loading.plan_load(
-        pending, loading.LandedLines(raw), DEFAULT_REJECT_LIMIT, files_bound=pending.count()
-    ).stored
+    added = loading.loadable_lines(pending, loading.LandedLines(raw), DEFAULT_REJECT_LIMIT, files_bound=pending.count())
     before = lines_of_ledger_files(raw, ledger, drop_rejected=False)
 
     marked = before.select(
@@ -249,7 +247,7 @@ def scheduled_cycle(
         ledger=ledger,
         failures=tables.load_failures(spark, root),
         dimension=comps,
-        typed_lines=lines_of_ledger_files(raw, ledger, drop_rejected=True),
+        lines_in_place=lines_of_ledger_files(raw, ledger, drop_rejected=True),
         run_events=tables.job_runs(spark, root),
     )
     return refresh.scheduled_cycle(

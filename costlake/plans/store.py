@@ -3,7 +3,7 @@
 Every write creates a new directory and nothing is ever overwritten or
 deleted, so a crashed or failed job leaves the previous state readable:
 
-* ``cost_lines/batch_id=N/charge_day=D/``  typed lines loaded by batch N
+* ``cost_lines/batch_id=N/rejected=R/charge_day=D/``  typed lines read by batch N, rejected ones apart
 * ``quarantine/batch_id=N/``               rejected lines with file, line number and reason
 * ``file_ledger/batch_id=N/``              files loaded by batch N; its success marker commits batch N
 * ``load_failures/batch_id=N/``            failed load attempts of batch N
@@ -11,11 +11,13 @@ deleted, so a crashed or failed job leaves the previous state readable:
 * ``daily_cost/rows/v=N/COST_DAY=D/``      rollup rows of the days version N computed
 * ``daily_cost/days/v=N/``                 the days version N covers (all days for a full rebuild)
 * ``daily_cost/kind/v=N/``                 whether version N is a full rebuild
+* ``removed_files/v=N/``                   files whose lines left the fact with rollup version N
 * ``run_log/``                             append-only run events
 
 Lines of a batch are visible only once the batch's ledger is committed, so
 a crash between the two writes can never expose lines without their ledger
-rows, and a retry takes a fresh batch id.  The current dimension is its
+rows, and a retry takes a fresh batch id.  Lines of removed files leave the fact
+at the moment the rollup version without them becomes visible.  The current dimension is its
 highest committed version; the current rollup takes, for every day, the
 newest committed version covering it since the last full rebuild.
 """
@@ -32,10 +34,12 @@ from pyspark.sql import types as T
 from costlake.schemas import (
     COMPARTMENT_SCHEMA,
     QUARANTINE_SCHEMA,
+    REJECT_COLUMNS,
     ROLLUP_SCHEMA,
     RUN_EVENT_SCHEMA,
     typed_line_schema,
 )
+from costlake.operators.joins import bounded_broadcast
 from costlake.session import checkpoint_root
 from costlake.sources import fs
 
@@ -46,6 +50,10 @@ FAILURES = "load_failures"
 DIMENSION = "compartments"
 ROLLUP = "daily_cost"
 RUN_LOG = "run_log"
+REMOVED = "removed_files"
+
+# Names of removed files that a read of the fact still broadcasts.
+REMOVED_BROADCAST_LIMIT = 100_000
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("filename", T.StringType()),
@@ -70,11 +78,16 @@ def _numbered(names: list[str], key: str) -> list[int]:
 
 
 class Store:
-    """Tables of one billing store under ``root``; one writer at a time."""
+    """Tables of one billing store under ``root``; one writer at a time.
+
+    ``lines_in_place`` are typed lines kept elsewhere that belong to the fact.  They are read where
+    they lie, column by column as a job needs them, and never copied; ``charge_day`` comes with them.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, lines_in_place: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.lines_in_place = lines_in_place
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Store":
@@ -124,13 +137,33 @@ class Store:
         """
         visible = set(self.committed_batches())
         wanted = sorted(visible if batches is None else visible.intersection(batches))
-        base = self.path(FACT)
-        paths = [self.path(FACT, f"batch_id={b}") for b in wanted]
+        columns = typed_line_schema(with_partitions=True).fieldNames()
+        lines = self.written_lines(wanted).where(~F.col("rejected")).select(*columns)
+        if batches is None and self.lines_in_place is not None:
+            lines = lines.unionByName(self.lines_in_place.withColumn("batch_id", F.lit(0)).select(*columns))
+        removed = self.removed_files()
+        if removed is not None:
+            gone = bounded_broadcast(removed, removed.count(), REMOVED_BROADCAST_LIMIT)
+            lines = lines.join(gone, lines["_source_file"] == gone["filename"], "left_anti")
+        return lines
+
+    def written_lines(self, batches: list[int]) -> DataFrame:
+        """Every line the given batches wrote, committed or not, with why it was rejected if it was."""
+        paths = [self.path(FACT, f"batch_id={b}") for b in batches]
         paths = [p for p in paths if fs.exists(self.spark, p)]
-        schema = typed_line_schema(with_partitions=True)
+        schema = T.StructType(typed_line_schema().fields + [
+            *REJECT_COLUMNS, T.StructField("batch_id", T.IntegerType()), T.StructField("rejected", T.BooleanType()),
+            T.StructField("charge_day", T.DateType()),
+        ])
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+        return self.spark.read.schema(schema).option("basePath", self.path(FACT)).parquet(*paths)
+
+    def removed_files(self) -> DataFrame | None:
+        """Names of the files whose lines were taken out of the fact, or None."""
+        paths = [self.path(REMOVED, f"v={v}") for v in self._rollup_versions()]
+        paths = [p for p in paths if fs.committed(self.spark, p)]
+        return self.spark.read.schema("filename string").parquet(*paths).distinct() if paths else None
 
     def quarantine(self) -> DataFrame | None:
         """Rejected lines of every batch with a finished quarantine write, or None."""
@@ -172,15 +205,19 @@ class Store:
     # Writes of one load batch, in commit order.
 
     def write_fact(self, batch: int, lines: DataFrame) -> None:
-        """Write a batch's lines by charge day.
+        """Write a batch's lines by charge day, those with a reject reason apart from the others.
 
         Rebalancing on the day clusters each day into few well-sized files
         (adaptive execution splits a hot day), so the rollups that read a day
         open a handful of files rather than one per task and day.
         """
-        lines.hint("rebalance", "charge_day").write.partitionBy("charge_day").mode("errorifexists").parquet(
-            self.path(FACT, f"batch_id={batch}")
-        )
+        for field in REJECT_COLUMNS:
+            if field.name not in lines.columns:
+                lines = lines.withColumn(field.name, F.lit(None).cast(field.dataType))
+        lines = lines.withColumn("rejected", F.col("first_long_field").isNotNull())
+        lines.hint("rebalance", "rejected", "charge_day").write.partitionBy("rejected", "charge_day").mode(
+            "errorifexists"
+        ).parquet(self.path(FACT, f"batch_id={batch}"))
 
     def write_quarantine(self, batch: int, rejected: DataFrame) -> None:
         rejected.write.mode("errorifexists").parquet(self.path(QUARANTINE, f"batch_id={batch}"))
@@ -235,15 +272,28 @@ class Store:
             *[self.path(ROLLUP, "days", f"v={v}") for v in versions]
         )
 
+    def _rollup_kinds(self, versions: list[int]) -> DataFrame:
+        schema = "full boolean, batches array<int>, v int"
+        return self.spark.read.schema(schema).option("basePath", self.path(ROLLUP, "kind")).parquet(
+            *[self.path(ROLLUP, "kind", f"v={v}") for v in versions]
+        )
+
+    def counted_batches(self) -> set[int]:
+        """Load batches whose lines the current rollup counts."""
+        versions = self._rollup_versions()
+        if not versions:
+            return set()
+        kinds = self._rollup_kinds(versions)
+        full = kinds.where(F.col("full")).agg(F.max("v")).first()[0]
+        since = kinds.where(F.col("v") >= full) if full is not None else kinds
+        return {r[0] for r in since.select(F.explode("batches")).distinct().collect()}
+
     def daily_cost(self) -> DataFrame | None:
         """The current rollup, or None before the first rebuild."""
         versions = self._rollup_versions()
         if not versions:
             return None
-        kinds = self.spark.read.schema("full boolean, v int").option("basePath", self.path(ROLLUP, "kind")).parquet(
-            *[self.path(ROLLUP, "kind", f"v={v}") for v in versions]
-        )
-        full = kinds.where(F.col("full")).agg(F.max("v")).first()[0]
+        full = self._rollup_kinds(versions).where(F.col("full")).agg(F.max("v")).first()[0]
         if full is None:
             return None
         days = self._rollup_days([v for v in versions if v >= full])
@@ -263,14 +313,23 @@ class Store:
         cond = rows["COST_DAY"].eqNullSafe(newest["COST_DAY"]) & (rows["v"] == newest["_v"])
         return rows.join(newest, cond, "left_semi").select(*ROLLUP_SCHEMA.fieldNames())
 
-    def publish_rollup(self, rows: DataFrame, days: DataFrame | None, full: bool) -> int:
+    def publish_rollup(
+        self,
+        rows: DataFrame,
+        days: DataFrame | None,
+        full: bool,
+        batches: list[int] | None = None,
+        removed: DataFrame | None = None,
+    ) -> int:
         """Write rollup rows for ``days`` (one ``COST_DAY`` column) as a new version; return it.
 
         A full rebuild covers every day; an update replaces exactly the listed
         days, including days that now have no rows.  Without ``days`` the
         version covers the days of its rows, read back from what was written,
         so the rows are computed once.  A version is visible only when its
-        rows, days and kind are all written.
+        rows, days and kind are all written.  ``batches`` are the load batches
+        whose lines it counts for the first time.  The lines of ``removed`` files
+        (``filename``) leave the fact at that same moment.
         """
         used: set[int] = set()
         for part in ("kind", "days", "rows"):
@@ -287,7 +346,10 @@ class Store:
         days.select("COST_DAY").distinct().coalesce(1).write.mode("errorifexists").parquet(
             self.path(ROLLUP, "days", f"v={v}")
         )
-        self.spark.createDataFrame([(full,)], "full boolean").coalesce(1).write.mode("errorifexists").parquet(
+        if removed is not None:
+            removed.select("filename").write.mode("errorifexists").parquet(self.path(REMOVED, f"v={v}"))
+        kind = self.spark.createDataFrame([(full, batches or [])], "full boolean, batches array<int>")
+        kind.coalesce(1).write.mode("errorifexists").parquet(
             self.path(ROLLUP, "kind", f"v={v}")
         )
         return v

@@ -130,6 +130,13 @@ RUN_EVENT_SCHEMA = T.StructType([
 ])
 
 
+# Why a load sets a line aside; both are NULL for a loadable line.
+REJECT_COLUMNS = (
+    T.StructField("first_long_field", T.StringType()),
+    T.StructField("field_bytes", T.IntegerType()),
+)
+
+
 def typed_line_schema(with_partitions: bool = False) -> T.StructType:
     """Schema of typed cost lines: the 49 fields, ``_source_file``, ``_line`` (and storage partitions)."""
     fields = []

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -30,12 +32,11 @@ def committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def set_modification_time(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    fs, p = _fs_and_path(spark, path)
-    fs.setTimes(p, epoch_millis, -1)
-
-
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path`` (a file or a folder)."""
+def files_below(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """Name relative to ``path`` and modification time in milliseconds of every file below it."""
     fs, p = _fs_and_path(spark, path)
-    return int(fs.getContentSummary(p).getLength())
+    root = fs.makeQualified(p).toString().rstrip("/") + "/"
+    found = fs.listFiles(p, True)
+    while found.hasNext():
+        status = found.next()
+        yield status.getPath().toString()[len(root):], status.getModificationTime()

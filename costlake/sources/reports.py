@@ -6,8 +6,8 @@ import csv
 import gzip
 import io
 import re
-import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +16,11 @@ from pyspark.sql import types as T
 
 from costlake.operators.joins import bounded_broadcast
 from costlake.schemas import COST_COLUMNS
+from costlake.session import scratch_path
+from costlake.sources import fs
 
 REPORT_SUFFIX = ".csv.gz"
+LISTING_PAGE = 20_000
 
 _RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in COST_COLUMNS])
 
@@ -37,25 +40,31 @@ _SCHEME_AND_HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 _GZIP_MAGIC = b"\x1f\x8b"
 
 
-def _relative_name(path: str, root: str) -> Column:
+def relative_name(path: str, root: str) -> Column:
     """The part of the column ``path`` below the folder ``root``; both may be URIs, and ``root`` a whole bucket."""
     below = F.lit(re.sub(_SCHEME_AND_HOST, "", root).rstrip("/") + "/")
     plain = F.regexp_replace(path, _SCHEME_AND_HOST, "")
     return F.substr(plain, F.position(below, plain) + F.length(below))
 
 
-def list_report_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root``: its relative name and modification time; contents are never read."""
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select(F.col("path"), F.col("modificationTime"))
-    )
-    return listing.select(
-        _relative_name("path", root).alias("object_name"),
-        F.col("modificationTime").alias("last_modified"),
-    )
+def list_report_files(spark: SparkSession, root: str, page_files: int = LISTING_PAGE) -> DataFrame:
+    """Every file below ``root``: its relative name and modification time; contents are never read.
+
+    The storage's own listing is used, since Spark's file sources leave out empty files and
+    names that start with an underscore or a dot.  It is taken page by page, so the driver
+    holds at most ``page_files`` names however many files there are.
+    """
+    schema = "object_name string, _millis long"
+    found, path = fs.files_below(spark, root), None
+    while page := list(islice(found, page_files)):
+        listing = spark.createDataFrame(page, schema)
+        if path is None and len(page) < page_files:
+            break
+        path = path or scratch_path(spark, "listing")
+        listing.write.mode("append").parquet(path)
+    else:
+        listing = spark.read.schema(schema).parquet(path) if path else spark.createDataFrame([], schema)
+    return listing.select("object_name", F.timestamp_millis("_millis").alias("last_modified"))
 
 
 def _number_lines(rows: DataFrame, files: int | None) -> DataFrame:
@@ -85,6 +94,7 @@ def _spark_csv(spark: SparkSession, root: str, paths: list[str] | None) -> DataF
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("ignoreCorruptFiles", "false")  # half a file must never pass for a whole one
     )
     if paths is None:
         raw = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*" + REPORT_SUFFIX).csv(root)
@@ -94,7 +104,7 @@ def _spark_csv(spark: SparkSession, root: str, paths: list[str] | None) -> DataF
     decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return raw.select(
         *[F.nullif(F.col(c), F.lit("")).alias(c) for c in COST_COLUMNS], decoded.alias("_fp")
-    ).select(*COST_COLUMNS, _relative_name("_fp", root).alias("_source_file"))
+    ).select(*COST_COLUMNS, relative_name("_fp", root).alias("_source_file"))
 
 
 def _parse_gzip_csv(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,7 +130,7 @@ def _python_csv(spark: SparkSession, root: str, paths: list[str] | None) -> Data
     else:
         files = spark.read.format("binaryFile").load(paths)
     files = files.where(F.substring("content", 1, 2) == F.lit(_GZIP_MAGIC))
-    files = files.select(_relative_name("path", root).alias("_source_file"), "content")
+    files = files.select(relative_name("path", root).alias("_source_file"), "content")
     schema = T.StructType(_RAW_SCHEMA.fields + [
         T.StructField("_source_file", T.StringType()), T.StructField("_line", T.LongType())
     ])
@@ -162,39 +172,6 @@ def read_cost_reports(spark: SparkSession, root: str, names: list[str] | None =
     return out.select(*COST_COLUMNS, "_source_file", "_line")
 
 
-def _gzip_problem(content: bytes) -> str | None:
-    try:
-        d = zlib.decompressobj(16 + zlib.MAX_WBITS)
-        view = memoryview(content)
-        for i in range(0, len(view), 1 << 20):
-            d.decompress(view[i:i + (1 << 20)], 1 << 20)
-            while d.unconsumed_tail:
-                d.decompress(d.unconsumed_tail, 1 << 20)
-        if not d.eof:
-            return "truncated gzip stream"
-        return None
-    except zlib.error as exc:
-        return f"invalid gzip data: {exc}"
-
-
-def _check_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        problems = [_gzip_problem(bytes(c)) for c in batch["content"]]
-        out = pd.DataFrame({"object_name": batch["object_name"], "error_message": problems})
-        yield out[out["error_message"].notna()]
-
-
-def unreadable_report_files(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
-    """Report files whose gzip stream is corrupt or truncated, with the reason, checked in parallel."""
-    if not names:
-        return spark.createDataFrame([], "object_name string, error_message string")
-    base = root.rstrip("/")
-    files = spark.read.format("binaryFile").load([f"{base}/{n}" for n in names]).select(
-        _relative_name("path", root).alias("object_name"), "content"
-    )
-    return files.mapInPandas(_check_files, "object_name string, error_message string")
-
-
 def read_compartment_pages(
     spark: SparkSession, pages: str, tenancy: str, region: str
 ) -> DataFrame:

@@ -50,17 +50,18 @@ def test_pages_flatten_with_parent_and_positions(spark):
 def test_listing_reports_relative_names_and_times(spark):
     folder = tempfile.mkdtemp(prefix="objects-")
     when = datetime(2025, 3, 1, 12, 30, 15, 123000, tzinfo=UTC)
-    for name in ("billing exports/2025/a.csv.gz", "b.json", "deep/er/C.CSV.GZ"):
+    names = {"billing exports/2025/a.csv.gz", "b.json", "deep/er/C.CSV.GZ", "_b.csv.gz", "deep/.c", "empty.csv.gz"}
+    for name in names:
         path = os.path.join(folder, name)
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "w", encoding="utf-8") as fh:
-            fh.write("x")
+            fh.write("" if name.startswith("empty") else "x")
         ns = int(when.timestamp()) * 1_000_000_000 + 123_000_000
         os.utime(path, ns=(ns, ns))
-    rows = reports.list_report_files(spark, folder).select("object_name", F.unix_millis("last_modified").alias("ms"))
-    got = {r.object_name: r.ms for r in rows.collect()}
-    assert set(got) == {"billing exports/2025/a.csv.gz", "b.json", "deep/er/C.CSV.GZ"}
-    assert set(got.values()) == {int(when.timestamp() * 1000)}
+    for page_files in (2, 6, 100):
+        rows = reports.list_report_files(spark, folder, page_files).select("object_name", F.unix_millis("last_modified").alias("ms"))
+        assert sorted(map(tuple, rows.collect())) == [(name, int(when.timestamp() * 1000)) for name in sorted(names)]
+    assert reports.list_report_files(spark, tempfile.mkdtemp(prefix="objects-")).collect() == []
 
 
 @pytest.mark.parametrize(
@@ -74,7 +75,7 @@ def test_listing_reports_relative_names_and_times(spark):
     ],
 )
 def test_names_are_relative_to_the_root(spark, path, root, name):
-    row = spark.createDataFrame([(path,)], "path string").select(reports._relative_name("path", root)).first()
+    row = spark.createDataFrame([(path,)], "path string").select(reports.relative_name("path", root)).first()
     assert row[0] == name
 
 

@@ -156,6 +156,47 @@ def test_corrupt_file_is_set_aside_and_logged(spark):
     assert "gzip" in fails[0].error_message
 
 
+def test_damaged_files_stand_alone_and_the_others_load(spark):
+    """Truncated, missing and foreign files among good ones, all in one batch."""
+    folder = tempfile.mkdtemp(prefix="reports-")
+    good = [None] * len(COST_COLUMNS)
+    good[COST_COLUMNS.index("ChargePeriodStart")] = "2025-03-31T10:00:00.000Z"
+    for i in range(6):
+        _write_report(folder, f"good {i}.csv.gz", [good] * i)
+    with open(_write_report(folder, "cut.csv.gz", [[str(k)] * 49 for k in range(20_000)]), "r+b") as fh:
+        fh.truncate(50_000)  # made-up damage
+    with open(os.path.join(folder, "text.csv.gz"), "w", encoding="utf-8") as fh:
+        fh.write("made-up text that is no gzip stream")
+    objs = reports.list_report_files(spark, folder).union(_objects(spark, [("gone.csv.gz", AS_OF)]))
+    store = _store(spark, "damage-test")
+    for hour in range(2):
+        loading.load_cost_files(
+            store, objs, loading.ReportFiles(spark, folder), AS_OF + timedelta(hours=hour), days_back=10_000
+        )
+    assert {r.filename for r in store.ledger().collect()} == {f"good {i}.csv.gz" for i in range(6)}
+    assert store.cost_lines().count() == 15
+    failed = [r.filename for r in store.failures().collect()]
+    assert sorted(failed) == sorted(["cut.csv.gz", "gone.csv.gz", "text.csv.gz"] * 2)
+
+
+def test_each_report_file_is_read_once(spark, capsys):
+    """The lines are written as they are read: no join or shuffle of whole lines by file name."""
+    folder = tempfile.mkdtemp(prefix="reports-")
+    _write_report(folder, "a.csv.gz", [["1"] * len(COST_COLUMNS)])
+    written = []
+
+    class Watched(Store):
+        def write_fact(self, batch, lines):
+            lines.explain()
+            written.append(capsys.readouterr().out)
+            super().write_fact(batch, lines)
+
+    store = Watched(spark, _store(spark, "once-test").root)
+    loading.load_cost_files(store, reports.list_report_files(spark, folder), loading.ReportFiles(spark, folder), AS_OF, 10_000)
+    assert len(written) == 1 and store.cost_lines().count() == 1
+    assert "SortMergeJoin" not in written[0] and "BroadcastHashJoin" in written[0]
+
+
 def test_rollup_versions_replace_touched_days_only(spark):
     store = adopt(Store.scratch(spark, "rollup-test"), dimension=compartments(spark, [{"compartment_ocid": "c"}]))
     objs = _objects(spark, [("a.csv.gz", AS_OF - timedelta(hours=5)), ("b.csv.gz", AS_OF - timedelta(hours=1))])
@@ -170,8 +211,37 @@ def test_rollup_versions_replace_touched_days_only(spark):
     batches = loading.load_cost_files(store, objs, source, AS_OF)
     after = {r.COST_DAY.day: r.DAILY_EFFECTIVECOST for r in refresh.update_daily_cost(store, batches, AS_OF).collect()}
     assert before == {1: 1.5, 2: 1.5} and after == {1: 1.5, 2: 11.5}
+    again = {r.COST_DAY.day: r.DAILY_EFFECTIVECOST for r in refresh.update_daily_cost(store, batches, AS_OF).collect()}
     full = {r.COST_DAY.day: r.DAILY_EFFECTIVECOST for r in refresh.refresh_daily_cost(store, AS_OF).collect()}
-    assert full == after
+    assert full == again == after
+
+
+def test_rollup_update_reads_no_old_lines(spark):
+    """An update after a move and a late charge equals a full rebuild, with the old lines out of reach."""
+    moved = compartments(spark, [{"compartment_ocid": "c", "hierarchy_path": "R / old"}])
+    store = adopt(Store.scratch(spark, "update-test"), dimension=moved)
+    objs = _objects(spark, [("a.csv.gz", AS_OF - timedelta(hours=5)), ("b.csv.gz", AS_OF - timedelta(hours=1))])
+    raw = raw_lines(spark, [
+        {**line(oci_CompartmentId="c"), "object_name": "a.csv.gz", "line_no": 1},
+        {**line(ChargePeriodStart=None, Tags="t"), "object_name": "a.csv.gz", "line_no": 2},
+        {**line(oci_CompartmentId="c", EffectiveCost="-4"), "object_name": "b.csv.gz", "line_no": 1},
+        {**line(ChargePeriodStart=None, EffectiveCost=None), "object_name": "b.csv.gz", "line_no": 2},
+    ])
+    source = loading.LandedLines(raw)
+    loading.load_cost_files(store, objs.where("object_name = 'a.csv.gz'"), source, AS_OF)
+    refresh.refresh_daily_cost(store, AS_OF)
+    store.publish_dimension(compartments(spark, [{"compartment_ocid": "c", "hierarchy_path": "R / new"}]))
+    batches = loading.load_cost_files(store, objs, source, AS_OF)
+
+    class NewLinesOnly(Store):
+        def cost_lines(self, batches=None):
+            assert batches is not None
+            return super().cost_lines(batches)
+
+    updated = refresh.update_daily_cost(NewLinesOnly(spark, store.root), batches, AS_OF).collect()
+    rebuilt = refresh.refresh_daily_cost(store, AS_OF).collect()
+    assert sorted(map(repr, updated)) == sorted(map(repr, rebuilt)) and len(rebuilt) == 3
+    assert {r.COMPARTMENTPATH for r in rebuilt} == {"R / new", None}
 
 
 def test_failed_refresh_keeps_the_previous_dimension(spark):
