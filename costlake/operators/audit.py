@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from costlake.functions import charge_day, clean, is_number_text, zero_if_null
 from costlake.operators.joins import bounded_broadcast
 from costlake.operators.ordering import global_position
-from costlake.schemas import MEASURE_COLUMNS
+from costlake.schemas import MEASURE_COLUMNS, ROLLUP_KEYS, ROLLUP_MEASURES, ROLLUP_SCHEMA
 
 
 def hierarchy_health(compartments: DataFrame) -> DataFrame:
@@ -123,6 +123,68 @@ def stale_compartment_names(lines: DataFrame, compartments: DataFrame, dimension
     )
 
 
+def _digest_by_day(rollup: DataFrame, name: str) -> DataFrame:
+    """Per day the number of rows and an order-free sum of their hashes."""
+    columns = [F.col(c) for c in ROLLUP_SCHEMA.fieldNames()]
+    # The hash passes over NULLs, so which columns are NULL is hashed with them.
+    nulls = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in columns])
+    total = F.sum(F.xxhash64(*columns, nulls).cast("decimal(38,0)"))
+    return rollup.groupBy("COST_DAY").agg(F.struct(F.count(F.lit(1)), total).alias(name))
+
+
+def rollup_differences(stored: DataFrame, due: DataFrame) -> DataFrame:
+    """Days on which the stored rollup differs from the one that is due.
+
+    Rows match when all 18 keys are equal, NULL equal to NULL.  One row per day with
+    ``missing_rows`` (due, not stored), ``surplus_rows`` (stored, not due), ``changed_rows`` (matched,
+    with another sum) and both totals of the effective cost.  Digests settle the days that agree,
+    and only the rows of the others are matched.
+    """
+    digests = _digest_by_day(stored, "s").unionByName(_digest_by_day(due, "d"), allowMissingColumns=True)
+    by_day = digests.groupBy("COST_DAY").agg(F.max("s").alias("s"), F.max("d").alias("d"))
+    days = [r[0] for r in by_day.where(~F.col("s").eqNullSafe(F.col("d"))).select("COST_DAY").collect()]
+    known = F.col("COST_DAY").isin([d for d in days if d is not None])
+    wanted = F.coalesce(known, F.lit(None in days))
+
+    measures = [name for name, _ in ROLLUP_MEASURES]
+    side = lambda df, is_due: df.where(wanted).select(*ROLLUP_KEYS, *measures, F.lit(is_due).alias("due"))
+    both = side(stored, False).unionByName(side(due, True))
+    of = lambda name, is_due: F.sum(F.when(F.col("due") == is_due, F.col(name)))
+    matched = both.groupBy(*ROLLUP_KEYS).agg(
+        F.count_if(F.col("due")).alias("n_due"),
+        F.count_if(~F.col("due")).alias("n_stored"),
+        F.struct(*[of(m, True).alias(m) for m in measures]).alias("d"),
+        F.struct(*[of(m, False).alias(m) for m in measures]).alias("s"),
+    )
+    changed = (F.col("n_due") > 0) & (F.col("n_stored") > 0) & (F.col("d") != F.col("s"))
+    excess = lambda a, b: F.sum(F.greatest(F.col(a) - F.col(b), F.lit(0)))
+    money = lambda name: F.coalesce(F.sum(f"{name}.DAILY_EFFECTIVECOST"), F.lit(0)).cast("decimal(38,12)")
+    return matched.groupBy("COST_DAY").agg(
+        excess("n_due", "n_stored").alias("missing_rows"),
+        excess("n_stored", "n_due").alias("surplus_rows"),
+        F.count_if(changed).alias("changed_rows"),
+        money("s").alias("stored_effective_cost"),
+        money("d").alias("due_effective_cost"),
+    ).where("missing_rows + surplus_rows + changed_rows > 0")
+
+
+def store_growth(files: DataFrame) -> DataFrame:
+    """Files, bytes and versions per store table; a NULL size counts as zero."""
+    size = F.coalesce("size_bytes", F.lit(0))
+    in_state = lambda state: F.coalesce(F.sum(F.when(F.col("state") == state, size)), F.lit(0))
+    return files.groupBy("store_table").agg(
+        F.count_distinct("version").alias("versions"),
+        F.count_distinct(F.when(F.col("state") == "CURRENT", F.col("version"))).alias("current_versions"),
+        F.count(F.lit(1)).alias("files"),
+        F.sum(size).alias("bytes"),
+        in_state("CURRENT").alias("current_bytes"),
+        in_state("REPLACED").alias("replaced_bytes"),
+        in_state("ABANDONED").alias("abandoned_bytes"),
+        F.min("written_at").alias("first_written"),
+        F.max("written_at").alias("last_written"),
+    )
+
+
 def stored_counts(lines: DataFrame, ledger: DataFrame, failures: DataFrame, daily: DataFrame) -> DataFrame:
     """One row: stored lines, ledger rows, failure rows (attempts) and rollup rows."""
     def tagged(df: DataFrame, tag: str) -> DataFrame:

@@ -28,6 +28,12 @@ def hierarchy_listing(spark: SparkSession, root: str) -> DataFrame:
     return ops.hierarchy_listing(tables.compartments(spark, root))
 
 
+def store_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Files, bytes and versions per store table, to size the retention of old versions."""
+    start(spark)
+    return ops.store_growth(tables.store_files(spark, root))
+
+
 def unmatched_cost_rows(spark: SparkSession, root: str) -> DataFrame:
     """How many lines name a compartment the dimension does not know."""
     start(spark)
@@ -143,3 +149,13 @@ STALE_COMPARTMENT_NAMES_SQL = (
     "ON c.compartment_ocid = t.oci_CompartmentId WHERE t.oci_CompartmentName IS DISTINCT FROM c.name "
     "GROUP BY ALL"
 )
+
+_STATE_BYTES = ", ".join(
+    f"COALESCE(SUM(size_bytes) FILTER (WHERE state = '{s.upper()}'), 0) AS {s}_bytes" for s in ("current", "replaced", "abandoned")
+)
+STORE_GROWTH_SQL = (
+    "SELECT store_table, COUNT(DISTINCT version) AS versions, "
+    "COUNT(DISTINCT version) FILTER (WHERE state = 'CURRENT') AS current_versions, COUNT(*) AS files, "
+    f"COALESCE(SUM(size_bytes), 0) AS bytes, {_STATE_BYTES}, "
+    "MIN(written_at) AS first_written, MAX(written_at) AS last_written FROM store_files GROUP BY store_table"
+)

@@ -28,7 +28,7 @@ from costlake.plans.runlog import logged_run
 from costlake.plans.store import Store, as_of_ntz
 from costlake.operators.joins import bounded_broadcast
 from costlake.schemas import COST_COLUMNS, DEFAULT_REJECT_LIMIT, JOB_LOAD, QUARANTINE_SCHEMA, REJECT_COLUMNS
-from costlake.sources.reports import read_cost_reports
+from costlake.sources.reports import list_report_files, read_cost_reports
 
 
 # File names of one batch broadcast to filter a lines table: 5000 names of a few
@@ -240,6 +240,46 @@ def load_cost_files(
     return batches
 
 
+def load_report_files(
+    store: Store,
+    root: str,
+    as_of: datetime,
+    days_back: float = 1,
+    reject_limit: int = DEFAULT_REJECT_LIMIT,
+    max_files_per_batch: int | None = 5000,
+) -> DataFrame:
+    """List the report files below ``root``, load the pending ones, and say what became of each.
+
+    One row per pending file: ``object_name, loaded, lines_stored, lines_rejected, effective_cost,
+    attributed_cost``.  A failed file has NULL in the columns after ``loaded``.
+    """
+    objects = list_report_files(store.spark, root)
+    source = ReportFiles(store.spark, root)
+    batches = load_cost_files(store, objects, source, as_of, days_back, reject_limit, max_files_per_batch)
+    kept = ~F.col("rejected")
+    money = lambda name: F.coalesce(F.sum(F.when(kept, F.col(name))), F.lit(0)).cast("decimal(38,12)")
+    per_file = store.written_lines(batches).groupBy("_source_file").agg(
+        F.count_if(kept).alias("stored"),
+        F.count_if("rejected").alias("set_aside"),
+        money("EffectiveCost").alias("effective"),
+        money("oci_AttributedCost").alias("attributed"),
+    )
+    ledger, failures = store.ledger(batches), store.failures(batches)
+    tried = ledger.select("filename", F.lit(True).alias("loaded")).unionByName(
+        failures.select("filename", F.lit(False).alias("loaded"))
+    )
+    zero = F.lit(0).cast("decimal(38,12)")
+    told = lambda name, none: F.when(F.col("loaded"), F.coalesce(F.col(name), none))
+    return tried.join(per_file, F.col("filename") == F.col("_source_file"), "left").select(
+        F.col("filename").alias("object_name"),
+        "loaded",
+        told("stored", F.lit(0)).alias("lines_stored"),
+        told("set_aside", F.lit(0)).alias("lines_rejected"),
+        told("effective", zero).alias("effective_cost"),
+        told("attributed", zero).alias("attributed_cost"),
+    )
+
+
 def loaded_lines(store: Store, batches: list[int]) -> DataFrame:
     """The lines stored by the given batches: 49 typed fields and ``_source_file``."""
     return _stored_columns(store.cost_lines(batches))

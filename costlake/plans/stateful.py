@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlake.functions import charge_day, zero_if_null
-from costlake.operators.files import pending_files
+from costlake.operators.files import copied_report_files, pending_files
 from costlake.operators.lines import parsed_cost_lines
 from costlake.operators.runs import run_state
 from costlake.plans import loading, refresh
@@ -28,6 +28,7 @@ from costlake.plans.sqlparts import (
     refreshed_dimension_ctes,
     typed_lines_cte,
 )
+from costlake.plans.files import COPIED_REPORT_FILES_SQL
 from costlake.plans.rollup import REJECTED_COST_LINES_SQL
 from costlake.plans.store import Store
 from costlake.schemas import COST_COLUMNS, DEFAULT_REGION, DEFAULT_REJECT_LIMIT, QUARANTINE_SCHEMA
@@ -234,6 +235,17 @@ def restated_days(
     )
 
 
+def remove_copied_files(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Remove the stored lines of files that copy another file; returns the cost days that lose lines."""
+    start(spark)
+    raw = tables.cost_report_lines(spark, root)
+    store = adopt(
+        Store.scratch(spark, "copies"), dimension=tables.compartments(spark, root), lines_in_place=parsed_cost_lines(raw)
+    )
+    copies = copied_report_files(raw).where("object_name != first_object")
+    return refresh.remove_files(store, copies.select(F.col("object_name").alias("filename")), as_of)
+
+
 def scheduled_cycle(
     spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, region: str = DEFAULT_REGION
 ) -> DataFrame:
@@ -363,3 +375,16 @@ QUARANTINE_REPORT_SQL = (
     "SELECT object_name, line_no, first_long_field, field_bytes FROM (" + REJECTED_COST_LINES_SQL + ") r "
     "WHERE object_name IN (SELECT object_name FROM pend) AND object_name NOT IN (SELECT object_name FROM bad)"
 )
+
+REMOVE_COPIED_FILES_SQL = f"""
+WITH {typed_lines_cte()},
+copies AS (SELECT object_name FROM ({COPIED_REPORT_FILES_SQL}) WHERE object_name <> first_object),
+marked AS (
+  SELECT {day_sql("ChargePeriodStart")} AS COST_DAY, COALESCE(EffectiveCost, 0) AS cost,
+    _source_file IN (SELECT object_name FROM copies) AS gone
+  FROM typed
+)
+SELECT COST_DAY, COUNT(*) FILTER (WHERE gone) AS lines_removed, SUM(cost) AS effective_before,
+  COALESCE(SUM(cost) FILTER (WHERE NOT gone), 0) AS effective_after
+FROM marked GROUP BY COST_DAY HAVING COUNT(*) FILTER (WHERE gone) > 0
+"""

@@ -121,13 +121,17 @@ class Store:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def ledger(self) -> DataFrame:
-        """Loaded files (``filename``, ``load_date``) of all committed batches."""
-        return self._read_batches(LEDGER, LEDGER_SCHEMA, self.committed_batches())
+    def _chosen(self, table: str, batches: list[int] | None) -> list[int]:
+        done = self._batches(table, committed_only=True)
+        return done if batches is None else [b for b in done if b in set(batches)]
 
-    def failures(self) -> DataFrame:
-        """Every failed load attempt logged so far."""
-        return self._read_batches(FAILURES, FAILURE_SCHEMA, self._batches(FAILURES, True))
+    def ledger(self, batches: list[int] | None = None) -> DataFrame:
+        """Loaded files (``filename``, ``load_date``) of committed batches (all of them, or the given ones)."""
+        return self._read_batches(LEDGER, LEDGER_SCHEMA, self._chosen(LEDGER, batches))
+
+    def failures(self, batches: list[int] | None = None) -> DataFrame:
+        """Failed load attempts logged so far, or by the given batches."""
+        return self._read_batches(FAILURES, FAILURE_SCHEMA, self._chosen(FAILURES, batches))
 
     def cost_lines(self, batches: list[int] | None = None) -> DataFrame:
         """Typed stored lines of committed batches (all of them, or the given ones).

@@ -172,20 +172,45 @@ def read_cost_reports(spark: SparkSession, root: str, names: list[str] | None =
     return out.select(*COST_COLUMNS, "_source_file", "_line")
 
 
+def whole_pages(spark: SparkSession, pages: str) -> DataFrame:
+    """The landed pages with their ``records``; reading them fails if any is not a complete JSON array.
+
+    Empty files, which Spark's sources leave out, fail at once.
+    """
+    docs = spark.read.option("wholetext", "true").text(pages)
+    listed = sum(1 for name, _ in fs.files_below(spark, pages) if not name.startswith(("_", ".")) and "/" not in name)
+    if docs.count() != listed:
+        raise ValueError(f"{pages} holds {listed} pages, of which {docs.count()} have content")
+    # Inside one more pair of brackets, text after the array is an error too.
+    wrapped = F.concat(F.lit("["), F.col("value"), F.lit("]"))
+    kind = T.ArrayType(_PAGE_RECORD)
+    parsed = F.from_json(wrapped, kind, {"mode": "FAILFAST", "allowSingleQuotes": "false"})
+    whole = F.btrim("value", F.lit(" \t\r\n")).startswith("[") & (F.size(parsed) == 1)
+    broken = F.raise_error(F.concat(F.lit("not a complete page: "), F.col("_metadata.file_path")))
+    return docs.select(_page_number(), F.when(whole, parsed[0]).otherwise(broken).alias("records"))
+
+
+def _page_number() -> Column:
+    name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+    return F.regexp_extract(name, r"(\d+)\D*$", 1).cast("int").alias("page_no")
+
+
 def read_compartment_pages(
-    spark: SparkSession, pages: str, tenancy: str, region: str
+    spark: SparkSession, pages: str, tenancy: str, region: str, strict: bool = False
 ) -> DataFrame:
     """Flatten landed identity-API pages (one JSON array of records per file) into compartment rows.
 
     The page number is the last number in the file name; the position is the
     record's index in the page.  ``compartmentId`` is the parent; tenancy and
-    region are stamped on every row.
+    region are stamped on every row.  With ``strict``, a page that is not complete
+    makes the read fail instead of leaving its records out.
     """
-    docs = spark.read.option("wholetext", "true").text(pages).select(
-        F.regexp_extract(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1), r"(\d+)\D*$", 1)
-        .cast("int").alias("page_no"),
-        F.from_json("value", _PAGE_RECORD).alias("records"),
-    )
+    if strict:
+        docs = whole_pages(spark, pages)
+    else:
+        docs = spark.read.option("wholetext", "true").text(pages).select(
+            _page_number(), F.from_json("value", _PAGE_RECORD).alias("records")
+        )
     recs = docs.select("page_no", F.posexplode("records").alias("position", "r"))
     return recs.select(
         "page_no",

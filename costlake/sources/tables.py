@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "cost_report_lines", "report_objects", "file_ledger", "load_failures",
-    "compartments", "compartment_snapshot", "job_runs",
+    "compartments", "compartment_snapshot", "job_runs", "store_files",
 )
 
 
@@ -47,3 +47,7 @@ def compartment_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def job_runs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "job_runs")
+
+
+def store_files(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "store_files")

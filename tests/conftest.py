@@ -11,7 +11,7 @@ from costlake.session import build_session
 
 TABLE_NAMES = (
     "cost_report_lines", "report_objects", "file_ledger", "load_failures",
-    "compartments", "compartment_snapshot", "job_runs",
+    "compartments", "compartment_snapshot", "job_runs", "store_files",
 )
 
 

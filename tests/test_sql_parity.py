@@ -43,6 +43,8 @@ FAST = [
     (reports.service_cost_trend, reports.SERVICE_COST_TREND_SQL),
     (reports.currency_totals, reports.CURRENCY_TOTALS_SQL),
     (reports.mixed_usage_units, reports.MIXED_USAGE_UNITS_SQL),
+    (reports.cost_by_tag, reports.COST_BY_TAG_SQL),
+    (audit.store_growth, audit.STORE_GROWTH_SQL),
     (tree.build_hierarchy, tree.BUILD_HIERARCHY_SQL),
     (tree.apply_hierarchy, tree.APPLY_HIERARCHY_SQL),
     (tree.snapshot_duplicates, tree.SNAPSHOT_DUPLICATES_SQL),
@@ -77,6 +79,7 @@ STATEFUL = [
     (stateful.first_deployment, stateful.FIRST_DEPLOYMENT_SQL),
     (stateful.restated_days, stateful.RESTATED_DAYS_SQL),
     (stateful.load_batches, stateful.LOAD_BATCHES_SQL),
+    (stateful.remove_copied_files, stateful.REMOVE_COPIED_FILES_SQL),
     (stateful.quarantine_report, stateful.QUARANTINE_REPORT_SQL),
 ]
 
