@@ -31,16 +31,13 @@ def _event(store: Store, run: Run, seq: int, status: str, ts: datetime, rows, er
 
 
 def next_run(store: Store, job_name: str, as_of: datetime) -> Run:
-    """A run with the next free id.  It starts at ``as_of``, or after the last logged event if that is later.
+    """A run with the next free id that starts at ``as_of``.
 
-    The steps of one cycle share their ``as_of``, but each begins when the one before has ended.
+    The steps of one cycle share their ``as_of`` and store, but each begins when the one before has ended.
     """
-    last = F.max(F.unix_micros("event_ts"))
-    last_id, last_event = store.run_events().agg(F.max("run_id"), last).first()
+    last_id = store.run_events().agg(F.max("run_id")).first()[0]
     begin = as_of if as_of.tzinfo else as_of.replace(tzinfo=timezone.utc)
-    if last_event is not None:
-        begin = max(begin, datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=last_event))
-    return Run((last_id or 0) + 1, job_name, begin)
+    return Run((last_id or 0) + 1, job_name, store.step_ends.get(as_of, begin))
 
 
 @contextmanager
@@ -55,9 +52,9 @@ def logged_run(store: Store, job_name: str, as_of: datetime):
     try:
         yield run
     except Exception as exc:
-        end = run.start + timedelta(seconds=time.monotonic() - t0)
+        end = store.step_ends[as_of] = run.start + timedelta(seconds=time.monotonic() - t0)
         message = f"{type(exc).__name__}: {exc}"[:ERROR_CHARS]
         store.append_run_event(_event(store, run, 2, "FAILED", end, run.rows_loaded, message))
         raise
-    end = run.start + timedelta(seconds=time.monotonic() - t0)
+    end = store.step_ends[as_of] = run.start + timedelta(seconds=time.monotonic() - t0)
     store.append_run_event(_event(store, run, 2, "SUCCESS", end, run.rows_loaded, None))

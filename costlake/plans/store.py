@@ -88,6 +88,7 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.lines_in_place = lines_in_place
+        self.step_ends: dict[datetime, datetime] = {}  # when the last step of each cycle ended, by its clock
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Store":

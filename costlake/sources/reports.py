@@ -177,10 +177,11 @@ def whole_pages(spark: SparkSession, pages: str) -> DataFrame:
 
     Empty files, which Spark's sources leave out, fail at once.
     """
-    docs = spark.read.option("wholetext", "true").text(pages)
+    docs = spark.read.text(pages, wholetext=True)
     listed = sum(1 for name, _ in fs.files_below(spark, pages) if not name.startswith(("_", ".")) and "/" not in name)
-    if docs.count() != listed:
-        raise ValueError(f"{pages} holds {listed} pages, of which {docs.count()} have content")
+    filled = docs.select(F.col("_metadata.file_path")).distinct().count()
+    if filled != listed:
+        raise ValueError(f"{pages} holds {listed} pages, of which {filled} have content")
     # Inside one more pair of brackets, text after the array is an error too.
     wrapped = F.concat(F.lit("["), F.col("value"), F.lit("]"))
     kind = T.ArrayType(_PAGE_RECORD)
@@ -208,7 +209,7 @@ def read_compartment_pages(
     if strict:
         docs = whole_pages(spark, pages)
     else:
-        docs = spark.read.option("wholetext", "true").text(pages).select(
+        docs = spark.read.text(pages, wholetext=True).select(
             _page_number(), F.from_json("value", _PAGE_RECORD).alias("records")
         )
     recs = docs.select("page_no", F.posexplode("records").alias("position", "r"))
