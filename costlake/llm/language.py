@@ -82,11 +82,11 @@ def fit(sample: pd.DataFrame, landmarks: int = 256, ridge: float = 1e-3) -> Lang
     return LanguageModel(languages, (marked.T @ solved).astype(np.float32))
 
 
-def train(docs: DataFrame, usable: Column, per_language: int = 500, characters: int = 20_000) -> LanguageModel:
+def train(docs: DataFrame, usable: Column, per_language: int = 500, characters: int = 20_000_000) -> LanguageModel:
     """Learn from the ``lang`` column of the rows that ``usable`` selects.
 
-    The sample holds around ``per_language`` texts of every language, each with at most
-    ``characters`` characters.
+    The sample holds around ``per_language`` whole texts of every language, at most
+    ``characters`` characters in all.
     """
     labels = docs.where(usable).select("doc_id", F.col("lang").alias("label"))
     return fit(labelled_texts(docs, labels, per_language, characters))
@@ -125,20 +125,28 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame, per_language: int = 500) -> DataFrame:
-    """The documents whose language can be told, columns unchanged."""
+    """The documents whose language is known or can be told, with their columns.
+
+    Texts without a letter go, null and empty ones included.  A document without a ``lang``
+    gets the predicted one; if no document has any, all stay without.
+    """
     model = train(docs, F.lit(True), per_language)
-    at = docs.columns.index("text")
+    at, lang = docs.columns.index("text"), docs.columns.index("lang")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = pa.array(model.languages, pa.string())
         for batch in batches:
-            lettered = batch.column(batch.num_columns - 1)
-            if not model.languages:
-                continue
-            for chunk in texts.chunks(batch.column(at), rows=BATCH_TEXTS):
-                told = np.isfinite(model.scores(chunk).max(axis=1))
-                good = pa.compute.and_(lettered.slice(chunk.first, len(chunk)), pa.array(told))
-                part = batch.slice(chunk.first, len(chunk)).filter(good)
-                yield part.select(range(batch.num_columns - 1))
+            batch = batch.filter(batch.column(batch.num_columns - 1)).select(range(batch.num_columns - 1))
+            open_rows = np.flatnonzero(batch.column(lang).is_null().to_numpy(zero_copy_only=False))
+            if len(open_rows) and model.languages:
+                best = np.zeros(len(batch), dtype=np.int64)
+                for chunk in texts.chunks(batch.column(at).take(pa.array(open_rows)), rows=BATCH_TEXTS):
+                    best[open_rows[chunk.first : chunk.first + len(chunk)]] = model.scores(chunk).argmax(axis=1)
+                told = pa.compute.coalesce(batch.column(lang), names.take(pa.array(best)))
+                batch = pa.RecordBatch.from_arrays(
+                    [told if i == lang else column for i, column in enumerate(batch.columns)], names=batch.schema.names
+                )
+            yield batch
 
     ship_package(docs.sparkSession)
     return docs.select("*", _has_letter()).mapInArrow(keep, docs.schema)

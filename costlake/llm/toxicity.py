@@ -280,12 +280,12 @@ def fit(sample: pd.DataFrame, epochs: int = 80, rate: float = 0.03, seed: int =
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, usable: Column, per_label: int = 1000, characters: int = 6_000
+    docs: DataFrame, labels: DataFrame, usable: Column, per_label: int = 1000, characters: int = 20_000_000
 ) -> ToxicityModel:
     """Learn from the ``toxic`` column of ``labels`` in the rows that ``usable`` selects.
 
-    The sample holds around ``per_label`` texts of either label, each with at most
-    ``characters`` characters.
+    The sample holds around ``per_label`` whole texts of either label, at most
+    ``characters`` characters in all.
     """
     known = labels.where(usable).select("doc_id", F.col("toxic").alias("label")).where("label IN (0, 1)")
     return fit(labelled_texts(docs, known, per_label, characters))

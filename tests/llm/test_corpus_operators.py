@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from costlake.llm import digests, language, line_dedup, mixing, near_copies, packing, quality, toxicity, url_filter, warc
+from costlake.llm.sampling import labelled_texts
 from costlake.session import scratch_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, key string"
@@ -268,7 +269,23 @@ def test_language_on_held_out_texts(spark):
     found = {r.doc_id: r for r in language.predict(docs, language.train(docs, F.lit(True))).collect()}
     assert [found[i].lang_pred for i in range(60, 93)] == [names[i % 3] for i in range(60, 90)] + ["und"] * 3
     assert all(0 <= r.score <= 1 for r in found.values())
-    assert {r.doc_id for r in language.with_known_language(docs).collect()} == set(range(90))
+    kept = {r.doc_id: r.lang for r in language.with_known_language(docs).collect()}
+    assert kept == {i: names[i % 3] for i in range(90)}
+    unlabelled = language.with_known_language(docs.withColumn("lang", F.lit(None).cast("string"))).collect()
+    assert {r.doc_id: r.lang for r in unlabelled} == dict.fromkeys(range(90))
+
+
+def test_classifiers_learn_from_the_end_of_long_texts(spark):
+    """Only words beyond the 20,000th character differ between these made-up languages."""
+    rng = random.Random(6)
+    words = {"xa": ["kato", "miru"], "xb": ["schen", "gelich"]}
+    filler = "aeiou " * 3500
+    long_text = lambda i: filler + " ".join(rng.choices(words["xa" if i % 2 else "xb"], k=40))
+    docs = documents(spark, [long_text(i) for i in range(40)], lang=lambda i: "xa" if i % 2 else "xb")
+    found = language.predict(docs, language.train(docs, F.col("doc_id") < 30)).collect()
+    assert [r.lang_pred for r in sorted(found)[30:]] == ["xb", "xa"] * 5
+    sample = labelled_texts(docs, docs.select("doc_id", F.col("lang").alias("label")), 100, 10 * 21_400)
+    assert 8 <= len(sample) <= 10 and sample.text.str.len().min() > 21_000
 
 
 def test_network_gradients():
