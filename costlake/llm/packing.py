@@ -3,7 +3,8 @@
 Every source is a queue of tokens, its documents one after the other.  Deficit round-robin
 serves the queues: each round credits every source with its share of one window, and the
 source sends as many tokens as its credit allows; fractions of a token are carried over to
-later rounds.  So every window holds the target proportions, while sources last.
+later rounds.  So every window holds the target proportions, while sources last.  A source
+with a very small share saves its credit over several windows and then sends a run of tokens.
 
 How much each source has sent after any number of rounds follows from its credit alone.
 The place of every token is therefore a sum over the sources, which each task works out
@@ -26,6 +27,8 @@ from costlake.llm import texts
 from costlake.session import ship_package, stage_table
 
 CREDIT_BITS = 16  # credits count in fractions of a token of this many bits
+SHORTEST_RUN = 32  # tokens; sources with a smaller share of a window save up for so many
+PLACES_AT_ONCE = 1 << 21
 ENCODED_BYTES = 1 << 23
 JOINED_WORDS = 2048
 # Letters, then perhaps ASCII punctuation.
@@ -144,21 +147,44 @@ class RoundRobin:
         self.lengths = lengths.astype(np.int64)
         share = weights / weights.sum() * window * (1 << CREDIT_BITS)
         self.credit = np.maximum(1, np.rint(share)).astype(np.int64)
+        self.run = np.where(self.credit < SHORTEST_RUN << CREDIT_BITS, SHORTEST_RUN, 1)
+        self.last = self.round_of(np.arange(len(lengths)), self.lengths - 1) + 1
 
     def sent(self, source: np.ndarray | slice, rounds: np.ndarray) -> np.ndarray:
         """Tokens that a source may have sent after a number of rounds."""
-        return rounds * self.credit[source] >> CREDIT_BITS
+        return (rounds * self.credit[source] >> CREDIT_BITS) // self.run[source] * self.run[source]
 
     def round_of(self, source: np.ndarray, token: np.ndarray) -> np.ndarray:
         """The round in which a source sends its token of this number."""
-        return ((token + 1 << CREDIT_BITS) - 1) // self.credit[source]
+        run = self.run[source]
+        return (((token // run + 1) * run << CREDIT_BITS) - 1) // self.credit[source]
+
+    def pieces(self, source: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What each stretch of tokens sends, round by round: its row, the round, and the tokens from and to.
+
+        Sources that save up have a piece per run, however many rounds lie between.
+        """
+        run, saves = self.run[source], self.run[source] > 1
+        low = np.where(saves, begin // run, self.round_of(source, begin))
+        high = np.where(saves, (end - 1) // run, self.round_of(source, end - 1))
+        many = high - low + 1
+        row = np.repeat(np.arange(len(source)), many)
+        nth = low[row] + np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many)
+        a = np.maximum(begin[row], np.where(saves[row], nth * run[row], self.sent(source[row], nth)))
+        b = np.minimum(end[row], np.where(saves[row], (nth + 1) * run[row], self.sent(source[row], nth + 1)))
+        row, nth, a, b = (x[a < b] for x in (row, nth, a, b))
+        return row, np.where(saves[row], self.round_of(source[row], a), nth), a, b
 
     def place(self, source: np.ndarray, token: np.ndarray, rounds: np.ndarray) -> np.ndarray:
         """How many tokens of all sources are sent before this one."""
-        every = np.arange(len(self.lengths))
-        passed = rounds[:, None] + (every < source[:, None])
-        others = np.minimum(self.lengths, self.sent(slice(None), passed))
-        return others.sum(axis=1) - others[np.arange(len(source)), source] + token
+        every, step = np.arange(len(self.lengths)), max(1, PLACES_AT_ONCE // len(self.lengths))
+        out = np.empty(len(source), dtype=np.int64)
+        for at in range(0, len(source), step):
+            own = source[at : at + step]
+            passed = np.minimum(rounds[at : at + step, None] + (every < own[:, None]), self.last)
+            others = np.minimum(self.lengths, self.sent(slice(None), passed))
+            out[at : at + step] = others.sum(axis=1) - others[np.arange(len(own)), own]
+        return out + token
 
 
 def sequence_starts(total: int, window: int) -> tuple[int, np.ndarray]:
@@ -210,12 +236,7 @@ def pack(
                 source = np.array([number[s] for s in part.column("source").to_pylist()])
                 tokens = part.column("tokens").to_numpy()
                 begin = part.column("first").to_numpy() + part.column("ahead").to_numpy()
-                low, high = queues.round_of(source, begin), queues.round_of(source, begin + tokens - 1)
-                row = np.repeat(np.arange(len(part)), high - low + 1)
-                rounds = low[row] + np.arange(len(row)) - np.repeat(np.cumsum(high - low + 1) - (high - low + 1), high - low + 1)
-                a = np.maximum(begin[row], queues.sent(source[row], rounds))
-                b = np.minimum((begin + tokens)[row], queues.sent(source[row], rounds + 1))
-                row, rounds, a, b = (x[a < b] for x in (row, rounds, a, b))
+                row, rounds, a, b = queues.pieces(source, begin, begin + tokens)
                 place = queues.place(source[row], a, rounds)
                 found = []
                 while len(row):

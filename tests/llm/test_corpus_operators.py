@@ -160,6 +160,21 @@ def test_packing_places_every_token_once(spark):
         assert all(n & (n - 1) == 0 for n in lengths.sum())
 
 
+@pytest.mark.parametrize("sources, tiny", [(5000, 1.0), (2, 5e-7), (3, 0.0)])
+def test_small_shares_cost_no_more_than_others(sources, tiny):
+    """Each token has its own place, and a source's pieces are bounded by its tokens, not by the rounds."""
+    rng = np.random.default_rng(1)
+    lengths = rng.integers(1, 300, sources)
+    lengths[0] = 5000
+    weights = np.append(np.ones(sources - 1), tiny)
+    queues = packing.RoundRobin(lengths, weights, 2048)
+    row, rounds, a, b = queues.pieces(np.arange(sources), np.zeros(sources, dtype=np.int64), lengths)
+    assert len(row) <= lengths.sum() // packing.SHORTEST_RUN + 2 * sources + 10
+    place = queues.place(row, a, rounds)
+    taken = np.sort(np.repeat(place - np.cumsum(b - a) + (b - a), b - a) + np.arange((b - a).sum()))
+    assert (taken == np.arange(lengths.sum())).all()
+
+
 def test_mix_keeps_every_source_within_a_block(spark):
     rows = documents(spark, ["x" * 99] * 3000, source=lambda i: None if i % 10 == 0 else "a" if i % 10 < 7 else "b")
     mixed = mixing.mix_sources(rows, {"a": 0.6, "b": 0.3, "": 0.1}, block_characters=1000).toPandas()
@@ -337,3 +352,18 @@ def test_empty_tables(spark):
     path = scratch_path(spark, "archive")
     warc.write_archives(pages, path)
     assert warc.read_archives(spark, path).count() == 0
+
+
+def test_templates_are_shared_at_every_level(spark):
+    """Names in the middle of a path do not keep their pages apart; a segment blocked far more often does."""
+    rules = [url_filter.Rule("block", "a.org", "/user/alice/photos"), url_filter.Rule("allow", "a.org", "/user/alice/notes")]
+    rules += [url_filter.Rule("block", "a.org", "/ads/"), url_filter.Rule("allow", "a.org", "/docs/")]
+    names = ["alice", "bob", *(f"{a}{b}x" for a in "abcdefgh" for b in "abcdefgh")]
+    urls = [f"http://a.org/user/{n}/{kind}/{i}" for n in names for kind in ("photos", "notes") for i in range(20 if n == "alice" else 1)]
+    urls += [f"http://a.org/{kind}/x" for kind in ("ads", "docs") for _ in range(50)] + ["http://a.org/" + "deep/" * 30]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {urls[r.page_id]: r for r in url_filter.judge_urls(pages, rules).collect()}
+    of = lambda path: got["http://a.org/" + path]
+    assert of("user/alice/photos/0").template == of("user/bob/photos/0").template == "a.org/user/*/photos/*"
+    assert (of("user/bob/photos/0").verdict, of("user/bob/notes/0").verdict) == ("block", "allow")
+    assert of("ads/x").template != of("docs/x").template and len(got) == len(set(urls))
