@@ -52,9 +52,9 @@ def latest_run_status(events: DataFrame, jobs: tuple[str, ...]) -> DataFrame:
 
 
 def recent_refresh_runs(events: DataFrame, n: int) -> DataFrame:
-    """The latest ``n`` compartment refresh runs, newest start first."""
+    """The latest ``n`` compartment refresh runs, by descending run id."""
     runs = run_state(events).where(F.col("job_name") == JOB_REFRESH)
-    top = top_n_positions(runs, [F.col("run_start_ts").desc(), F.col("run_id").desc()], n)
+    top = top_n_positions(runs, [F.col("run_id").desc()], n)
     return top.select("pos", "run_id", "status", "rows_loaded", "run_start_ts", "run_end_ts", "error_message")
 
 

@@ -97,10 +97,10 @@ FROM runs WHERE job_name IN ('load_cost_files', 'refresh_compartments', 'refresh
 
 RECENT_REFRESH_RUNS_SQL = f"""
 WITH {_RUNS}
-SELECT CAST(row_number() OVER (ORDER BY run_start_ts DESC NULLS LAST, run_id DESC) AS INTEGER) AS pos,
+SELECT CAST(row_number() OVER (ORDER BY run_id DESC) AS INTEGER) AS pos,
   run_id, status, rows_loaded, run_start_ts, run_end_ts, error_message
 FROM runs WHERE job_name = 'refresh_compartments'
-ORDER BY run_start_ts DESC NULLS LAST, run_id DESC LIMIT 5
+ORDER BY run_id DESC LIMIT 5
 """
 
 RUN_HISTORY_SQL = f"""
