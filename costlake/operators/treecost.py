@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlake.functions import charge_day, month_of, zero_if_null
@@ -80,6 +80,44 @@ def top_level_compartment_cost(
     )
 
 
+def charge_back_shared_cost(
+    lines: DataFrame, walked: Walk, dimension: DataFrame, node_rows: int, shared_name: str
+) -> DataFrame:
+    """Monthly bill of every business unit: its own cost and its part of what no unit owns.
+
+    Business units are the top-level compartments not named ``shared_name``.  All other lines
+    form a pool, which the units with a positive own cost share in proportion to it.
+    Where no unit has one, the pool keeps a row without a unit, so that the bills
+    of a month and currency always add up to the cost of its lines.
+    """
+    bill = ["month", "BillingCurrency"]
+    per_node = lines.groupBy(
+        month_of(charge_day("ChargePeriodStart")).alias("month"), "BillingCurrency", "oci_CompartmentId"
+    ).agg(F.sum(zero_if_null("EffectiveCost")).alias("_cost"))
+    names = dimension.select(F.col("compartment_ocid").alias("unit_ocid"), F.col("name").alias("unit_name"))
+    below = walked.reached.where("hierarchy_level >= 1").select(
+        F.col("compartment_ocid").alias("_id"), F.col("chain")[1].alias("unit_ocid")
+    )
+    owners = below.join(names, "unit_ocid").where(~F.col("unit_name").eqNullSafe(F.lit(shared_name)))
+    owned = per_node.join(bounded_broadcast(owners, node_rows), F.col("oci_CompartmentId") == F.col("_id"), "left")
+    own = owned.groupBy(*bill, "unit_ocid", "unit_name").agg(F.sum("_cost").alias("own_cost"))
+
+    # One row per unit and bill is left, so a bill's rows fit any task.
+    pays = F.col("unit_ocid").isNotNull() & (F.col("own_cost") > 0)
+    whole_bill = Window.partitionBy(*bill)
+    pool = F.coalesce(F.sum(F.when(F.col("unit_ocid").isNull(), F.col("own_cost"))).over(whole_bill), F.lit(0))
+    own = own.withColumn("_pool", pool.cast("double")).withColumn(
+        "_paying", F.sum(F.when(pays, F.col("own_cost"))).over(whole_bill).cast("double")
+    )
+    part = F.when(pays, F.col("_pool") * F.col("own_cost").cast("double") / F.col("_paying"))
+    unowned = F.col("unit_ocid").isNull()
+    return own.where(~unowned | F.col("_paying").isNull()).select(
+        *bill, "unit_ocid", "unit_name",
+        F.when(unowned, F.lit(0)).otherwise(F.col("own_cost")).cast("decimal(38,12)").alias("own_cost"),
+        F.when(unowned, F.col("_pool")).otherwise(F.coalesce(part, F.lit(0.0))).alias("allocated_cost"),
+    )
+
+
 def restated_paths(lines: DataFrame, old_dim: DataFrame, new_dim: DataFrame, node_rows: int) -> DataFrame:
     """Compartments whose lines change path when ``new_dim`` replaces ``old_dim``."""
     per_id = (

@@ -71,6 +71,15 @@ def top_level_compartment_cost(spark: SparkSession, root: str, tenancy: str | No
     return treecost.top_level_compartment_cost(typed_lines(spark, root), walked, comps, n)
 
 
+def charge_back_shared_cost(
+    spark: SparkSession, root: str, shared_name: str = "shared-services", tenancy: str | None = None
+) -> DataFrame:
+    """Monthly chargeback that covers the whole invoice: each unit's own cost and its part of the shared cost."""
+    start(spark)
+    comps, n, walked = _walk_stored(spark, root, tenancy)
+    return treecost.charge_back_shared_cost(typed_lines(spark, root), walked, comps, n, shared_name)
+
+
 def upsert_compartments(
     spark: SparkSession,
     root: str,
@@ -215,6 +224,30 @@ TOP_LEVEL_COMPARTMENT_COST_SQL = (
     f"JOIN compartments c ON c.compartment_ocid = a.ancestor WHERE h.lvl = 1 AND {_DAY} IS NOT NULL GROUP BY 1, 2, 3"
 )
 
+CHARGE_BACK_SHARED_COST_SQL = f"""
+{HIERARCHY_SQL}, {_ANCESTORS}, {TYPED_LINES},
+owners AS (
+  SELECT a.node, c.compartment_ocid AS unit_ocid, c.name AS unit_name
+  FROM anc a JOIN hier h ON h.compartment_ocid = a.ancestor JOIN compartments c ON c.compartment_ocid = a.ancestor
+  WHERE h.lvl = 1 AND c.name IS DISTINCT FROM 'shared-services'
+),
+costs AS (
+  SELECT date_trunc('month', {_DAY})::DATE AS month, BillingCurrency, unit_ocid, unit_name, COALESCE(EffectiveCost, 0) AS cost
+  FROM typed LEFT JOIN owners ON node = oci_CompartmentId
+),
+units AS (SELECT month, BillingCurrency, unit_ocid, unit_name, SUM(cost) AS own FROM costs WHERE unit_ocid IS NOT NULL GROUP BY ALL),
+paying AS (SELECT month, BillingCurrency, SUM(own) AS own FROM units WHERE own > 0 GROUP BY ALL),
+pools AS (SELECT month, BillingCurrency, SUM(cost) AS pool FROM costs WHERE unit_ocid IS NULL GROUP BY ALL)
+SELECT u.month, u.BillingCurrency, unit_ocid, unit_name, CAST(u.own AS DECIMAL(38,12)) AS own_cost,
+  CASE WHEN u.own > 0 THEN COALESCE(pool, 0)::DOUBLE * u.own::DOUBLE / p.own::DOUBLE ELSE 0 END AS allocated_cost
+FROM units u
+LEFT JOIN paying p ON p.month IS NOT DISTINCT FROM u.month AND p.BillingCurrency IS NOT DISTINCT FROM u.BillingCurrency
+LEFT JOIN pools s ON s.month IS NOT DISTINCT FROM u.month AND s.BillingCurrency IS NOT DISTINCT FROM u.BillingCurrency
+UNION ALL
+SELECT month, BillingCurrency, NULL, NULL, 0, pool::DOUBLE FROM pools s WHERE NOT EXISTS (
+  SELECT 1 FROM paying p WHERE p.month IS NOT DISTINCT FROM s.month AND p.BillingCurrency IS NOT DISTINCT FROM s.BillingCurrency)
+"""
+
 _KEPT_LATEST = """
 kept AS (SELECT * FROM compartment_snapshot
          WHERE lifecycle_state = 'ACTIVE' AND (is_accessible IS NULL OR is_accessible <> 0)),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from costlake.plans import audit, files, reports, rollup, runs, stateful, tree
+from costlake.plans import audit, files, outlook, reports, rollup, runs, stateful, tree
 from tests.compare import assert_same
 from tests.conftest import data_folder, duck_for
 
@@ -61,6 +61,8 @@ FAST = [
     (tree.unreachable_compartments, tree.UNREACHABLE_COMPARTMENTS_SQL),
     (tree.cost_by_subtree, tree.COST_BY_SUBTREE_SQL),
     (tree.top_level_compartment_cost, tree.TOP_LEVEL_COMPARTMENT_COST_SQL),
+    (tree.charge_back_shared_cost, tree.CHARGE_BACK_SHARED_COST_SQL),
+    (outlook.cost_anomalies, outlook.COST_ANOMALIES_SQL),
     (tree.upsert_compartments, tree.UPSERT_COMPARTMENTS_SQL),
     (tree.compartments_to_delete, tree.COMPARTMENTS_TO_DELETE_SQL),
     (tree.compartment_changes, tree.COMPARTMENT_CHANGES_SQL),
