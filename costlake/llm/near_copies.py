@@ -204,15 +204,23 @@ def _compared(pairs: DataFrame, docs: DataFrame, shingle_words: int, similarity:
 
 
 def _common_differences(hubs: DataFrame) -> DataFrame:
-    """Per hub, the differences that a share of its members have in common, as seen in some of them.
+    """Per hub, the differences that a share of its members have in common, rarest first.
 
-    They only decide an order of comparison, so a sample of the members is enough.
+    They only decide an order of comparison, so counting them in a sample of the members is enough.
     """
     members = hubs.groupBy("v").agg(F.ceil(F.count(F.lit(1)) / SAMPLED_MEMBERS).alias("every"))
     some = hubs.join(members, "v").where("pmod(xxhash64(u), every) = 0")
     counts = some.select("v", F.explode("differences").alias("key")).groupBy("v", "key").count()
     frequent = counts.where(f"count >= {COMMON_MEMBERS}")
-    return frequent.groupBy("v").agg(F.collect_list("key").alias("common"))
+    ranked = F.array_sort(F.collect_list(F.struct("count", "key")))
+    return frequent.groupBy("v").agg(ranked["key"].alias("common"))
+
+
+def _rarest_first(keys: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """``keys`` with those in ``common`` last, in the order of ``common``; the others keep their order."""
+    by_value = np.argsort(common)
+    place = by_value[np.searchsorted(common, keys, sorter=by_value).clip(max=len(common) - 1)]
+    return keys[np.argsort(np.where(common[place] == keys, place + 1, 0), kind="stable")]
 
 
 def _beside_hubs(compared: DataFrame, similarity: int) -> DataFrame:
@@ -223,7 +231,7 @@ def _beside_hubs(compared: DataFrame, similarity: int) -> DataFrame:
     at most ``T = (100 - s) / (100 + s) * (|x| + |y|)`` of them.  So D(x) and D(y) share at
     least ``(|D(x)| + |D(y)| - T) / 2`` elements, which is more than none when x is too far from
     the hub, and the first shared one, in any fixed order, stands near the front of both.
-    The order puts differences that many members have last, so that few pairs meet.
+    The order goes from rare differences to those that most members have, so that few pairs meet.
     """
     spread = (100 - similarity) / (100 + similarity)
 
@@ -235,8 +243,7 @@ def _beside_hubs(compared: DataFrame, similarity: int) -> DataFrame:
             for row, (size, hub_size, linked) in enumerate(zip(*columns, strict=True)):
                 apart = keys[row].values.to_numpy()
                 if common[row].is_valid:
-                    late = np.isin(apart, common[row].values.to_numpy())
-                    apart = np.concatenate([apart[~late], apart[late]])
+                    apart = _rarest_first(apart, common[row].values.to_numpy())
                 reach = spread * size * (1 + 100 / similarity)
                 room = (len(apart) + spread * max(0, size - hub_size)) / 2 if linked else reach / 2
                 near.append(apart[: int(room) + 2])
