@@ -40,6 +40,7 @@ CROWDED = 8  # members from which a bucket is resolved through a hub
 FILL_TRIES = 64
 SAMPLED_MEMBERS = 256  # members of a hub in which common differences are looked for
 COMMON_MEMBERS = 3  # of these, how many make a difference common
+HUB_PARTS = 32  # parts over which the members of a hub are spread, each with a copy of the hub's text
 
 
 def band_count(similarity: int) -> int:
@@ -197,7 +198,10 @@ def _compared(pairs: DataFrame, docs: DataFrame, shingle_words: int, similarity:
                 )
 
     side = docs.select("doc_id", "text")
-    rows = pairs.join(side.toDF("u", "text_u"), "u").join(side.toDF("v", "text_v"), "v")
+    part = F.when(F.col("via_hub"), F.pmod(F.xxhash64("u"), F.lit(HUB_PARTS))).otherwise(F.lit(0))
+    pairs = stage_table(pairs.withColumn("part", part), "pairs-to-compare")
+    partners = pairs.select("v", "part").distinct().join(side.toDF("v", "text_v"), "v")
+    rows = pairs.join(side.toDF("u", "text_u"), "u").join(partners, ["v", "part"])
     return rows.select("u", "v", "via_hub", "text_u", "text_v").mapInArrow(
         check, "u long, v long, linked boolean, size long, hub_size long, differences array<long>"
     )
