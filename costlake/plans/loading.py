@@ -12,6 +12,7 @@ twice.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
@@ -25,14 +26,14 @@ from costlake.functions import clean
 from costlake.operators.files import pending_files
 from costlake.operators.lines import parsed_cost_lines, with_reject_reason
 from costlake.plans.runlog import logged_run
-from costlake.plans.store import Store, as_of_ntz
+from costlake.plans.store import FAILURES, LEDGER, QUARANTINE, Store, as_of_ntz
 from costlake.operators.joins import bounded_broadcast
 from costlake.schemas import COST_COLUMNS, DEFAULT_REJECT_LIMIT, JOB_LOAD, QUARANTINE_SCHEMA, REJECT_COLUMNS
 from costlake.sources.reports import list_report_files, read_cost_reports
 
 
-# File names of one batch broadcast to filter a lines table: 5000 names of a few
-# hundred bytes each stay far below a megabyte.
+# File names broadcast to filter a lines table: names of a few hundred bytes each stay
+# around ten megabytes.
 BATCH_BROADCAST_LIMIT = 100_000
 
 ERROR_CHARS = 4000
@@ -54,9 +55,9 @@ class LineSource(Protocol):
 class LandedLines:
     """Raw lines already landed as a table, one row per file line.
 
-    The file list of a load is one batch (at most ``max_files_per_batch``
-    names): with that bound it is broadcast, and the lines table is only
-    filtered, never shuffled.
+    The file list of a load is bounded: with that bound it is broadcast, and the
+    lines table is only filtered, never shuffled.  As every read goes over the whole
+    table, a load takes as many batches at once as the broadcast allows.
     """
 
     reads_files = False
@@ -172,8 +173,67 @@ def _read_once(
     if bad:
         store.write_quarantine(batch, rejected.select(*QUARANTINE_SCHEMA.fieldNames()))
     store.commit_ledger(batch, files.select(F.col("object_name").alias("filename"), as_of_ntz(as_of).alias("load_date")))
-    reason = "reject limit exceeded: {} rejected lines, limit {}"
-    return Loaded([batch], int(good or 0), [(name, reason.format(n, reject_limit)) for name, n in failed.items()])
+    return Loaded([batch], int(good or 0), [(name, _over_limit(n, reject_limit)) for name, n in failed.items()])
+
+
+def _over_limit(rejected: int, reject_limit: int) -> str:
+    return f"reject limit exceeded: {rejected} rejected lines, limit {reject_limit}"
+
+
+def load_landed_batches(
+    store: Store, files: DataFrame, source: LineSource, as_of: datetime, reject_limit: int, files_bound: int
+) -> Loaded:
+    """Load several batches of landed lines in one pass over them.
+
+    ``files`` have an ``object_name`` and the place of their batch, from 0 (``batch``).  The writes run in
+    the order of :func:`load_files`, and every batch ends up as if it had been loaded alone.
+    """
+    places = files.agg(F.max("batch")).first()[0] + 1
+    first = store.next_batch_id()
+    batches = list(range(first, first + places))
+    files = files.select("object_name", (F.col("batch") + first).cast("int").alias("batch_id"))
+    dealt = bounded_broadcast(
+        files.groupBy("object_name").agg(F.min("batch_id").alias("batch_id")), files_bound, BATCH_BROADCAST_LIMIT
+    )
+    lines = with_reject_reason(source.lines_of(files, files_bound)).join(dealt, "object_name")
+    store.write_fact_batches(storable(parsed_cost_lines(lines, *[f.name for f in REJECT_COLUMNS], "batch_id")))
+
+    written = store.written_lines(batches)
+    per_file = written.groupBy("batch_id", "_source_file").agg(
+        F.count_if("rejected").alias("bad"), F.count_if(~F.col("rejected")).alias("good")
+    )
+    over = F.col("bad") > reject_limit
+    counts = per_file.groupBy("batch_id").agg(
+        F.sum(F.when(over, 0).otherwise(F.col("bad"))).alias("bad"),
+        F.sum(F.when(over, 0).otherwise(F.col("good"))).alias("good"),
+        F.count_if(over).alias("failed"),
+    ).collect()
+    failed, moved = [], sorted(r["batch_id"] for r in counts if r["failed"])
+    shift = 0
+    if moved:  # leave these batches uncommitted, and commit copies without the failed files
+        failed = [(r["_source_file"], r["bad"], r["batch_id"]) for r in per_file.where(over).toLocalIterator()]
+        names = store.spark.createDataFrame([(name,) for name, _, _ in failed], "object_name string")
+        names = bounded_broadcast(names, len(failed), BATCH_BROADCAST_LIMIT)
+        shift = store.next_batch_id() - moved[0]
+        kept = written.where(F.col("batch_id").isin(moved)).withColumn("batch_id", F.col("batch_id") + shift)
+        store.write_fact_batches(kept.join(names, kept["_source_file"] == names["object_name"], "left_anti"))
+        files = files.join(names, "object_name", "left_anti")
+        number = F.col("batch_id") + F.when(F.col("batch_id").isin(moved), shift).otherwise(0)
+        files = files.withColumn("batch_id", number)
+    final = {b: b + shift if b in set(moved) else b for b in batches}
+    with_rejects = [final[r["batch_id"]] for r in counts if r["bad"]]
+    if with_rejects:
+        rejected = store.written_lines(with_rejects).where("rejected")
+        rejected = rejected.withColumnsRenamed({"_source_file": "object_name", "_line": "line_no"})
+        store.write_batches(QUARANTINE, rejected.select(*QUARANTINE_SCHEMA.fieldNames(), "batch_id"), sorted(with_rejects))
+    ledger = files.select(F.col("object_name").alias("filename"), as_of_ntz(as_of).alias("load_date"), "batch_id")
+    store.write_batches(LEDGER, ledger, sorted(final.values()))
+    told = [(name, _over_limit(n, reject_limit), final[b]) for name, n, b in failed]
+    if told:
+        rows = store.spark.createDataFrame(told, "filename string, error_message string, batch_id int")
+        rows = rows.select("filename", "error_message", as_of_ntz(as_of).alias("error_time"), "batch_id")
+        store.write_batches(FAILURES, rows, sorted({b for _, _, b in told}))
+    return Loaded(sorted(final.values()), sum(r["good"] for r in counts), [(name, error) for name, error, _ in told])
 
 
 def load_files(
@@ -208,6 +268,23 @@ def _failed_apart(store: Store, files: DataFrame) -> list[DataFrame]:
     return [p for p in (part.checkpoint(eager=True) for part in parts) if not p.isEmpty()]
 
 
+def _loads(
+    store: Store, pending: DataFrame, total: int, step: int, source: LineSource, as_of: datetime, reject_limit: int
+) -> Iterator[Loaded]:
+    """Load the ``total`` pending files in batches of ``step``, in the order of their ``load_rank``."""
+    if source.reads_files or total <= step:
+        for first in range(1, total + 1, step):
+            chunk = pending.where(F.col("load_rank").between(first, first + step - 1))
+            for files in _failed_apart(store, chunk) if source.reads_files else [chunk]:
+                yield load_files(store, files, source, as_of, reject_limit, files_bound=min(step, total))
+        return
+    together = step * max(BATCH_BROADCAST_LIMIT // step, 1)
+    for first in range(1, total + 1, together):
+        chunk = pending.where(F.col("load_rank").between(first, first + together - 1))
+        chunk = chunk.select("object_name", F.floor((F.col("load_rank") - first) / step).alias("batch"))
+        yield load_landed_batches(store, chunk, source, as_of, reject_limit, files_bound=min(together, total))
+
+
 def load_cost_files(
     store: Store,
     objects: DataFrame,
@@ -221,7 +298,8 @@ def load_cost_files(
 
     Files are taken oldest first, at most ``max_files_per_batch`` per batch
     when set, so a long backfill commits in bounded steps and a restart
-    resumes after the last committed one.  Files that failed before are read
+    resumes after the last committed one.  Lines that lie in a table are read for
+    many batches at once.  Files that failed before are read
     apart from the others, so that a lasting damage does not hold up every run.
     """
     batches: list[int] = []
@@ -230,12 +308,9 @@ def load_cost_files(
         total = pending.count()
         step = max_files_per_batch or max(total, 1)
         stored_rows = 0
-        for first in range(1, total + 1, step):
-            chunk = pending.where(F.col("load_rank").between(first, first + step - 1))
-            for files in _failed_apart(store, chunk) if source.reads_files else [chunk]:
-                loaded = load_files(store, files, source, as_of, reject_limit, files_bound=min(step, total))
-                batches += loaded.batches
-                stored_rows += loaded.lines
+        for loaded in _loads(store, pending, total, step, source, as_of, reject_limit):
+            batches += loaded.batches
+            stored_rows += loaded.lines
         run.rows_loaded = stored_rows
     return batches
 

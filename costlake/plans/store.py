@@ -207,7 +207,7 @@ class Store:
               for w in ("files_loaded", "lines_stored", "lines_quarantined", "files_failed")]
         )
 
-    # Writes of one load batch, in commit order.
+    # Writes of load batches, in commit order.
 
     def write_fact(self, batch: int, lines: DataFrame) -> None:
         """Write a batch's lines by charge day, those with a reject reason apart from the others.
@@ -224,6 +224,12 @@ class Store:
             "errorifexists"
         ).parquet(self.path(FACT, f"batch_id={batch}"))
 
+    def write_fact_batches(self, lines: DataFrame) -> None:
+        """Write the lines of several new batches in one job, each to its ``batch_id``, laid out as by :meth:`write_fact`."""
+        parts = ["batch_id", "rejected", "charge_day"]
+        lines = lines.withColumn("rejected", F.col("first_long_field").isNotNull())
+        lines.hint("rebalance", *parts).write.partitionBy(*parts).mode("append").parquet(self.path(FACT))
+
     def write_quarantine(self, batch: int, rejected: DataFrame) -> None:
         rejected.write.mode("errorifexists").parquet(self.path(QUARANTINE, f"batch_id={batch}"))
 
@@ -238,6 +244,16 @@ class Store:
             "errorifexists"
         ).parquet(self.path(LEDGER, f"batch_id={batch}"))
 
+    def write_batches(self, table: str, rows: DataFrame, batches: list[int]) -> None:
+        """Write the quarantine, failure or ledger rows of several new batches in one job, then finish batch after batch.
+
+        ``rows`` have a ``batch_id``.  As each batch gets its own success marker, a crash on the way
+        leaves whole batches only.
+        """
+        rows.hint("rebalance", "batch_id").write.partitionBy("batch_id").mode("append").parquet(self.path(table))
+        for batch in batches:
+            fs.mark_committed(self.spark, self.path(table, f"batch_id={batch}"))
+
     # The versioned dimension.
 
     def dimension_versions(self) -> list[int]:

@@ -32,6 +32,12 @@ def committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def mark_committed(spark: SparkSession, path: str) -> None:
+    """Leave the success marker of a finished write in the folder ``path``."""
+    fs, p = _fs_and_path(spark, path.rstrip("/") + "/_SUCCESS")
+    fs.create(p).close()
+
+
 def files_below(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
     """Name relative to ``path`` and modification time in milliseconds of every file below it."""
     fs, p = _fs_and_path(spark, path)

@@ -73,6 +73,36 @@ def test_load_is_exactly_once_and_isolates_failures(spark):
     assert sorted(e.rows_loaded for e in events) == [0, 2]
 
 
+def test_many_batches_are_loaded_in_one_pass_over_the_lines(spark):
+    """Seven files in batches of two: rejects, a failed file and an empty one, each counted in its own batch."""
+    store = _store(spark, "batches-test")
+    names = [f"{i}.csv.gz" for i in range(7)]
+    objs = _objects(spark, [(name, AS_OF - timedelta(hours=9 - i)) for i, name in enumerate(names)])
+    long = "x" * 4001
+    raw = raw_lines(spark, [
+        {**line(ChargeDescription=text), "object_name": names[i], "line_no": n}
+        for i, texts in enumerate([["a"], ["b", long], [long, long, "c"], ["d", "e"], [], ["f"], [long, long]])
+        for n, text in enumerate(texts)
+    ])
+    reads = []
+
+    class Counted(loading.LandedLines):
+        def lines_of(self, files, files_bound=None):
+            reads.append(files_bound)
+            return super().lines_of(files, files_bound)
+
+    batches = loading.load_cost_files(store, objs, Counted(raw), AS_OF, 1, reject_limit=1, max_files_per_batch=2)
+    assert len(reads) == 1 and len(set(batches)) == 4
+    report = {r.batch_id: r for r in store.batch_report().collect()}
+    told = sorted((r.files_loaded, r.lines_stored, r.lines_quarantined, r.files_failed) for b, r in report.items() if b in batches)
+    assert told == [(0, 0, 0, 1), (1, 2, 0, 1), (2, 1, 0, 0), (2, 2, 1, 0)]
+    assert {r.filename for r in store.ledger().collect()} == set(names) - {names[2], names[6]}
+    assert sorted(r.ChargeDescription for r in store.cost_lines(batches).collect()) == list("abdef")
+    assert sorted(r.filename for r in store.failures().collect()) == [names[2], names[6]]
+    again = loading.load_cost_files(store, objs, Counted(raw), AS_OF, 1, reject_limit=1, max_files_per_batch=1)
+    assert store.cost_lines(again).count() == 0 and store.failures().count() == 4
+
+
 class _CrashBeforeLedger(Store):
     def commit_ledger(self, batch, files):
         raise RuntimeError("made-up crash for the test")
