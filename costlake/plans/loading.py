@@ -4,8 +4,8 @@ A load takes the report files in the look-back window that the ledger does
 not hold yet and reads each of them once: every line is checked against the
 column widths, typed and written, rejected ones apart from the others.  A file
 with more rejected lines than the reject limit fails as a whole.  If a file
-cannot be read, its batch is halved until the damaged file stands alone and
-the others have loaded.  A batch's lines become visible only when its ledger
+cannot be read, the damaged files of its batch are found and the others load
+without them.  A batch's lines become visible only when its ledger
 rows are written, so a rerun or a restart after a crash never stores a file
 twice.
 """
@@ -29,7 +29,7 @@ from costlake.plans.runlog import logged_run
 from costlake.plans.store import FAILURES, LEDGER, QUARANTINE, Store, as_of_ntz
 from costlake.operators.joins import bounded_broadcast
 from costlake.schemas import COST_COLUMNS, DEFAULT_REJECT_LIMIT, JOB_LOAD, QUARANTINE_SCHEMA, REJECT_COLUMNS
-from costlake.sources.reports import list_report_files, read_cost_reports
+from costlake.sources.reports import damaged_reports, list_report_files, read_cost_reports
 
 
 # File names broadcast to filter a lines table: names of a few hundred bytes each stay
@@ -37,12 +37,13 @@ from costlake.sources.reports import list_report_files, read_cost_reports
 BATCH_BROADCAST_LIMIT = 100_000
 
 ERROR_CHARS = 4000
+UNREADABLE = "cannot be read as a gzip report: "
 
 
 class LineSource(Protocol):
     """Where raw lines come from: ``object_name``, ``line_no`` and the 49 text fields."""
 
-    #: True if a single file can make a read fail, so that a failed batch is worth halving.
+    #: True if a single file can make a read fail, so that the others are worth another try.
     reads_files: bool
 
     def lines_of(self, files: DataFrame, files_bound: int | None = None) -> DataFrame:
@@ -51,6 +52,9 @@ class LineSource(Protocol):
         ``files_bound``, when given, is an upper bound of the listed files.
         """
 
+    def damaged(self, names: list[str]) -> dict[str, str]:
+        """The named files that certainly cannot be read, each with what is wrong; only asked if ``reads_files``."""
+
 
 class LandedLines:
     """Raw lines already landed as a table, one row per file line.
@@ -92,6 +96,9 @@ class ReportFiles:
             F.col("_source_file").alias("object_name"), F.col("_line").alias("line_no"), *COST_COLUMNS
         )
 
+    def damaged(self, names: list[str]) -> dict[str, str]:
+        return damaged_reports(self.spark, self.root, names)
+
 
 def storable(typed: DataFrame) -> DataFrame:
     """Typed lines with the ``charge_day`` storage partition (lenient: a bad prefix goes to NULL)."""
@@ -125,7 +132,7 @@ def _problem(error: Exception) -> str:
     """The error and its causes, without stack traces."""
     lines = [line.strip() for line in str(error).splitlines()]
     told = [line for line in lines if line and not line.startswith(("at ", "... ", "JVM stacktrace"))]
-    return "cannot be read as a gzip report: " + " ".join(dict.fromkeys(told))
+    return UNREADABLE + " ".join(dict.fromkeys(told))
 
 
 def _read_once(
@@ -134,7 +141,8 @@ def _read_once(
     """Read every listed file once and commit those that can be loaded.
 
     The lines are written in one pass, and all that follows reads back a few of
-    their columns.  If the read fails, the files are split in half and each half is tried on its own.
+    their columns.  If the read fails, all files are checked at once and those that are not damaged are
+    read again.  Only if the check finds none are the files split in half and each half tried on its own.
     """
     batch = store.next_batch_id()
     try:
@@ -146,15 +154,20 @@ def _read_once(
         names = sorted(r[0] for r in files.select("object_name").toLocalIterator())
         if len(names) == 1:
             return Loaded([], 0, [(names[0], _problem(error))])
-        middle = len(names) // 2
-        halves = [
+        damaged = source.damaged(names)
+        sound, middle = [n for n in names if n not in damaged], len(names) // 2
+        parts = [sound] if damaged else [names[:middle], names[middle:]]
+        tries = [
             _read_once(
                 store, store.spark.createDataFrame([(n,) for n in part], "object_name string"),
                 source, reject_limit, as_of, len(part),
             )
-            for part in (names[:middle], names[middle:])
+            for part in parts if part
         ]
-        return Loaded(*(a + b for a, b in zip(*[(h.batches, h.lines, h.failures) for h in halves])))
+        failures = [(name, UNREADABLE + what) for name, what in damaged.items()]
+        return Loaded(
+            [b for t in tries for b in t.batches], sum(t.lines for t in tries), failures + [f for t in tries for f in t.failures]
+        )
 
     written = store.written_lines([batch])
     per_file = written.groupBy("_source_file").agg(F.count_if("rejected").alias("bad"), F.count_if(~F.col("rejected")).alias("good"))

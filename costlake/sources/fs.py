@@ -42,7 +42,12 @@ def files_below(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
     """Name relative to ``path`` and modification time in milliseconds of every file below it."""
     fs, p = _fs_and_path(spark, path)
     root = fs.makeQualified(p).toString().rstrip("/") + "/"
-    found = fs.listFiles(p, True)
-    while found.hasNext():
-        status = found.next()
-        yield status.getPath().toString()[len(root):], status.getModificationTime()
+    folders = [p]
+    while folders:  # a recursive listing would look up the permissions of every local file in a process of its own
+        found = fs.listStatusIterator(folders.pop())
+        while found.hasNext():
+            status = found.next()
+            if status.isDirectory():
+                folders.append(status.getPath())
+            else:
+                yield status.getPath().toString()[len(root):], status.getModificationTime()

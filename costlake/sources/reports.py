@@ -6,10 +6,12 @@ import csv
 import gzip
 import io
 import re
+import zlib
 from collections.abc import Iterator
 from itertools import islice
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,9 @@ from costlake.sources import fs
 REPORT_SUFFIX = ".csv.gz"
 LISTING_PAGE = 20_000
 
+# Larger report files are not checked for damage, as each is held in memory for that.
+CHECKED_BYTES = 64 << 20
+
 _RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in COST_COLUMNS])
 
 _PAGE_RECORD = T.ArrayType(T.StructType([
@@ -172,6 +177,43 @@ def read_cost_reports(spark: SparkSession, root: str, names: list[str] | None =
     return out.select(*COST_COLUMNS, "_source_file", "_line")
 
 
+def damaged_reports(spark: SparkSession, root: str, names: list[str]) -> dict[str, str]:
+    """What is wrong with those of the named files below ``root`` that are missing or no whole gzip stream.
+
+    All files are checked in one job, so the time does not depend on how many are damaged.
+    Empty files count as sound, and files above ``CHECKED_BYTES`` are passed over.
+    """
+    base = root.rstrip("/")
+    there = [n for n in names if fs.exists(spark, f"{base}/{n}")]
+    found = dict.fromkeys(set(names).difference(there), "the file does not exist")
+    if not there:
+        return found
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wrong = []
+            for content in batch.column("content"):
+                data, at, stream, problem = memoryview(content.as_buffer()), 0, None, None
+                while at < len(data) and problem is None:
+                    stream = stream or zlib.decompressobj(wbits=zlib.MAX_WBITS | 32)
+                    piece = data[at : at + (1 << 16)]
+                    try:
+                        stream.decompress(piece)
+                    except zlib.error as error:
+                        problem = str(error)
+                    at += len(piece) - len(stream.unused_data)
+                    if stream.eof:  # another stream may follow in the same file
+                        stream = None
+                wrong.append(problem or ("the gzip stream ends too early" if stream else None))
+            yield pa.RecordBatch.from_arrays([batch.column("name"), pa.array(wrong, pa.string())], names=["name", "problem"])
+
+    files = spark.read.format("binaryFile").load([f"{base}/{n}" for n in there])
+    files = files.where(F.col("length").between(1, CHECKED_BYTES)).select(relative_name("path", root).alias("name"), "content")
+    broken = files.mapInArrow(check, "name string, problem string").where("problem IS NOT NULL")
+    asked = set(there)
+    return found | {r["name"]: r["problem"] for r in broken.toLocalIterator() if r["name"] in asked}
+
+
 def whole_pages(spark: SparkSession, pages: str) -> DataFrame:
     """The landed pages with their ``records``; reading them fails if any is not a complete JSON array.
 

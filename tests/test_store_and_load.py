@@ -209,6 +209,29 @@ def test_damaged_files_stand_alone_and_the_others_load(spark):
     assert sorted(failed) == sorted(["cut.csv.gz", "gone.csv.gz", "text.csv.gz"] * 2)
 
 
+def test_damaged_files_are_found_together(spark):
+    """Eight damaged files among twelve cost one more read, not several for each of them."""
+    folder = tempfile.mkdtemp(prefix="reports-")
+    for i in range(12):
+        path = _write_report(folder, f"{i}.csv.gz", [[str(k)] * 49 for k in range(50)])
+        if i % 3:
+            os.truncate(path, os.path.getsize(path) // 2)  # made-up damage
+    with open(os.path.join(folder, "0.csv.gz"), "ab") as fh:
+        fh.write(gzip.compress(b'"more"\n'))  # a second gzip stream in one file is sound
+    reads = []
+
+    class Counted(loading.ReportFiles):
+        def lines_of(self, files, files_bound=None):
+            reads.append(files.count())
+            return super().lines_of(files, files_bound)
+
+    store = _store(spark, "together-test")
+    loading.load_cost_files(store, reports.list_report_files(spark, folder), Counted(spark, folder), AS_OF, days_back=10_000)
+    assert reads == [12, 4]
+    assert {r.filename for r in store.ledger().collect()} == {f"{i}.csv.gz" for i in range(0, 12, 3)}
+    assert store.cost_lines().count() == 201 and store.failures().count() == 8
+
+
 def test_each_report_file_is_read_once(spark, capsys):
     """The lines are written as they are read: no join or shuffle of whole lines by file name."""
     folder = tempfile.mkdtemp(prefix="reports-")
