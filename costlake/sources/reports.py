@@ -10,6 +10,7 @@ import zlib
 from collections.abc import Iterator
 from itertools import islice
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,25 +73,47 @@ def list_report_files(spark: SparkSession, root: str, page_files: int = LISTING_
     return listing.select("object_name", F.timestamp_millis("_millis").alias("last_modified"))
 
 
-def _number_lines(rows: DataFrame, files: int | None) -> DataFrame:
+def _number_lines(rows: DataFrame, files: int) -> DataFrame:
     """Add ``_line``, the 1-based position of each row within its file.
 
     A gzip file is not splittable, so each file is read whole by one task in
     file order; row ids increase along a task, and a row's line number is its
     id minus the first id of its file.  The first-id table has one row per
-    file: it is broadcast when the file count is known to be small.
+    file: it is broadcast when the files are few.
     """
     with_id = rows.withColumn("_rid", F.monotonically_increasing_id())
     first = with_id.groupBy("_source_file").agg(F.min("_rid").alias("_first"))
-    if files is not None:
-        first = bounded_broadcast(first, files)
     return (
-        with_id.join(first, "_source_file")
+        with_id.join(bounded_broadcast(first, files), "_source_file")
         .withColumn("_line", (F.col("_rid") - F.col("_first") + 1).cast("bigint"))
         .drop("_rid", "_first")
     )
 
 
+def _number_lines_in_place(rows: DataFrame) -> DataFrame:
+    """Add ``_line`` as :func:`_number_lines` does, for any number of files: rows are counted as they are read.
+
+    No line leaves the task that read it, so a task never holds more than the files it was given.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, seen = None, 0
+        for batch in batches:
+            if not len(batch):
+                continue
+            files = batch.column("_source_file")
+            codes = files.dictionary_encode().indices.to_numpy()
+            begins = np.flatnonzero(np.diff(codes, prepend=-1))
+            at = np.arange(len(batch))
+            line = at - np.repeat(begins, np.diff(begins, append=len(batch))) + 1
+            if files[0].as_py() == last:
+                line[: begins[1] if len(begins) > 1 else len(batch)] += seen
+            last, seen = files[-1].as_py(), int(line[-1])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(line, pa.int64())], names=[*batch.schema.names, "_line"])
+
+    return rows.mapInArrow(count, T.StructType(rows.schema.fields + [T.StructField("_line", T.LongType())]))
+
+
 def _spark_csv(spark: SparkSession, root: str, paths: list[str] | None) -> DataFrame:
     reader = (
         spark.read.schema(_RAW_SCHEMA)
@@ -157,7 +180,7 @@ def read_cost_reports(spark: SparkSession, root: str, names: list[str] | None =
     the reports, have no lines.
     """
     if names is None:
-        parts = [_number_lines(_spark_csv(spark, root, None), None), _python_csv(spark, root, None)]
+        parts = [_number_lines_in_place(_spark_csv(spark, root, None)), _python_csv(spark, root, None)]
     else:
         base = root.rstrip("/")
         native = [f"{base}/{n}" for n in names if n.endswith(REPORT_SUFFIX)]

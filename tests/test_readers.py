@@ -92,3 +92,20 @@ def test_reports_are_read_beside_other_files(spark):
     rows = reports.read_cost_reports(spark, folder)
     got = {tuple(r) for r in rows.select(rows.columns[0], "_source_file", "_line").collect()}
     assert got == {("a.csv.gz", "a.csv.gz", 1), ("b.data", "b.data", 1)}
+
+
+def test_lines_of_a_whole_folder_stay_where_they_are_read(spark, capsys):
+    """Lines are numbered per file over many batches, without a shuffle or a join of whole lines."""
+    folder = tempfile.mkdtemp(prefix="reports-")
+    counts = {"a.csv.gz": 25_000, "b.csv.gz": 1, "c/d.csv.gz": 12_000, "e.csv.gz": 0}
+    os.makedirs(os.path.join(folder, "c"))
+    for name, lines in counts.items():
+        with gzip.open(os.path.join(folder, name), "wt", encoding="utf-8") as fh:
+            fh.write("header\n" + "".join(f"{i}\n" for i in range(1, lines + 1)))
+    rows = reports.read_cost_reports(spark, folder)
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Exchange" not in plan
+    found = rows.where(F.col(rows.columns[0]) == F.col("_line").cast("string")).groupBy("_source_file").count().collect()
+    assert {r[0]: r[1] for r in found} == {name: lines for name, lines in counts.items() if lines}
+    assert rows.count() == sum(counts.values())
