@@ -52,17 +52,26 @@ def _blocks(docs: DataFrame, block_characters: int) -> DataFrame:
     )
 
 
-def target_weights(docs: DataFrame, weights: dict[str, float] | None = None, flatten: float = 0.7) -> DataFrame:
+def target_weights(
+    docs: DataFrame, weights: dict[str, float] | None = None, flatten: float = 0.7, lift: str | None = None
+) -> DataFrame:
     """``mix_source, size, weight``: characters and target weight of every source; the weights add up to 1.
 
     ``weights`` names the weight of each source.  Without it a source weighs its number of
-    characters to the power ``flatten``, which lifts small sources.  Sources that ``weights`` does
-    not name share a thousandth of the mix.
+    characters to the power ``flatten``, which lifts small sources.  With ``lift``, say the language, the
+    power is taken for each value of that column and summed up, which also lifts the sources of
+    small languages.  Sources that ``weights`` does not name share a thousandth of the mix.
     """
     name = F.coalesce("source", F.lit("")).alias("mix_source")
-    sizes = docs.groupBy(name).agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 1).alias("size"))
+    characters = F.sum(F.coalesce(F.length("text"), F.lit(0)) + 1).alias("size")
     everything = Window.partitionBy()
     weight: Column = F.pow("size", F.lit(flatten))
+    if lift is None:
+        sizes = docs.groupBy(name).agg(characters)
+    else:  # summed as decimals, so that the order of the values does not matter
+        lifted = F.sum(weight.cast("decimal(28,6)")).cast("double").alias("lifted")
+        sizes = docs.groupBy(name, F.col(lift)).agg(characters).groupBy("mix_source").agg(F.sum("size").alias("size"), lifted)
+        weight = F.col("lifted")
     if weights is not None:
         known = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair))
         named = F.coalesce(F.try_element_at(known, F.col("mix_source")).cast("double"), F.lit(0.0))
@@ -116,22 +125,25 @@ def schedule(targets: DataFrame, block_characters: int) -> DataFrame:
 
 
 def mix_sources(
-    docs: DataFrame, weights: dict[str, float] | None = None, flatten: float = 0.7, block_characters: int = 100_000
+    docs: DataFrame, weights: dict[str, float] | None = None, flatten: float = 0.7, block_characters: int = 100_000,
+    lift: str | None = None,
 ) -> DataFrame:
     """Every document with its place in the mix; sorting by ``mix_slot, mix_offset`` gives the mix.
 
-    ``weights`` and ``flatten`` set the sources' shares as in :func:`target_weights`.  Null sources
+    ``weights``, ``flatten`` and ``lift`` set the sources' shares as in :func:`target_weights`.  Null sources
     count as one source with an empty name, null texts as empty.  Input columns named like
     the added ones are replaced.
     """
-    slots = stage_table(schedule(target_weights(docs, weights, flatten), block_characters), "mix-schedule")
+    slots = stage_table(schedule(target_weights(docs, weights, flatten, lift), block_characters), "mix-schedule")
     placed = _blocks(docs, block_characters).join(slots, ["mix_source", "mix_block"])
     kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in PLACE_COLUMNS]
     return placed.select(*kept, *PLACE_COLUMNS)
 
 
-def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, flatten: float = 0.7) -> DataFrame:
+def in_mixed_order(
+    docs: DataFrame, weights: dict[str, float] | None = None, flatten: float = 0.7, lift: str | None = None
+) -> DataFrame:
     """All documents, columns unchanged, laid out so that reading them in order reads the mix."""
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    mixed = mix_sources(docs, weights, flatten).repartitionByRange(n, "mix_slot", "mix_offset")
+    mixed = mix_sources(docs, weights, flatten, lift=lift).repartitionByRange(n, "mix_slot", "mix_offset")
     return mixed.sortWithinPartitions("mix_slot", "mix_offset").select(docs.columns)
