@@ -10,12 +10,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from costlake.llm import digests, language, line_dedup, mixing, near_copies, packing, quality, toxicity, url_filter, warc
 from costlake.llm.sampling import labelled_texts
-from costlake.session import scratch_path
+from costlake.session import scratch_path, ship_package
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, key string"
 
@@ -100,6 +101,18 @@ def kept_lines(texts, ids):
     return {i: "\n".join(x for x in (texts[i] or "").split("\n") if not drop(i, key(x))) for i in ids}
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    ship_package(spark)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["bytes"])
+
+    rows = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1_000_000).alias("text"))
+    found = [r["bytes"] for r in rows.mapInArrow(sizes, "bytes long").collect()]
+    assert sum(found) >= 40_000_000 and max(found) < 8_000_000
+
+
 def test_line_index_inserts_and_deletes(spark):
     texts = made_up_texts()
     docs = documents(spark, texts)
