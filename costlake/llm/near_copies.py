@@ -41,6 +41,8 @@ FILL_TRIES = 64
 SAMPLED_MEMBERS = 256  # members of a hub in which common differences are looked for
 COMMON_MEMBERS = 3  # of these, how many make a difference common
 HUB_PARTS = 32  # parts over which the members of a hub are spread, each with a copy of the hub's text
+ID_BITS = 16  # bits of a bitmap per document id that it marks; about one in so many other ids passes too
+MOST_BITS = 1 << 26  # of a bitmap, so that it can always be broadcast
 
 
 def band_count(similarity: int) -> int:
@@ -134,6 +136,20 @@ def sketches(docs: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
     )
 
 
+def _needed(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``rows`` of the documents in ``pairs`` (``u, v``), and of a few others.
+
+    Most documents are in no pair.  A bitmap of hashed ids drops them where they are read,
+    so that a join with the pairs moves the texts and sketches of the others only.
+    """
+    ids = pairs.select(F.col("u").alias("doc_id")).distinct().union(pairs.select("v").distinct()).distinct()
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(min(ID_BITS * max(ids.count(), 1), MOST_BITS)))
+    word, bit = F.floor(place / 64).alias("word"), (place % 64).cast("int").alias("bit")
+    marks = ids.select(word, bit).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("marks"))
+    found = rows.select("*", word, bit).join(F.broadcast(marks), "word").where("getbit(marks, bit) = 1")
+    return found.select(rows.columns)
+
+
 def _promising(pairs: DataFrame, known: DataFrame, similarity: int) -> DataFrame:
     """Pairs ``(u, v)`` whose estimated similarity does not rule the threshold out."""
     size = band_count(similarity) * BAND_ROWS
@@ -152,7 +168,8 @@ def _promising(pairs: DataFrame, known: DataFrame, similarity: int) -> DataFrame
             good = estimated_similarity(a, b, n_u, n_v) >= least
             yield batch.select(["u", "v"]).filter(pa.array(good))
 
-    side = known.select("doc_id", "registers", "n_shingles")
+    pairs = stage_table(pairs, "likely-pairs")
+    side = _needed(known.select("doc_id", "registers", "n_shingles"), pairs)
     left = side.toDF("u", "regs_u", "n_u")
     right = side.toDF("v", "regs_v", "n_v")
     near_sizes = F.expr(f"100 * least(n_u, n_v) >= {similarity} * greatest(n_u, n_v)")
@@ -197,9 +214,9 @@ def _compared(pairs: DataFrame, docs: DataFrame, shingle_words: int, similarity:
                     names=["u", "v", "linked", "size", "hub_size", "differences"],
                 )
 
-    side = docs.select("doc_id", "text")
     part = F.when(F.col("via_hub"), F.pmod(F.xxhash64("u"), F.lit(HUB_PARTS))).otherwise(F.lit(0))
     pairs = stage_table(pairs.withColumn("part", part), "pairs-to-compare")
+    side = _needed(docs.select("doc_id", "text"), pairs)
     partners = pairs.select("v", "part").distinct().join(side.toDF("v", "text_v"), "v")
     rows = pairs.join(side.toDF("u", "text_u"), "u").join(partners, ["v", "part"])
     return rows.select("u", "v", "via_hub", "text_u", "text_v").mapInArrow(

@@ -101,6 +101,15 @@ def kept_lines(texts, ids):
     return {i: "\n".join(x for x in (texts[i] or "").split("\n") if not drop(i, key(x))) for i in ids}
 
 
+def test_only_texts_in_pairs_are_kept_for_comparison(spark):
+    docs = documents(spark, [f"text {i}" for i in range(2000)])
+    ids = [r.doc_id for r in docs.select("doc_id").orderBy("doc_id").collect()]
+    pairs = spark.createDataFrame([(ids[i], ids[i + 1]) for i in range(0, 200, 10)], "u long, v long")
+    kept = [r.doc_id for r in near_copies._needed(docs, pairs).collect()]
+    assert {i for pair in pairs.collect() for i in pair} <= set(kept)
+    assert len(kept) == len(set(kept)) < 400
+
+
 def test_long_texts_reach_python_in_small_batches(spark):
     ship_package(spark)
 
