@@ -40,7 +40,7 @@ from costlake.schemas import (
     typed_line_schema,
 )
 from costlake.operators.joins import bounded_broadcast
-from costlake.session import checkpoint_root
+from costlake.session import checkpoint_root, wide_rows
 from costlake.sources import fs
 
 FACT = "cost_lines"
@@ -220,15 +220,17 @@ class Store:
             if field.name not in lines.columns:
                 lines = lines.withColumn(field.name, F.lit(None).cast(field.dataType))
         lines = lines.withColumn("rejected", F.col("first_long_field").isNotNull())
-        lines.hint("rebalance", "rejected", "charge_day").write.partitionBy("rejected", "charge_day").mode(
-            "errorifexists"
-        ).parquet(self.path(FACT, f"batch_id={batch}"))
+        with wide_rows(self.spark):
+            lines.hint("rebalance", "rejected", "charge_day").write.partitionBy("rejected", "charge_day").mode(
+                "errorifexists"
+            ).parquet(self.path(FACT, f"batch_id={batch}"))
 
     def write_fact_batches(self, lines: DataFrame) -> None:
         """Write the lines of several new batches in one job, each to its ``batch_id``, laid out as by :meth:`write_fact`."""
         parts = ["batch_id", "rejected", "charge_day"]
         lines = lines.withColumn("rejected", F.col("first_long_field").isNotNull())
-        lines.hint("rebalance", *parts).write.partitionBy(*parts).mode("append").parquet(self.path(FACT))
+        with wide_rows(self.spark):
+            lines.hint("rebalance", *parts).write.partitionBy(*parts).mode("append").parquet(self.path(FACT))
 
     def write_quarantine(self, batch: int, rejected: DataFrame) -> None:
         rejected.write.mode("errorifexists").parquet(self.path(QUARANTINE, f"batch_id={batch}"))

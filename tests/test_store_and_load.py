@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from costlake.operators.files import files_in_window
 from costlake.plans import loading, refresh
 from costlake.plans.adopt import adopt
-from costlake.plans.store import Store
+from costlake.plans.store import FACT, Store
 from costlake.schemas import COST_COLUMNS
+from costlake.session import METHOD_BYTES, METHOD_BYTES_CONF
 from costlake.sources import reports
 from tests.builders import compartments, line, raw_lines, snapshot
 
@@ -103,6 +104,26 @@ def test_many_batches_are_loaded_in_one_pass_over_the_lines(spark):
     assert store.cost_lines(again).count() == 0 and store.failures().count() == 4
 
 
+@pytest.mark.parametrize("per_batch", [None, 1])
+def test_lines_are_written_by_compiled_code(spark, per_batch):
+    """Java interprets methods beyond METHOD_BYTES, so the writes must keep to that; other jobs keep their setting."""
+    limits = []
+
+    class Watched(Store):
+        def path(self, *parts):
+            if parts[0] == FACT:
+                limits.append(self.spark.conf.get(METHOD_BYTES_CONF))
+            return super().path(*parts)
+
+    before = spark.conf.get(METHOD_BYTES_CONF)
+    store = Watched(spark, adopt(Store.scratch(spark, "compiled")).root)
+    lines = raw_lines(spark, [line(object_name="a.csv.gz"), line(object_name="b.csv.gz")])
+    objects = _objects(spark, [("a.csv.gz", AS_OF), ("b.csv.gz", AS_OF)])
+    loading.load_cost_files(store, objects, loading.LandedLines(lines), AS_OF, max_files_per_batch=per_batch)
+    assert store.cost_lines().count() == 2
+    assert str(METHOD_BYTES) in limits and spark.conf.get(METHOD_BYTES_CONF) == before
+
+
 class _CrashBeforeLedger(Store):
     def commit_ledger(self, batch, files):
         raise RuntimeError("made-up crash for the test")

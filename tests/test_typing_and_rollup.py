@@ -37,6 +37,12 @@ def test_fields_are_trimmed_and_blank_is_null(spark):
     assert row.Region == "eu-1" and row.ResourceId is None and row.Tags == '{"a": " b "}'
 
 
+def test_only_spaces_and_tabs_at_the_ends_are_trimmed(spark):
+    texts = ["a\tb", " a\tb ", "\t a \t", " \t ", "\na ", "\u00a0a", " a", "a\t"]
+    got = [r.Region for r in _typed(spark, [line(Region=t) for t in texts]).orderBy("_line").collect()]
+    assert got == ["a\tb", "a\tb", "a", None, "\na", "\u00a0a", "a", "a"]
+
+
 def test_charge_days_take_the_text_prefix(spark):
     rows = [line(ChargePeriodStart="2025-01-05T23:00-08:00", ChargePeriodEnd="2025-01-06T00:00-08:00"),
             line(ChargePeriodStart=None, ChargePeriodEnd="  ")]
