@@ -15,7 +15,7 @@ memory allowance; shards beyond it are looked up exactly.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -119,8 +119,12 @@ class LineIndex:
         self.min_documents = min_documents
         ship_package(spark)
 
-    def _keys(self, docs: DataFrame) -> DataFrame:
-        """Distinct line keys of every document: ``doc_id, shard, key``."""
+    def _keys(self, docs: DataFrame, chosen: Callable[[pa.RecordBatch], pa.Array] | None = None) -> DataFrame:
+        """Distinct line keys of every document: ``doc_id, shard, key``.
+
+        ``chosen`` marks the rows of a batch to return, by default all.  It runs where the keys are made:
+        a second function over them would take a second Python worker for every task.
+        """
         least = self.min_characters
 
         def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +136,7 @@ class LineIndex:
                         own = {line_key(line, least) for line in (text or b"").split(b"\n")} - {None}
                         found += own
                         row += [i] * len(own)
-                    yield pa.RecordBatch.from_arrays(
+                    rows = pa.RecordBatch.from_arrays(
                         [
                             part.column("doc_id").take(pa.array(row, pa.int32())),
                             pa.array([k[8] for k in found], pa.int32()),
@@ -140,6 +144,7 @@ class LineIndex:
                         ],
                         names=["doc_id", "shard", "key"],
                     )
+                    yield rows.filter(chosen(rows)) if chosen else rows
 
         return docs.select("doc_id", "text").mapInArrow(keys, "doc_id long, shard int, key binary")
 
@@ -196,20 +201,18 @@ class LineIndex:
         common = self.spark.read.schema(common.schema).parquet(table)
         held = self.spark.sparkContext.broadcast({k: v.table for k, v in self.filters(common).items()})
 
-        def maybe_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                shards, hashes = batch.column("shard").to_numpy(), _hashes(batch.column("key"))
-                keep = np.ones(len(batch), dtype=bool)
-                order = np.argsort(shards, kind="stable")
-                cuts = np.flatnonzero(np.diff(shards[order])) + 1
-                for rows in np.split(order, cuts) if len(order) else []:
-                    table = held.value.get(int(shards[rows[0]]))
-                    if table is not None:
-                        keep[rows] = CuckooFilter(table).contains(hashes[rows])
-                yield batch.filter(pa.array(keep))
-
-        lines = self._keys(docs).mapInArrow(maybe_common, "doc_id long, shard int, key binary")
-        drops = lines.join(common, ["shard", "key"]).where("doc_id != last_doc")
+        def maybe_common(batch: pa.RecordBatch) -> pa.Array:
+            shards, hashes = batch.column("shard").to_numpy(), _hashes(batch.column("key"))
+            keep = np.ones(len(batch), dtype=bool)
+            order = np.argsort(shards, kind="stable")
+            cuts = np.flatnonzero(np.diff(shards[order])) + 1
+            for rows in np.split(order, cuts) if len(order) else []:
+                table = held.value.get(int(shards[rows[0]]))
+                if table is not None:
+                    keep[rows] = CuckooFilter(table).contains(hashes[rows])
+            return pa.array(keep)
+
+        drops = self._keys(docs, maybe_common).join(common, ["shard", "key"]).where("doc_id != last_doc")
         drops = drops.groupBy("doc_id").agg(F.collect_set("key").alias("drop_keys"))
         rows = docs.join(drops.withColumnRenamed("doc_id", "drop_id"), F.col("doc_id") == F.col("drop_id"), "left")
         rows = rows.select(*(docs[c] for c in docs.columns), "drop_keys")

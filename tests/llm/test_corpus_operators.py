@@ -154,6 +154,14 @@ def test_repeated_documents_count_once_for_a_line(spark):
     assert clean(again) == whole
 
 
+def test_cleaning_needs_one_python_worker_per_task(spark):
+    docs = documents(spark, ["short", "a made-up line of more than forty characters"])
+    index = line_dedup.LineIndex(spark)
+    index.insert(docs)
+    plan = index.clean(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 2  # one function finds the lines to drop, after a join another drops them
+
+
 def test_cuckoo_filter_forgets_what_is_deleted():
     items = np.random.default_rng(1).integers(0, 2**63, 5000, dtype=np.uint64)
     held = line_dedup.build_filter(items)
